@@ -287,3 +287,60 @@ def gd_in_task(widths: dict, step: float, reg: float, max_iter: int, tol: float,
         return pd.DataFrame(rows, columns=["gid", "final", "iteration", "coef", "loss", "converged"])
 
     return run
+
+
+def sparse_logistic_partials(params: dict, gid_col: str = "gid", label_col: str = "label",
+                             indices_col: str = "indices", values_col: str = "values"):
+    """Kernel: per group, rows, summed log-loss and dense gradient for sparse rows.
+
+    ``params[gid] = (w, bias)``: ``w`` has one weight per 1-based index, the
+    margin is ``sum values * w[index - 1] + bias``.  Slots: 0 = rows,
+    1 = loss, 2 = bias gradient, 3.. = feature gradient.
+    """
+
+    def run(batches):
+        acc = {}
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            gids = b.column(gid_col).to_numpy(zero_copy_only=False)
+            y_all = b.column(label_col).to_numpy(zero_copy_only=False).astype(np.float64)
+            idx_col = b.column(indices_col)
+            val_col = b.column(values_col)
+            for g, rows in _group_slices(gids):
+                prm = params.get(g)
+                if prm is None:
+                    continue
+                w, bias = prm
+                ii = idx_col.take(pa.array(rows))
+                vv = val_col.take(pa.array(rows))
+                flat_i = ii.flatten().to_numpy(zero_copy_only=False).astype(np.int64) - 1
+                flat_v = vv.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+                lengths = np.diff(ii.offsets.to_numpy())
+                owner = np.repeat(np.arange(len(rows)), lengths)
+                m = np.bincount(owner, weights=flat_v * w[flat_i], minlength=len(rows)) + bias
+                y = y_all[rows]
+                r = _sigmoid(m) - y
+                loss = float(np.sum(np.logaddexp(0.0, m) - y * m))
+                grad = np.bincount(flat_i, weights=flat_v * r[owner], minlength=len(w))
+                a = acc.get(g)
+                if a is None:
+                    a = acc[g] = [0.0, 0.0, 0.0, np.zeros(len(w))]
+                a[0] += len(rows)
+                a[1] += loss
+                a[2] += float(r.sum())
+                a[3] += grad
+        gid_parts, slot_parts, val_parts = [], [], []
+        for g, (n, loss, gb, grad) in acc.items():
+            v = np.concatenate([[n, loss, gb], grad])
+            nz = np.flatnonzero(v)
+            nz = np.union1d(nz, [0, 1, 2])
+            gid_parts.append(np.full(len(nz), g, dtype=np.int32))
+            slot_parts.append(nz.astype(np.int32))
+            val_parts.append(v[nz])
+        if gid_parts:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(gid_parts)), pa.array(np.concatenate(slot_parts)),
+                 pa.array(np.concatenate(val_parts))], names=["gid", "slot", "value"])
+
+    return run

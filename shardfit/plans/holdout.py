@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardfit.plans.common import average_coefficients, evaluate_models, fit_keyed, fit_sharded, load_clean
-from shardfit.session import JobScope
-from shardfit.sources.observations import append_bias, random_split
+from shardfit.functions.columns import keyed_uniform
+from shardfit.operators.evaluate import roc_auc, score
+from shardfit.operators.ranking import shard_of, shuffled_rank
+from shardfit.plans.common import as_arrays, average_coefficients, evaluate_models, fit_keyed, fit_sharded, load_clean
+from shardfit.plans.fits import fit_bias_penalised, shard_fits
+from shardfit.session import JobScope, work_dir
+from shardfit.sources.observations import append_bias, random_split, test_rows, training_rows
+from shardfit.sources.sinks import publish
 
 
 def sharded_ridge_holdout(spark: SparkSession, data_dir: str, shards: int = 4, lam: float = 1.0) -> DataFrame:
@@ -57,3 +62,138 @@ def _holdout_l1(job, spark, data_dir, reg):
     auc = evaluate_models(test, coefs, ["dataset_id"], with_accuracy=False, bias=True)
     return (auc.join(counts, "dataset_id").join(nnz, "dataset_id").filter(F.col("_nt") > 0)
             .select("dataset_id", "n_train", "n_test", "n_nonzero", "auc"))
+
+
+def compare_models(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 1.0, reg: float = 1.0,
+                   output_root: str | None = None) -> DataFrame:
+    """Sharded ridge, sharded lasso and a global L2 fit with bias, compared on held-out rows.
+
+    Uses the stored split.  The three coefficient tables and the metrics are
+    published.  ``accuracy`` is reported for the sharded models only.
+    Output: ``dataset_id, model, n_test, accuracy, auc``.
+    """
+    root = output_root or f"{work_dir(spark)}/tables"
+    with JobScope(spark) as job:
+        clean = job.keep(load_clean(spark, data_dir))
+        train = training_rows(clean)
+        test = test_rows(clean)
+        sharded = average_coefficients(shard_fits(train, k, lam), ["dataset_id", "model"])
+        glob = fit_bias_penalised(train, reg, "l2")
+        publish(sharded.filter(F.col("model") == "ridge").drop("model"), root, "compare_ridge_coefficients")
+        publish(sharded.filter(F.col("model") == "lasso").drop("model"), root, "compare_lasso_coefficients")
+        publish(glob, root, "compare_global_coefficients")
+        m1 = evaluate_models(test, sharded, ["dataset_id"], ["model"])
+        m2 = (evaluate_models(test, glob.join(sharded.select("dataset_id").distinct(), "dataset_id"),
+                              ["dataset_id"], with_accuracy=False, bias=True)
+              .withColumn("model", F.lit("global")).withColumn("accuracy", F.lit(None).cast("double")))
+        cols = ["dataset_id", "model", "n_test", "accuracy", "auc"]
+        out = job.finish(m1.select(*cols).unionByName(m2.select(*cols)))
+    publish(out, root, "compare_metrics")
+    return out
+
+
+SHARD_COUNTS = (1, 2, 4, 10, 20)
+
+
+def shard_count_sensitivity(spark: SparkSession, data_dir: str, counts=SHARD_COUNTS, lam: float = 1.0) -> DataFrame:
+    """Averaged ridge model and its held-out ROC area for several shard counts (K = 1 is the global fit).
+
+    Rows are ranked once by ``(u(7, obs_id), obs_id)``; each row then belongs
+    to one shard per K, and all K x shard fits run in the same passes.
+    Output: ``dataset_id, shards, auc, max_gap`` (largest coefficient gap to K = 1).
+    """
+    with JobScope(spark) as job:
+        clean = job.keep(load_clean(spark, data_dir))
+        train = training_rows(clean)
+        ranked = shuffled_rank(train, ["dataset_id"], "obs_id").filter(F.col("n") >= max(counts))
+        fanned = ranked.select("dataset_id", "label", "features", "rank", "n",
+                               F.explode(F.array(*[F.lit(c) for c in counts])).alias("shards"))
+        fanned = fanned.withColumn("shard", shard_of("rank", "n", "shards"))
+        per_shard = fit_keyed(fanned.select("dataset_id", "shards", "shard", "label", "features"),
+                              ["dataset_id", "shards", "shard"], "dataset_id bigint, shards int, shard int", l2=lam)
+        avg = average_coefficients(per_shard, ["dataset_id", "shards"])
+        base = avg.filter(F.col("shards") == 1).select("dataset_id", "feature", F.col("coef").alias("_c1"))
+        gap = (avg.join(base, ["dataset_id", "feature"])
+               .groupBy("dataset_id", "shards").agg(F.max(F.abs(F.col("coef") - F.col("_c1"))).alias("max_gap")))
+        auc = evaluate_models(test_rows(clean), avg, ["dataset_id"], ["shards"], with_accuracy=False)
+        return job.finish(auc.join(gap, ["dataset_id", "shards"]).select("dataset_id", "shards", "auc", "max_gap"))
+
+
+LASSO_PATH = (0.1, 1.0, 10.0, 100.0, 1000.0)
+
+
+def lasso_lambda_path(spark: SparkSession, data_dir: str, lams=LASSO_PATH) -> DataFrame:
+    """Global lasso along a penalty grid: non-zeros, L1 norm and held-out ROC area per penalty.
+
+    Each training row is fanned out to every penalty, so the whole path is
+    fitted in the same proximal-Newton passes.
+    Output: ``dataset_id, lam, n_nonzero, l1_norm, auc``.
+    """
+    with JobScope(spark) as job:
+        clean = job.keep(load_clean(spark, data_dir))
+        train = training_rows(clean).select("dataset_id", "label", "features",
+                                            F.explode(F.array(*[F.lit(float(v)) for v in lams])).alias("lam"))
+        coefs = fit_keyed(train, ["dataset_id", "lam"], "dataset_id bigint, lam double", l1="lam")
+        summary = coefs.groupBy("dataset_id", "lam").agg(F.sum((F.col("coef") != 0).cast("int")).alias("n_nonzero"),
+                                                         F.sum(F.abs("coef")).alias("l1_norm"))
+        auc = evaluate_models(test_rows(clean), coefs, ["dataset_id"], ["lam"], with_accuracy=False)
+        out = summary.join(auc.select("dataset_id", "lam", "auc"), ["dataset_id", "lam"], "left")
+        return job.finish(out.select("dataset_id", "lam", "n_nonzero", "l1_norm", "auc"))
+
+
+RIDGE_GRID = (0.01, 0.1, 1.0, 10.0, 100.0)
+FOLD_SEED = 13
+
+
+def ridge_lambda_cv(spark: SparkSession, data_dir: str, lams=RIDGE_GRID, folds: int = 5) -> DataFrame:
+    """Choose the ridge penalty per dataset by ``folds``-fold cross-validated ROC area.
+
+    ``fold = 1 + floor(folds * u(13, obs_id))``.  Every (penalty, held-out
+    fold) model is fitted in the same Newton passes: a row is fanned out to
+    the models whose held-out fold is not its own.  Folds with one class (or
+    none) are skipped.  Output: ``dataset_id, lam, folds_used, mean_auc, chosen``.
+    """
+    with JobScope(spark) as job:
+        train = job.keep(training_rows(load_clean(spark, data_dir)).withColumn(
+            "fold", (F.lit(1) + F.floor(F.lit(folds) * keyed_uniform(FOLD_SEED, "obs_id"))).cast("int")))
+        fold_ids = F.filter(F.sequence(F.lit(1), F.lit(folds)), lambda f: f != F.col("fold"))
+        fanned = (train.select("dataset_id", "label", "features", F.explode(fold_ids).alias("held_out"))
+                  .select("*", F.explode(F.array(*[F.lit(float(v)) for v in lams])).alias("lam")))
+        coefs = fit_keyed(fanned, ["dataset_id", "lam", "held_out"], "dataset_id bigint, lam double, held_out int",
+                          l2="lam")
+        arr = as_arrays(coefs, ["dataset_id", "lam", "held_out"])
+        scored = score(train.withColumnRenamed("fold", "held_out"), arr, ["dataset_id", "held_out"])
+        auc = roc_auc(scored, ["dataset_id", "lam", "held_out"])
+        per_lam = auc.groupBy("dataset_id", "lam").agg(F.count("auc").cast("int").alias("folds_used"),
+                                                       F.avg("auc").alias("mean_auc"))
+        grid = train.select("dataset_id").distinct().select(
+            "dataset_id", F.explode(F.array(*[F.lit(float(v)) for v in lams])).alias("lam"))
+        out = grid.join(per_lam, ["dataset_id", "lam"], "left").withColumn(
+            "folds_used", F.coalesce("folds_used", F.lit(0)))
+        w = Window.partitionBy("dataset_id").orderBy(F.col("mean_auc").desc_nulls_last(), F.col("lam").desc())
+        out = out.withColumn("chosen", (F.row_number().over(w) == 1) & F.col("mean_auc").isNotNull())
+        return job.finish(out.select("dataset_id", "lam", "folds_used", "mean_auc", "chosen"))
+
+
+def sharded_vs_global_gap(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 1.0) -> DataFrame:
+    """Distance of the ``k``-shard averaged ridge model from the global optimum, in weights and ROC area.
+
+    Output: ``dataset_id, max_gap, l2_gap, auc_global, auc_sharded``.
+    """
+    with JobScope(spark) as job:
+        clean = job.keep(load_clean(spark, data_dir))
+        train = job.keep(training_rows(clean))
+        sharded = average_coefficients(shard_fits(train, k, lam, ("ridge",)), ["dataset_id"])
+        glob = fit_keyed(train.select("dataset_id", "label", "features"), ["dataset_id"], "dataset_id bigint", l2=lam)
+        both = (sharded.withColumn("model", F.lit("sharded"))
+                .unionByName(glob.join(sharded.select("dataset_id").distinct(), "dataset_id")
+                             .withColumn("model", F.lit("global"))))
+        diff = (sharded.withColumnRenamed("coef", "_s").join(glob.withColumnRenamed("coef", "_g"),
+                                                             ["dataset_id", "feature"])
+                .groupBy("dataset_id").agg(F.max(F.abs(F.col("_s") - F.col("_g"))).alias("max_gap"),
+                                           F.sqrt(F.sum((F.col("_s") - F.col("_g")) ** 2)).alias("l2_gap")))
+        auc = evaluate_models(test_rows(clean), both, ["dataset_id"], ["model"], with_accuracy=False)
+        piv = auc.groupBy("dataset_id").agg(F.max(F.when(F.col("model") == "global", F.col("auc"))).alias("auc_global"),
+                                            F.max(F.when(F.col("model") == "sharded", F.col("auc"))).alias("auc_sharded"))
+        return job.finish(diff.join(piv, "dataset_id").select("dataset_id", "max_gap", "l2_gap", "auc_global",
+                                                               "auc_sharded"))
