@@ -167,3 +167,27 @@ def loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective before every update of each dataset's full-batch descent (the first is ln 2)."""
     _, history = descend(_train(spark, data_dir))
     return history
+
+
+def admm_trace(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 1.0, max_iter: int = 1000) -> DataFrame:
+    """Per-shard ADMM lasso history: residuals, tolerances, penalty and (every 10th) objective.
+
+    Shards are the ``k`` shuffled shards of each dataset's clean training
+    rows.  Output: ``dataset_id, shard, iteration, r_primal, r_dual,
+    eps_primal, eps_dual, rho, objective, converged, inner_steps, coefs``.
+    """
+    from shardfit.operators.admm import admm_traces
+
+    with JobScope(spark) as job:
+        train = job.keep(_train(spark, data_dir))
+        sh = shard_shuffled(train, ["dataset_id"], "obs_id", k)
+        gr = group_rows(sh.select("dataset_id", "shard", "label", "features"), ["dataset_id", "shard"])
+        try:
+            trace = admm_traces(gr, lam, max_iter)
+            keys = spark.createDataFrame([(*grp, i) for i, grp in enumerate(gr.groups)],
+                                         "dataset_id bigint, shard int, gid int")
+            out = trace.join(F.broadcast(keys), "gid").drop("gid")
+            return job.finish(out.select("dataset_id", "shard", "iteration", "r_primal", "r_dual", "eps_primal",
+                                         "eps_dual", "rho", "objective", "converged", "inner_steps", "coefs"))
+        finally:
+            gr.unpersist()

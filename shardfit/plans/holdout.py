@@ -58,7 +58,7 @@ def _holdout_l1(job, spark, data_dir, reg):
                                             F.sum((F.col("part") == "test").cast("long")).alias("_nt"))
     width = coefs.groupBy("dataset_id").agg(F.max("feature").alias("_pb"))
     nnz = (coefs.join(width, "dataset_id").filter(F.col("feature") < F.col("_pb"))
-           .groupBy("dataset_id").agg(F.sum((F.col("coef") != 0).cast("int")).alias("n_nonzero")))
+           .groupBy("dataset_id").agg(F.sum((F.col("coef") != 0).cast("int")).cast("int").alias("n_nonzero")))
     auc = evaluate_models(test, coefs, ["dataset_id"], with_accuracy=False, bias=True)
     return (auc.join(counts, "dataset_id").join(nnz, "dataset_id").filter(F.col("_nt") > 0)
             .select("dataset_id", "n_train", "n_test", "n_nonzero", "auc"))
@@ -134,7 +134,8 @@ def lasso_lambda_path(spark: SparkSession, data_dir: str, lams=LASSO_PATH) -> Da
         train = training_rows(clean).select("dataset_id", "label", "features",
                                             F.explode(F.array(*[F.lit(float(v)) for v in lams])).alias("lam"))
         coefs = fit_keyed(train, ["dataset_id", "lam"], "dataset_id bigint, lam double", l1="lam")
-        summary = coefs.groupBy("dataset_id", "lam").agg(F.sum((F.col("coef") != 0).cast("int")).alias("n_nonzero"),
+        summary = coefs.groupBy("dataset_id", "lam").agg(F.sum((F.col("coef") != 0).cast("int")).cast("int")
+                                                         .alias("n_nonzero"),
                                                          F.sum(F.abs("coef")).alias("l1_norm"))
         auc = evaluate_models(test_rows(clean), coefs, ["dataset_id"], ["lam"], with_accuracy=False)
         out = summary.join(auc.select("dataset_id", "lam", "auc"), ["dataset_id", "lam"], "left")

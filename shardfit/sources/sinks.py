@@ -40,3 +40,28 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str:
 
 def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(latest_version(spark, root, name))
+
+
+def published_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """All published versions of ``name``, oldest first (empty when none)."""
+    import os
+
+    base = f"{root.rstrip('/')}/{name}/_published"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(os.path.basename(str(st.getPath().toString())) for st in fs.listStatus(path) if st.isDirectory())
+
+
+def has_published(spark: SparkSession, root: str, name: str) -> bool:
+    return bool(published_versions(spark, root, name))
+
+
+def read_all_published(spark: SparkSession, root: str, name: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Union of every published version (for tables that grow by appending versions)."""
+    versions = published_versions(spark, root, name)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).load([f"{root.rstrip('/')}/{name}/v={v}" for v in versions])
