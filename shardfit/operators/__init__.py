@@ -2,7 +2,8 @@
 
 from pyspark import cloudpickle
 
-from shardfit.operators import kernels
+from shardfit.operators import kernels, newton, solvers
 
-# Task-side kernels travel by value, so workers need only NumPy and PyArrow.
-cloudpickle.register_pickle_by_value(kernels)
+# Task-side code travels by value, so workers need only NumPy, pandas and PyArrow.
+for _module in (kernels, newton, solvers):
+    cloudpickle.register_pickle_by_value(_module)

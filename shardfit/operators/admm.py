@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shardfit.operators import kernels
 from shardfit.operators.fitting import GroupedRows
 from shardfit.operators.moments import logistic_moments
+from shardfit.session import spread_groups
 
 IN_TASK_VALUES = 4_000_000
 
@@ -28,8 +29,9 @@ def admm_traces(gr: GroupedRows, lam: float = 1.0, max_iter: int = 1000, every:
     parts = []
     if small:
         fn = kernels.admm_in_task({g: gr.widths[g] for g in small}, lam, max_iter, every)
-        parts.append(gr.rows.filter(F.col("gid").isin(small)).select("gid", "label", "features")
-                     .groupBy("gid").applyInPandas(fn, kernels.ADMM_SCHEMA))
+        sel = spread_groups(gr.rows.filter(F.col("gid").isin(small)).select("gid", "label", "features"), "gid",
+                            len(small))
+        parts.append(sel.groupBy("gid").applyInPandas(fn, kernels.ADMM_SCHEMA))
     if large:
         parts.append(_distributed(gr, large, lam, max_iter, every))
     out = parts[0]

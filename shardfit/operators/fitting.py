@@ -26,10 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from shardfit.operators import kernels
+from shardfit.operators import kernels, newton
 from shardfit.operators.moments import logistic_moments
-from shardfit.operators.solvers import lasso_quadratic, newton_step
-from shardfit.session import join_small, persist
+from shardfit.session import join_small, persist, spread_groups
 
 
 @dataclass
@@ -52,67 +51,58 @@ class Fit:
     history: list = field(default_factory=list)
 
 
-def _objective(pr: Problem, beta: np.ndarray, loss: float) -> float:
-    s = 1.0 / pr.n if pr.mean_loss else 1.0
-    v = pr.center if pr.center is not None else 0.0
-    return s * loss + 0.5 * pr.l2 * float(np.sum((beta - v) ** 2)) + pr.l1 * float(np.sum(np.abs(beta)))
+def _spec(pr: Problem) -> dict:
+    return dict(l2=pr.l2, l1=pr.l1, mean_loss=pr.mean_loss, center=pr.center,
+                start=pr.start if pr.start is not None else (pr.center if pr.center is not None and pr.l1 == 0 else None))
+
+
+# Groups with at most this many feature values (rows x width) are fitted
+# entirely inside one task; larger ones advance by distributed passes.
+IN_TASK_VALUES = 4_000_000
 
 
 def fit_groups(rows: DataFrame, problems: dict[int, Problem], max_iter: int = 100, tol: float = 1e-10,
-               record_history: bool = False, partitions: int | None = None) -> dict[int, Fit]:
-    """Minimise each group's objective; ``rows`` has ``gid``, ``label``, ``features``."""
-    state = {}
-    for g, pr in problems.items():
-        start = pr.start if pr.start is not None else (pr.center if pr.center is not None and pr.l1 == 0 else None)
-        cand = np.zeros(pr.p) if start is None else np.asarray(start, dtype=np.float64).copy()
-        state[g] = dict(cand=cand, acc=None, f_acc=None, direction=None, t=1.0, it=0, hist=[])
+               record_history: bool = False, partitions: int | None = None,
+               in_task_values: int = IN_TASK_VALUES) -> dict[int, Fit]:
+    """Minimise each group's objective; ``rows`` has ``gid``, ``label``, ``features``.
+
+    Groups whose size (``n * p``, known from ``problems``) is at most
+    ``in_task_values`` run their whole fit in one ``applyInPandas`` task;
+    the others advance together, one distributed pass per iteration.  Both
+    apply ``newton.advance``, so the choice does not change the result.
+    """
     results: dict[int, Fit] = {}
-    active = set(problems)
+    small = [g for g, pr in problems.items() if pr.n * pr.p <= in_task_values and not record_history]
+    if small:
+        fn = newton.newton_in_task({g: _spec(problems[g]) for g in small}, {g: problems[g].p for g in small},
+                                   max_iter, tol)
+        sel = spread_groups(rows.filter(F.col("gid").isin(small)).select("gid", "label", "features"), "gid", len(small))
+        out = sel.groupBy("gid").applyInPandas(fn, newton.NEWTON_RESULT_SCHEMA).toPandas()
+        for r in out.itertuples():
+            results[int(r.gid)] = Fit(np.asarray(r.coef, dtype=np.float64), int(r.iterations), bool(r.converged))
+    state = {g: newton.new_state(pr.p, _spec(pr)["start"]) for g, pr in problems.items() if g not in set(small)}
+    specs = {g: _spec(problems[g]) for g in state}
+    active = set(state)
     for _ in range(max_iter):
         if not active:
             break
         mom = logistic_moments(rows, {g: (state[g]["cand"], 0.0) for g in active}, hessian=True,
                                partitions=partitions)
         for g in list(active):
-            pr, st = problems[g], state[g]
-            st["it"] += 1
             m = mom.get(g)
             if m is None:
-                # No rows in this group: nothing to fit.
                 active.discard(g)
                 continue
-            cand = st["cand"]
-            f_c = _objective(pr, cand, m.loss)
-            if record_history:
-                st["hist"].append(f_c)
-            if st["acc"] is not None and not (f_c <= st["f_acc"] + 1e-12 * abs(st["f_acc"])):
-                st["t"] *= 0.5
-                if st["t"] < 1e-12:
-                    results[g] = Fit(st["acc"], st["it"], True, st["f_acc"], st["hist"])
-                    active.discard(g)
-                    continue
-                st["cand"] = st["acc"] + st["t"] * st["direction"]
-                continue
-            st["acc"], st["f_acc"], st["t"] = cand, f_c, 1.0
-            s = 1.0 / pr.n if pr.mean_loss else 1.0
-            v = pr.center if pr.center is not None else 0.0
-            grad = s * m.grad + pr.l2 * (cand - v)
-            hess = s * m.hess + pr.l2 * np.eye(pr.p)
-            if pr.l1 > 0:
-                z = lasso_quadratic(hess, hess @ cand - grad, pr.l1, cand)
-                d = z - cand
-            else:
-                d = -newton_step(hess, grad)
-                z = cand + d
-            if np.linalg.norm(d) <= tol * max(1.0, np.linalg.norm(cand)):
-                results[g] = Fit(z, st["it"], True, f_c, st["hist"])
+            st = state[g]
+            newton.advance(st, specs[g], m.n, m.loss, m.grad, m.hess, tol, record_history)
+            if st["done"]:
+                results[g] = Fit(st["result"], st["it"], st["converged"], st["f_acc"], st["hist"])
                 active.discard(g)
-                continue
-            st["direction"], st["cand"] = d, z
     for g in active:
         st = state[g]
-        best = st["acc"] if st["acc"] is not None else st["cand"]
-        results[g] = Fit(best, st["it"], False, st["f_acc"] if st["f_acc"] is not None else float("nan"), st["hist"])
+        newton.finish_unconverged(st)
+        results[g] = Fit(st["result"], st["it"], False, st["f_acc"] if st["f_acc"] is not None else float("nan"),
+                         st["hist"])
     return results
 
 
@@ -225,9 +215,6 @@ def coefficient_arrays(spark: SparkSession, gr: GroupedRows, fits: dict[int, Fit
     return spark.createDataFrame(recs, f"{key_types}, {name} array<double>")
 
 
-# Groups with at most this many feature values (rows x width) run a whole
-# descent inside one task; larger groups take one distributed pass per step.
-IN_TASK_VALUES = 4_000_000
 
 
 def descend_groups(gr: GroupedRows, step: float = 0.1, reg: float = 1.0, max_iter: int = 1000, tol: float = 1e-3,
@@ -248,8 +235,8 @@ def descend_groups(gr: GroupedRows, step: float = 0.1, reg: float = 1.0, max_ite
         fn = kernels.gd_in_task({g: gr.widths[g] for g in small}, step, reg, max_iter, tol, batch_share,
                                 batch_seed, id_col)
         cols = ["gid", "label", "features"] + ([id_col] if batch_share is not None else [])
-        out = (gr.rows.filter(F.col("gid").isin(small)).select(*cols).groupBy("gid")
-               .applyInPandas(fn, kernels.GD_RESULT_SCHEMA).toPandas())
+        sel = spread_groups(gr.rows.filter(F.col("gid").isin(small)).select(*cols), "gid", len(small))
+        out = sel.groupBy("gid").applyInPandas(fn, kernels.GD_RESULT_SCHEMA).toPandas()
         for g, grp in out.groupby("gid"):
             fin = grp[grp["final"]].iloc[0]
             hist = grp[~grp["final"]].sort_values("iteration")["loss"].astype(float).tolist()

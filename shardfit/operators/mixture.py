@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType
 
 from shardfit.operators import kernels
 from shardfit.operators.moments import DRIVER_COMBINE_LIMIT
-from shardfit.session import join_small, persist
+from shardfit.session import join_small, persist, spread_groups
 
 START_WEIGHTS = (0.3, 0.3, 0.4)
 START_OFFSETS = (0.0, -1.0, 1.0)    # start means are mean + offset * 1.0
@@ -166,8 +166,8 @@ def fit_mixtures(data: MixtureData, max_iter: int = MAX_ITER, tol: float = TOLER
 def _fit_in_task(data: MixtureData, starts: dict, max_iter: int, tol: float, record_history: bool):
     meta = {g: (data.n[g], data.sd[g]) for g in starts}
     fn = kernels.em_in_task(starts, meta, max_iter, tol, SD_FLOOR, COUNT_FLOOR, record_history)
-    out = (data.hist.filter(F.col("gid").isin(list(starts))).groupBy("gid")
-           .applyInPandas(fn, kernels.EM_RESULT_SCHEMA).toPandas())
+    sel = spread_groups(data.hist.filter(F.col("gid").isin(list(starts))), "gid", len(starts))
+    out = sel.groupBy("gid").applyInPandas(fn, kernels.EM_RESULT_SCHEMA).toPandas()
     fits = {}
     for g, grp in out.groupby("gid"):
         g = int(g)

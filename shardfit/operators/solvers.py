@@ -29,11 +29,32 @@ def soft(v, t):
     return np.where(np.abs(v) <= t, 0.0, out)
 
 
+def _cd_sweep(a, d, r, z, lam, coords):
+    biggest = 0.0
+    for j in coords:
+        zj = z[j]
+        rho = r[j] + d[j] * zj
+        if rho > lam:
+            new = (rho - lam) / d[j]
+        elif rho < -lam:
+            new = (rho + lam) / d[j]
+        else:
+            new = 0.0
+        if new != zj:
+            delta = new - zj
+            r -= delta * a[:, j]
+            z[j] = new
+            biggest = max(biggest, abs(delta) * d[j])
+    return biggest
+
+
 def lasso_quadratic(a: np.ndarray, b: np.ndarray, lam: float, z0: np.ndarray, tol: float = 1e-14,
                     max_sweeps: int = 100_000) -> np.ndarray:
-    """Coordinate descent for ``min 0.5 z'Az - b'z + lam * ||z||_1`` (A positive definite).
+    """Coordinate descent for ``min 0.5 z'Az - b'z + lam * ||z||_1`` (A positive semi-definite, positive diagonal).
 
-    Zero coordinates are exactly 0.0.
+    Sweeps alternate between the non-zero coordinates (until they settle)
+    and a full pass that may add coordinates; it stops when a full pass
+    changes nothing beyond ``tol``.  Zero coordinates are exactly 0.0.
     """
     z = z0.astype(np.float64).copy()
     d = np.diag(a).copy()
@@ -42,24 +63,17 @@ def lasso_quadratic(a: np.ndarray, b: np.ndarray, lam: float, z0: np.ndarray, to
     r = b - a @ z
     p = len(z)
     scale = max(1.0, float(np.max(np.abs(b))) if p else 1.0)
-    for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in range(p):
-            zj = z[j]
-            rho = r[j] + d[j] * zj
-            if rho > lam:
-                new = (rho - lam) / d[j]
-            elif rho < -lam:
-                new = (rho + lam) / d[j]
-            else:
-                new = 0.0
-            if new != zj:
-                delta = new - zj
-                r -= delta * a[:, j]
-                z[j] = new
-                biggest = max(biggest, abs(delta) * d[j])
-        if biggest <= tol * scale:
+    every = range(p)
+    sweeps = 0
+    while sweeps < max_sweeps:
+        sweeps += 1
+        if _cd_sweep(a, d, r, z, lam, every) <= tol * scale:
             break
+        active = np.flatnonzero(z)
+        while sweeps < max_sweeps:
+            sweeps += 1
+            if _cd_sweep(a, d, r, z, lam, active) <= tol * scale:
+                break
     return z
 
 

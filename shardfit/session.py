@@ -124,3 +124,19 @@ class JobScope:
     def __exit__(self, *exc):
         self.release()
         return False
+
+
+def spread_groups(df: DataFrame, key: str, n_groups: int) -> DataFrame:
+    """Hash-partition rows by ``key`` into enough partitions to run the groups in parallel.
+
+    For grouped in-task work (``applyInPandas``): an explicit partition
+    count keeps adaptive execution from merging small shuffles into a single
+    task, and the partitioning already satisfies the grouping, so no second
+    shuffle is planned.
+    """
+    slots = max(1, spark_parallelism(df.sparkSession))
+    return df.repartition(max(1, min(n_groups, 4 * slots)), key)
+
+
+def spark_parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism

@@ -161,6 +161,8 @@ def test_duplicate_columns_without_ridge_raise(spark):
                                  "g int, label double, features array<double>")
     gr = group_rows(rows, ["g"])
     with pytest.raises(SingularProblem):
+        fit_groups(gr.rows, {0: Problem(p=2, n=6)}, in_task_values=0)
+    with pytest.raises(Exception, match="singular"):
         fit_groups(gr.rows, {0: Problem(p=2, n=6)})
     gr.unpersist()
 
@@ -175,15 +177,23 @@ def test_single_class_group_stays_finite(spark):
     gr.unpersist()
 
 
-def test_fit_does_not_depend_on_partitioning(spark, sf001):
+@pytest.mark.parametrize("in_task", [0, 10**9])
+def test_fit_does_not_depend_on_partitioning_or_path(spark, sf001, in_task):
     rows = load_clean(spark, sf001).filter("split = 'train'").select("dataset_id", "label", "features")
     out = []
     for parts in (1, 7):
         gr = group_rows(rows.repartition(parts), ["dataset_id"])
-        f = fit_groups(gr.rows, {g: Problem(p=gr.widths[g], n=gr.sizes[g], l2=1.0) for g in range(len(gr.groups))})
+        f = fit_groups(gr.rows, {g: Problem(p=gr.widths[g], n=gr.sizes[g], l2=1.0, l1=0.5)
+                                 for g in range(len(gr.groups))}, in_task_values=in_task)
         out.append(coefficient_frame(spark, gr, f, "dataset_id bigint").toPandas().sort_values(["dataset_id", "feature"]))
         gr.unpersist()
     assert np.allclose(out[0].coef.to_numpy(), out[1].coef.to_numpy(), rtol=1e-10, atol=1e-12)
+    PATHS.append(out[0].coef.to_numpy())
+    if len(PATHS) == 2:
+        assert np.allclose(PATHS[0], PATHS[1], rtol=1e-9, atol=1e-12)
+
+
+PATHS = []
 
 
 def test_admm_trace_reaches_the_lasso_optimum(spark, sf001):
