@@ -14,8 +14,9 @@ from shardfit.sources.models import current_models
 from shardfit.sources.observations import clean_observations
 
 
-def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_observations(table(spark, data_dir, "observations"), table(spark, data_dir, "datasets"))
+def load_clean(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """Clean observation rows (optionally of one split), validated before deduplication."""
+    return clean_observations(table(spark, data_dir, "observations"), table(spark, data_dir, "datasets"), split)
 
 
 def load_current_models(spark: SparkSession, data_dir: str) -> DataFrame:

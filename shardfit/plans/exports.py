@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.columns import keyed_uniform, sigmoid
 from shardfit.operators.evaluate import roc_auc
-from shardfit.operators.sparse import SparseFit, fit_sparse_logistic, lbfgs_l2_groups, sparse_margin
+from shardfit.operators.sparse import fit_sparse_logistic, lbfgs_l2_groups, sparse_margin
 from shardfit.plans.common import average_coefficients, evaluate_models
 from shardfit.plans.fits import shard_fits
 from shardfit.session import JobScope, table, work_dir

@@ -9,14 +9,14 @@ from shardfit.operators.fitting import coefficient_frame, descend_groups, group_
 from shardfit.operators.ranking import shard_shuffled
 from shardfit.plans.common import average_coefficients, fit_keyed, load_clean, load_current_models
 from shardfit.session import JobScope, work_dir
-from shardfit.sources.observations import append_bias, training_rows
+from shardfit.sources.observations import append_bias
 from shardfit.sources.sinks import publish
 
 DS = "dataset_id bigint"
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_rows(load_clean(spark, data_dir)).select("dataset_id", "obs_id", "label", "features")
+    return load_clean(spark, data_dir, "train").select("dataset_id", "obs_id", "label", "features")
 
 
 def _published(df: DataFrame, spark: SparkSession, name: str, output_root: str | None) -> DataFrame:

@@ -155,7 +155,7 @@ def ridge_lambda_cv(spark: SparkSession, data_dir: str, lams=RIDGE_GRID, folds:
     none) are skipped.  Output: ``dataset_id, lam, folds_used, mean_auc, chosen``.
     """
     with JobScope(spark) as job:
-        train = job.keep(training_rows(load_clean(spark, data_dir)).withColumn(
+        train = job.keep(load_clean(spark, data_dir, "train").withColumn(
             "fold", (F.lit(1) + F.floor(F.lit(folds) * keyed_uniform(FOLD_SEED, "obs_id"))).cast("int")))
         fold_ids = F.filter(F.sequence(F.lit(1), F.lit(folds)), lambda f: f != F.col("fold"))
         fanned = (train.select("dataset_id", "label", "features", F.explode(fold_ids).alias("held_out"))

@@ -12,7 +12,6 @@ from shardfit.operators import kernels
 from shardfit.plans.common import load_clean, load_current_models
 from shardfit.session import JobScope, table, work_dir
 from shardfit.sources.models import check_models, valid_models
-from shardfit.sources.observations import test_rows, training_rows
 from shardfit.sources.sinks import publish, read_published
 
 
@@ -57,20 +56,20 @@ def predict_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of clean test rows each current model classifies correctly."""
-    s = _scored(spark, data_dir, test_rows(load_clean(spark, data_dir)))
+    s = _scored(spark, data_dir, load_clean(spark, data_dir, "test"))
     return ev.accuracy(s, ["dataset_id", "model_id"], score_col="margin").select(
         "dataset_id", "model_id", "n_test", "n_correct", "accuracy")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area of each current model on its clean test rows (ties count one half)."""
-    s = _scored(spark, data_dir, test_rows(load_clean(spark, data_dir)))
+    s = _scored(spark, data_dir, load_clean(spark, data_dir, "test"))
     return ev.roc_auc(s, ["dataset_id", "model_id"], score_col="margin")
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area from at most 1000 bins of consecutive scores, for very large test sets."""
-    s = _scored(spark, data_dir, test_rows(load_clean(spark, data_dir)))
+    s = _scored(spark, data_dir, load_clean(spark, data_dir, "test"))
     return ev.roc_auc_binned(s, ["dataset_id", "model_id"], score_col="margin")
 
 
@@ -94,7 +93,7 @@ def model_registry_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and exact ROC area of every valid model, active or retired, on its dataset's test rows."""
     with JobScope(spark) as job:
         models = valid_models(table(spark, data_dir, "models"), table(spark, data_dir, "datasets"))
-        test = test_rows(load_clean(spark, data_dir))
+        test = load_clean(spark, data_dir, "test")
         s = job.keep(ev.score(test, models.select("dataset_id", "model_id", "method", "status", "intercept", "coefs"),
                               ["dataset_id"], intercept="intercept", out="margin"))
         keys = ["model_id", "dataset_id", "method", "status"]
@@ -110,7 +109,7 @@ def model_registry_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = training_rows(load_clean(spark, data_dir))
+    train = load_clean(spark, data_dir, "train")
     cur = load_current_models(spark, data_dir)
     return train.join(cur, "dataset_id")
 
@@ -147,7 +146,7 @@ def logistic_hessian(spark: SparkSession, data_dir: str, lam: float = 1.0) -> Da
     params = {i: (np.asarray(r.coefs, dtype=np.float64), float(r.intercept)) for i, r in enumerate(cur)}
     ids = spark.createDataFrame([(r.dataset_id, i, r.model_id) for i, r in enumerate(cur)],
                                 "dataset_id bigint, gid int, model_id bigint")
-    train = training_rows(load_clean(spark, data_dir)).join(F.broadcast(ids), "dataset_id")
+    train = load_clean(spark, data_dir, "train").join(F.broadcast(ids), "dataset_id")
     part = train.select("gid", "label", "features").mapInArrow(kernels.logistic_partials(params, True),
                                                                kernels.PARTIAL_SCHEMA)
     sums = part.groupBy("gid", "slot").agg(F.sum("value").alias("value"))

@@ -14,9 +14,12 @@ def dedupe_readings(measurements: DataFrame) -> DataFrame:
 
 
 def clean_readings(measurements: DataFrame) -> DataFrame:
-    """Deduplicated readings whose value is neither NULL nor NaN."""
-    r = dedupe_readings(measurements)
-    return r.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    """Deduplicated readings whose value is neither NULL nor NaN.
+
+    Copies are identical, so the value filter runs before the deduplicating
+    shuffle (and reaches the parquet scan).
+    """
+    return dedupe_readings(measurements.filter(F.col("value").isNotNull() & ~F.isnan("value")))
 
 
 def quantize_readings(measurements: DataFrame, digits: int = 4) -> DataFrame:

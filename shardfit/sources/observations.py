@@ -60,11 +60,24 @@ def with_validation(observations: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
-def clean_observations(observations: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Valid rows, ``split`` normalised to ``train``/``test``, features untouched."""
-    v = with_validation(observations, datasets).filter(F.col("reason").isNull())
-    return v.select("obs_id", "dataset_id", F.col("norm_split").alias("split"), "label", "features",
-                    "observed_at", "loaded_at")
+def clean_observations(observations: DataFrame, datasets: DataFrame, split: str | None = None) -> DataFrame:
+    """Valid rows, ``split`` normalised to ``train``/``test``, features untouched.
+
+    Every rule depends only on the row and its dataset, and repeated
+    deliveries are identical, so rows are validated (and, with ``split``,
+    restricted to one split) *before* deduplication: the deduplicating
+    shuffle then carries only the rows the job keeps.
+    """
+    dense = dense_datasets(datasets)
+    rows = observations.join(dense, "dataset_id")
+    norm_split = F.lower(trim_ws(F.col("split")))
+    bad_element = F.exists("features", lambda v: v.isNull() | F.isnan(v))
+    valid = (F.col("label").isin(0.0, 1.0) & F.col("features").isNotNull()
+             & (F.size("features") == F.col("n_features")) & ~bad_element & norm_split.isin("train", "test"))
+    if split is not None:
+        valid = valid & (norm_split == split)
+    kept = rows.filter(F.coalesce(valid, F.lit(False))).withColumn("split", norm_split)
+    return dedupe_observations(kept)
 
 
 def observation_rejects(observations: DataFrame, datasets: DataFrame) -> DataFrame:
