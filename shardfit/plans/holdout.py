@@ -82,12 +82,20 @@ def compare_models(spark: SparkSession, data_dir: str, k: int = 10, lam: float =
         publish(sharded.filter(F.col("model") == "ridge").drop("model"), root, "compare_ridge_coefficients")
         publish(sharded.filter(F.col("model") == "lasso").drop("model"), root, "compare_lasso_coefficients")
         publish(glob, root, "compare_global_coefficients")
-        m1 = evaluate_models(test, sharded, ["dataset_id"], ["model"])
-        m2 = (evaluate_models(test, glob.join(sharded.select("dataset_id").distinct(), "dataset_id"),
-                              ["dataset_id"], with_accuracy=False, bias=True)
-              .withColumn("model", F.lit("global")).withColumn("accuracy", F.lit(None).cast("double")))
+        # One scoring and ranking pass for all three models: every test row gets
+        # the trailing 1.0 of the global fit, and the sharded models a zero bias.
+        width = glob.groupBy("dataset_id").agg(F.max("feature").alias("_pb"))
+        bias0 = width.select("dataset_id", F.col("_pb").alias("feature"), F.lit(0.0).alias("coef"))
+        fanned = (sharded.join(bias0.select("dataset_id").distinct(), "dataset_id")
+                  .unionByName(bias0.join(sharded.select("dataset_id", "model").distinct(), "dataset_id")
+                               .select("dataset_id", "model", "feature", "coef"))
+                  .unionByName(glob.join(sharded.select("dataset_id").distinct(), "dataset_id")
+                               .withColumn("model", F.lit("global")).select("dataset_id", "model", "feature", "coef")))
+        m = evaluate_models(append_bias(test), fanned, ["dataset_id"], ["model"])
+        m = m.withColumn("accuracy", F.when(F.col("model") == "global", F.lit(None).cast("double"))
+                         .otherwise(F.col("accuracy")))
         cols = ["dataset_id", "model", "n_test", "accuracy", "auc"]
-        out = job.finish(m1.select(*cols).unionByName(m2.select(*cols)))
+        out = job.finish(m.select(*cols))
     publish(out, root, "compare_metrics")
     return out
 
