@@ -184,25 +184,57 @@ def ridge_lambda_cv(spark: SparkSession, data_dir: str, lams=RIDGE_GRID, folds:
         return job.finish(out.select("dataset_id", "lam", "folds_used", "mean_auc", "chosen"))
 
 
-def sharded_vs_global_gap(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 1.0) -> DataFrame:
-    """Distance of the ``k``-shard averaged ridge model from the global optimum, in weights and ROC area.
+def _consensus_gap(spark: SparkSession, data_dir: str, k: int, lam: float, model: str) -> DataFrame:
+    """Averaged ``k``-shard fit against the global fit of one penalty, per dataset.
 
-    Output: ``dataset_id, max_gap, l2_gap, auc_global, auc_sharded``.
+    Output: ``dataset_id, max_gap, l2_gap, support_global, support_sharded,
+    support_both, auc_global, auc_sharded``.
     """
+    penalty = {"l2": lam} if model == "ridge" else {"l1": lam}
     with JobScope(spark) as job:
         clean = job.keep(load_clean(spark, data_dir))
         train = job.keep(training_rows(clean))
-        sharded = average_coefficients(shard_fits(train, k, lam, ("ridge",)), ["dataset_id"])
-        glob = fit_keyed(train.select("dataset_id", "label", "features"), ["dataset_id"], "dataset_id bigint", l2=lam)
+        sharded = average_coefficients(shard_fits(train, k, lam, (model,)), ["dataset_id"])
+        glob = fit_keyed(train.select("dataset_id", "label", "features"), ["dataset_id"], "dataset_id bigint",
+                         **penalty)
         both = (sharded.withColumn("model", F.lit("sharded"))
                 .unionByName(glob.join(sharded.select("dataset_id").distinct(), "dataset_id")
                              .withColumn("model", F.lit("global"))))
+        s_nz, g_nz = F.col("_s") != 0, F.col("_g") != 0
         diff = (sharded.withColumnRenamed("coef", "_s").join(glob.withColumnRenamed("coef", "_g"),
                                                              ["dataset_id", "feature"])
                 .groupBy("dataset_id").agg(F.max(F.abs(F.col("_s") - F.col("_g"))).alias("max_gap"),
-                                           F.sqrt(F.sum((F.col("_s") - F.col("_g")) ** 2)).alias("l2_gap")))
+                                           F.sqrt(F.sum((F.col("_s") - F.col("_g")) ** 2)).alias("l2_gap"),
+                                           F.count_if(g_nz).cast("int").alias("support_global"),
+                                           F.count_if(s_nz).cast("int").alias("support_sharded"),
+                                           F.count_if(s_nz & g_nz).cast("int").alias("support_both")))
         auc = evaluate_models(test_rows(clean), both, ["dataset_id"], ["model"], with_accuracy=False)
         piv = auc.groupBy("dataset_id").agg(F.max(F.when(F.col("model") == "global", F.col("auc"))).alias("auc_global"),
                                             F.max(F.when(F.col("model") == "sharded", F.col("auc"))).alias("auc_sharded"))
-        return job.finish(diff.join(piv, "dataset_id").select("dataset_id", "max_gap", "l2_gap", "auc_global",
-                                                               "auc_sharded"))
+        return job.finish(diff.join(piv, "dataset_id").select(
+            "dataset_id", "max_gap", "l2_gap", "support_global", "support_sharded", "support_both",
+            "auc_global", "auc_sharded"))
+
+
+def sharded_vs_global_gap(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 1.0) -> DataFrame:
+    """Distance of the ``k``-shard averaged ridge model from the global optimum, in weights and ROC area.
+
+    Output: ``dataset_id, max_gap, l2_gap, auc_global, auc_sharded``.
+    """
+    return _consensus_gap(spark, data_dir, k, lam, "ridge").select("dataset_id", "max_gap", "l2_gap", "auc_global",
+                                                                   "auc_sharded")
+
+
+def sharded_lasso_consensus_gap(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 1.0) -> DataFrame:
+    """Distance of the ``k``-shard averaged lasso model from the global lasso optimum.
+
+    Each shard's lasso fit has exact zeros, but the average is nonzero
+    wherever any shard kept a feature, so averaging loses sparsity as well as
+    moving the weights.  Per dataset this reports the weight gap (largest
+    absolute and Euclidean), the support sizes of both models and of their
+    overlap, and the exact ROC area of both on the clean test rows (scored
+    ``x.b``, ties half, null for one class).
+    Output: ``dataset_id, max_gap, l2_gap, support_global, support_sharded,
+    support_both, auc_global, auc_sharded``.
+    """
+    return _consensus_gap(spark, data_dir, k, lam, "lasso")

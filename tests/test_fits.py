@@ -206,3 +206,29 @@ def test_admm_trace_reaches_the_lasso_optimum(spark, sf001):
         ref = las[(las.dataset_id == r.dataset_id) & (las.shard == r.shard)].sort_values("feature").coef.to_numpy()
         assert np.abs(np.array(r.coefs) - ref).max() < 1e-3
     assert tr.objective.notna().any() and (tr[tr.iteration % 10 != 0].objective.isna()).all()
+
+
+def test_lasso_consensus_gap_matches_its_parts(spark, sf001):
+    from shardfit.plans.holdout import sharded_lasso_consensus_gap
+    gap = sharded_lasso_consensus_gap(spark, sf001).toPandas().set_index("dataset_id")
+    sh = fits.fit_sharded_lasso(spark, sf001).toPandas()
+    gl = fits.fit_lasso_global(spark, sf001).toPandas()
+    test = load_clean(spark, sf001).filter("split = 'test'").toPandas()
+    assert len(gap) > 0
+    for ds, r in gap.iterrows():
+        s, g = _coefs(sh, ds), _coefs(gl, ds)
+        assert np.isclose(r.max_gap, np.abs(s - g).max(), atol=1e-9)
+        assert np.isclose(r.l2_gap, np.linalg.norm(s - g), atol=1e-9)
+        assert (r.support_global, r.support_sharded, r.support_both) == (
+            np.count_nonzero(g), np.count_nonzero(s), np.count_nonzero((s != 0) & (g != 0)))
+        t = test[test.dataset_id == ds]
+        x, y = np.vstack(t.features.values), t.label.to_numpy()
+        for b, got in ((g, r.auc_global), (s, r.auc_sharded)):
+            m = x @ b
+            pos, neg = m[y == 1], m[y == 0]
+            if len(pos) == 0 or len(neg) == 0:
+                assert got is None or np.isnan(got)
+                continue
+            want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (
+                len(pos) * len(neg))
+            assert np.isclose(got, want, atol=1e-9)
