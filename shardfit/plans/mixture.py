@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shardfit.functions.columns import keyed_uniform
+
 from shardfit.operators.mixture import MixtureData, assign_components, fit_mixtures, responsibilities
 from shardfit.session import table, work_dir
 from shardfit.sources import measurements as meas
@@ -146,3 +149,68 @@ def mixture_assign_components(spark: SparkSession, data_dir: str) -> DataFrame:
     params = spark.createDataFrame(rows, "series string, " + ", ".join(f"{c} double" for c in _W + _M + _S))
     a = assign_components(readings, F.broadcast(params) if len(rows) < 100_000 else params, ["series"], K)
     return a.select("reading_id", "series", "component", "gamma")
+
+
+COMPONENT_COUNTS = (1, 2, 3, 4, 5)
+HOLDOUT_SEED = 29
+HOLDOUT_SHARE = 0.2
+
+
+def _spread_starts(data: MixtureData) -> dict:
+    """Starts for a ``(series, components)`` key: equal weights, means spread over mean ± one deviation."""
+    starts = {}
+    for g, key in enumerate(data.groups):
+        k, sd = int(key[1]), data.sd[g]
+        if sd > 0.0:
+            offsets = np.linspace(-1.0, 1.0, k) if k > 1 else np.zeros(1)
+            starts[g] = (np.full(k, 1.0 / k), data.mean[g] + sd * offsets, np.full(k, sd))
+    return starts
+
+
+def mixture_component_count(spark: SparkSession, data_dir: str, counts=COMPONENT_COUNTS) -> DataFrame:
+    """Choose the number of normal components per series by held-out log-likelihood.
+
+    Clean readings are split by a keyed uniform of ``reading_id`` (a fifth held
+    out).  Every count in ``counts`` is fitted by EM on the training readings of
+    each series -- all (series, count) pairs advance together in the same passes.
+    The held-out readings are then scored under each fit with a log-sum-exp over
+    its components, on the JVM.  ``chosen`` marks, per series, the count with
+    the largest mean held-out log-likelihood (ties to fewer components); fits
+    that failed (``degenerate``, ``constant``) are never chosen.
+    Output: ``series, components, status, iterations, n_train, n_test,
+    heldout_loglik, chosen``.
+    """
+    readings = _readings(spark, data_dir).withColumn(
+        "_test", keyed_uniform(HOLDOUT_SEED, F.col("reading_id")) < HOLDOUT_SHARE)
+    train = readings.filter(~F.col("_test")).select(
+        "series", F.explode(F.array(*[F.lit(int(k)) for k in counts])).alias("components"), "value")
+    data = MixtureData(train, ["series", "components"])
+    try:
+        fits = fit_mixtures(data, start=_spread_starts(data))
+    finally:
+        data.unpersist()
+    rows = []
+    for f in fits.values():
+        ok = f.weights is not None
+        rows.append((f.key[0], int(f.key[1]), f.status, int(f.iterations), int(f.n),
+                     [float(v) for v in f.weights] if ok else None, [float(v) for v in f.means] if ok else None,
+                     [float(v) for v in f.stddevs] if ok else None))
+    params = spark.createDataFrame(rows, "series string, components int, status string, iterations int, "
+                                         "n_train bigint, w array<double>, mu array<double>, sd array<double>")
+    test = readings.filter(F.col("_test")).select("series", "value")
+    fitted = params.filter(F.col("w").isNotNull()).select("series", "components", "w", "mu", "sd")
+    scored = test.join(F.broadcast(fitted) if len(rows) < 100_000 else fitted, "series")
+    terms = F.transform(F.arrays_zip("w", "mu", "sd"), lambda c: (
+        F.log(c["w"]) - F.log(c["sd"]) - 0.5 * ((F.col("value") - c["mu"]) / c["sd"]) ** 2
+        - 0.5 * float(np.log(2.0 * np.pi))))
+    top = F.array_max("_t")
+    ll = scored.withColumn("_t", terms).select(
+        "series", "components",
+        (top + F.log(F.aggregate("_t", F.lit(0.0), lambda acc, v: acc + F.exp(v - top)))).alias("ll"))
+    held = ll.groupBy("series", "components").agg(F.avg("ll").alias("heldout_loglik"))
+    n_test = test.groupBy("series").agg(F.count("*").alias("n_test"))
+    out = (params.join(held, ["series", "components"], "left").join(n_test, "series", "left")
+           .withColumn("n_test", F.coalesce("n_test", F.lit(0)).cast("bigint")))
+    best = Window.partitionBy("series").orderBy(F.col("heldout_loglik").desc_nulls_last(), "components")
+    return (out.withColumn("chosen", (F.row_number().over(best) == 1) & F.col("heldout_loglik").isNotNull())
+            .select("series", "components", "status", "iterations", "n_train", "n_test", "heldout_loglik", "chosen"))

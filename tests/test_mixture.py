@@ -52,3 +52,37 @@ def test_responsibilities_sum_to_one(spark, sf001):
     r = mixture.mixture_responsibilities(spark, sf001)
     s = r.groupBy("reading_id").agg(F.sum("gamma").alias("s")).toPandas()
     assert np.allclose(s.s, 1.0)
+
+
+def test_component_count_one_component_matches_numpy(spark, sf001):
+    import hashlib
+
+    from shardfit.plans.mixture import HOLDOUT_SEED, HOLDOUT_SHARE, mixture_component_count
+    from shardfit.sources.measurements import clean_readings
+
+    got = mixture_component_count(spark, sf001).toPandas()
+    rd = clean_readings(spark.read.parquet(f"{sf001}/measurements.parquet")).toPandas()
+    u = rd.reading_id.map(lambda r: (int(hashlib.md5(f"{HOLDOUT_SEED}:{r}".encode()).hexdigest()[:13], 16) + 0.5)
+                          / 2.0 ** 52)
+    rd["test"] = u < HOLDOUT_SHARE
+    one = got[got.components == 1].set_index("series")
+    checked = 0
+    for s, g in rd.groupby("series"):
+        tr, te = g[~g.test].value.to_numpy(), g[g.test].value.to_numpy()
+        r = one.loc[s]
+        assert r.n_train == len(tr) and r.n_test == len(te)
+        if tr.min() == tr.max():
+            assert r.status == "constant"
+            continue
+        mu, sd = tr.mean(), tr.std()
+        want = np.mean(-np.log(sd) - 0.5 * ((te - mu) / sd) ** 2 - 0.5 * np.log(2 * np.pi)) if len(te) else np.nan
+        assert np.isclose(r.heldout_loglik, want, atol=1e-6, equal_nan=True)
+        checked += 1
+    assert checked > 0
+    for s, g in got.groupby("series"):
+        fitted = g[g.heldout_loglik.notna()]
+        assert g.chosen.sum() == (1 if len(fitted) else 0)
+        if len(fitted):
+            best = fitted.sort_values(["heldout_loglik", "components"], ascending=[False, True]).iloc[0]
+            assert g[g.chosen].components.iloc[0] == best.components
+        assert (g[g.status.isin(["degenerate", "constant"])].heldout_loglik.isna()).all()
