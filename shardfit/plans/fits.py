@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.operators.fitting import coefficient_frame, descend_groups, group_rows
+from shardfit.operators.fitting import Problem, coefficient_frame, descend_groups, fit_groups, group_rows
 from shardfit.operators.ranking import shard_shuffled
 from shardfit.plans.common import average_coefficients, fit_keyed, load_clean, load_current_models
 from shardfit.session import JobScope, work_dir
@@ -191,3 +191,41 @@ def admm_trace(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 1.0
                                          "eps_dual", "rho", "objective", "converged", "inner_steps", "coefs"))
         finally:
             gr.unpersist()
+
+
+RIDGE_PATH = (100.0, 10.0, 1.0, 0.1, 0.01)
+
+
+def ridge_path_warm_start(spark: SparkSession, data_dir: str, lams=RIDGE_PATH) -> DataFrame:
+    """Ridge penalty path per dataset, each fit warm-started from the previous penalty's optimum.
+
+    Penalties are taken in the given order (heaviest first, so the first fit
+    starts at zero next to its near-zero optimum); at each penalty all
+    datasets advance together over training rows cached once.  The objective
+    is the summed logistic loss plus ``(lam/2) |b|^2``, no intercept.  Each row
+    also carries the Newton passes a cold start from zero needed -- every
+    penalty fitted at once in one grouped run -- so the path's saving shows.
+    Output: ``dataset_id, lam, iterations, cold_iterations, converged, coefs``.
+    """
+    with JobScope(spark) as job:
+        train = job.keep(_train(spark, data_dir))
+        gr = group_rows(train, ["dataset_id"])
+        recs, prev = [], {}
+        try:
+            for lam in lams:
+                probs = {g: Problem(p=gr.widths[g], n=gr.sizes[g], l2=float(lam), start=prev.get(g))
+                         for g in range(len(gr.groups))}
+                for g, f in fit_groups(gr.rows, probs, partitions=gr.partitions).items():
+                    prev[g] = f.coef
+                    recs.append((gr.groups[g][0], float(lam), int(f.iterations), bool(f.converged),
+                                 [float(c) + 0.0 for c in f.coef]))
+        finally:
+            gr.unpersist()
+        warm = spark.createDataFrame(recs, f"{DS}, lam double, iterations int, converged boolean, "
+                                           "coefs array<double>")
+        fanned = train.select("dataset_id", "label", "features",
+                              F.explode(F.array(*[F.lit(float(v)) for v in lams])).alias("lam"))
+        cold = (fit_keyed(fanned, ["dataset_id", "lam"], f"{DS}, lam double", l2="lam", extra=True)
+                .select("dataset_id", "lam", F.col("iterations").alias("cold_iterations")).distinct())
+        return job.finish(warm.join(cold, ["dataset_id", "lam"], "left")
+                          .select("dataset_id", "lam", "iterations", "cold_iterations", "converged", "coefs"))

@@ -232,3 +232,15 @@ def test_lasso_consensus_gap_matches_its_parts(spark, sf001):
             want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (
                 len(pos) * len(neg))
             assert np.isclose(got, want, atol=1e-9)
+
+
+def test_warm_ridge_path_reaches_each_optimum(spark, sf001, train):
+    r = fits.ridge_path_warm_start(spark, sf001).toPandas()
+    assert set(r.lam) == set(fits.RIDGE_PATH) and r.converged.all()
+    assert (r.groupby("dataset_id").lam.nunique() == len(fits.RIDGE_PATH)).all()
+    for row in r.itertuples():
+        x, y, _ = train[row.dataset_id]
+        b = np.asarray(row.coefs)
+        g = x.T @ (_sig(x @ b) - y) + row.lam * b
+        assert np.abs(g).max() < 1e-6
+        assert row.iterations >= 1 and row.cold_iterations >= 1
