@@ -238,3 +238,43 @@ def sharded_lasso_consensus_gap(spark: SparkSession, data_dir: str, k: int = 10,
     support_both, auc_global, auc_sharded``.
     """
     return _consensus_gap(spark, data_dir, k, lam, "lasso")
+
+
+def sharded_weighted_average(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 1.0) -> DataFrame:
+    """Shard ridge models averaged by shard row counts, against the unweighted mean and the global fit.
+
+    Shards are contiguous cuts of the seeded shuffled order: all but the last
+    hold ``floor(n/k)`` rows and the last holds the rest (up to ``k - 1`` more),
+    which in a small dataset is a large share.  The weights follow from each
+    dataset's row count alone, without another pass over the rows.
+    Per dataset: the Euclidean distance of both averages from the global
+    ridge optimum, and the exact ROC area of all three models on the clean
+    test rows (scored ``x.b``, ties half, null for one class).
+    Output: ``dataset_id, l2_gap_weighted, l2_gap_unweighted, auc_global,
+    auc_weighted, auc_unweighted``.
+    """
+    with JobScope(spark) as job:
+        clean = job.keep(load_clean(spark, data_dir))
+        train = job.keep(training_rows(clean))
+        per = shard_fits(train, k, lam, ("ridge",))
+        n = train.groupBy("dataset_id").agg(F.count("*").alias("_n"))
+        base = F.floor(F.col("_n") / F.lit(k))
+        size = F.when(F.col("shard") == k - 1, F.col("_n") - (k - 1) * base).otherwise(base)
+        weighted = (per.join(n, "dataset_id").withColumn("_w", size).groupBy("dataset_id", "feature")
+                    .agg((F.sum(F.col("coef") * F.col("_w")) / F.sum("_w") + F.lit(0.0)).alias("coef")))
+        unweighted = average_coefficients(per, ["dataset_id"])
+        glob = (fit_keyed(train.select("dataset_id", "label", "features"), ["dataset_id"], "dataset_id bigint", l2=lam)
+                .join(unweighted.select("dataset_id").distinct(), "dataset_id"))
+        models = (weighted.withColumn("model", F.lit("weighted"))
+                  .unionByName(unweighted.withColumn("model", F.lit("unweighted")))
+                  .unionByName(glob.withColumn("model", F.lit("global"))))
+        gap = (models.filter(F.col("model") != "global")
+               .join(glob.withColumnRenamed("coef", "_g"), ["dataset_id", "feature"])
+               .groupBy("dataset_id").agg(
+                   *[F.sqrt(F.sum(F.when(F.col("model") == m, (F.col("coef") - F.col("_g")) ** 2))).alias(f"l2_gap_{m}")
+                     for m in ("weighted", "unweighted")]))
+        auc = evaluate_models(test_rows(clean), models, ["dataset_id"], ["model"], with_accuracy=False)
+        piv = auc.groupBy("dataset_id").agg(*[F.max(F.when(F.col("model") == m, F.col("auc"))).alias(f"auc_{m}")
+                                              for m in ("global", "weighted", "unweighted")])
+        return job.finish(gap.join(piv, "dataset_id").select(
+            "dataset_id", "l2_gap_weighted", "l2_gap_unweighted", "auc_global", "auc_weighted", "auc_unweighted"))

@@ -244,3 +244,21 @@ def test_warm_ridge_path_reaches_each_optimum(spark, sf001, train):
         g = x.T @ (_sig(x @ b) - y) + row.lam * b
         assert np.abs(g).max() < 1e-6
         assert row.iterations >= 1 and row.cold_iterations >= 1
+
+
+def test_weighted_shard_average_uses_shard_sizes(spark, sf001):
+    from shardfit.plans.holdout import sharded_weighted_average
+    from shardfit.plans.ingest import shard_shuffled
+    got = sharded_weighted_average(spark, sf001).toPandas().set_index("dataset_id")
+    sizes = shard_shuffled(spark, sf001).toPandas().groupby(["dataset_id", "shard"]).size().rename("w").reset_index()
+    per = fits.shard_coefficients(spark, sf001).toPandas()
+    per = per[per.model == "ridge"].merge(sizes, on=["dataset_id", "shard"])
+    gl = fits.fit_ridge_global(spark, sf001).toPandas()
+    assert len(got) > 0
+    for ds, r in got.iterrows():
+        p = per[per.dataset_id == ds]
+        w = p.groupby("feature").apply(lambda d: np.average(d.coef, weights=d.w), include_groups=False).sort_index()
+        u = p.groupby("feature").coef.mean().sort_index()
+        g = _coefs(gl, ds)
+        assert np.isclose(r.l2_gap_weighted, np.linalg.norm(w.to_numpy() - g), atol=1e-9)
+        assert np.isclose(r.l2_gap_unweighted, np.linalg.norm(u.to_numpy() - g), atol=1e-9)
