@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardfit.llm.grid_join import near_vectors
 from shardfit.llm.language import identify_languages, train_text_model
-from shardfit.llm.mixing import mix_sources
+from shardfit.llm.mixing import mix_sources, mixed_documents
+from shardfit.llm.ngram_join import near_documents
 from shardfit.llm.packing import pack_documents
 from shardfit.llm.quality import score_quality, train_quality
 from shardfit.session import table
@@ -52,3 +54,43 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability that each document is of good quality, and whether it is kept."""
     docs = table(spark, sf_dir, "documents")
     return score_quality(docs, train_quality(docs, table(spark, sf_dir, "labels")))
+
+
+def near_embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Classes of embeddings of equal label whose cosine is at least 0.98."""
+    return near_vectors(table(spark, sf_dir, "embeddings"), least=0.98)
+
+
+def near_document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Classes of documents whose sets of 5-word shingles have a Jaccard similarity of at least 0.75."""
+    return near_documents(table(spark, sf_dir, "documents"), least="0.75")
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents that the quality classifier, trained on them and the labels, does not reject."""
+    return score_quality(docs, train_quality(docs, table(spark, sf_dir, "labels")), keep_columns=True)
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents without those whose language stays in doubt.  Documents without an id stay."""
+    doubtful = identify_languages(_document_evidence(docs), *_language_model(docs)).where(~F.col("kept"))
+    return docs.join(doubtful.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each class of near copies, the one of smallest id, and one row of it."""
+    copies = near_documents(docs, least="0.75").where("component_id != doc_id").select("doc_id")
+    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
+        left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+
+
+def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents as often as the mix of sources takes them."""
+    return mixed_documents(docs, mix_sources(docs, weights=(3, 1, 2), share=1.5, most=2.0))
+
+
+def pack_mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All pieces of the documents in their places in sequences of 2048 tokens."""
+    return pack_documents(docs, word_tokenizer_file(), capacity=2048)
