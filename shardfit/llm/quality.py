@@ -153,7 +153,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, roun
 
     # The limit only bounds what reaches the driver where very many rows share one id.
     rows = (docs.where(chosen).select("doc_id", "source", "lang", F.col("n_chars").cast("long").alias("n_chars"), "text")
-            .limit(2 * sample).mapInArrow(features, "doc_id long, source string, lang string, n_chars long, x array<double>")
+            .mapInArrow(features, "doc_id long, source string, lang string, n_chars long, x array<double>").limit(2 * sample)
             .join(marks, "doc_id", "left").toPandas())
     rows = rows.sort_values("doc_id", kind="stable")
     plain = lambda c: [None if v != v else v for v in rows[c]]
