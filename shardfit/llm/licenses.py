@@ -14,6 +14,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardfit.session import ensure_checkpoint_dir
+
 # Short notices by SPDX identifier, as files usually carry them.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -72,12 +74,13 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, le
     ``path``, ``license``, ``similarity`` and ``licensed_by`` (``header``, ``directory`` or null) and ``directory``,
     the one inherited from.  A file without text has no licence of its own, one without a path inherits none.
     """
+    ensure_checkpoint_dir(files.sparkSession)
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(CUE))
     # Only texts that speak of licences are cut into lines.
     best = F.when(F.col("text").rlike(CUE), F.array_max(F.transform(lines, lambda x: _similarities(x, notices))))
     own = files.select("doc_id", "path", best.alias("best")).select(
         "doc_id", "path", F.when(F.col("best.similarity") >= least, F.col("best")).alias("own"),
-        F.regexp_replace("path", r"/?[^/]*$", "").alias("dir"))
+        F.regexp_replace("path", r"/?[^/]*$", "").alias("dir")).checkpoint()
     licensed = (own.where(F.col("own").isNotNull() & F.col("path").rlike(LICENSE_FILE))
                 .groupBy(F.col("dir").alias("above")).agg(F.max("own").alias("given")))
     parts = F.split("dir", "/")
