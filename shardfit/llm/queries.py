@@ -13,6 +13,7 @@ from shardfit.llm.mixing import mix_sources, mixed_documents
 from shardfit.llm.ngram_join import near_documents
 from shardfit.llm.packing import pack_documents
 from shardfit.llm.quality import score_quality, train_quality
+from shardfit.llm.search import search_documents
 from shardfit.session import table
 
 
@@ -94,3 +95,10 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack_mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All pieces of the documents in their places in sequences of 2048 tokens."""
     return pack_documents(docs, word_tokenizer_file(), capacity=2048)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document whose id is divisible by 20, the ten documents that its whole text finds best."""
+    docs = table(spark, sf_dir, "documents")
+    asked = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search_documents(docs, asked, k=10)
