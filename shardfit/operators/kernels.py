@@ -344,103 +344,3 @@ def sparse_logistic_partials(params: dict, gid_col: str = "gid", label_col: str
                  pa.array(np.concatenate(val_parts))], names=["gid", "slot", "value"])
 
     return run
-
-
-class AdmmLasso:
-    """State of one lasso fit ``min L(b) + lam ||b||_1`` by ADMM with an adaptive penalty.
-
-    ``L`` is the summed log-loss.  Iteration i (Boyd et al. 2011, sec. 3.3-3.4):
-    tolerances from the previous iterates; ``a`` = ridge fit with penalty
-    ``rho`` centred on ``z - u/rho`` (inexact Newton, tolerance ``inner_tol``,
-    warm-started); ``z = soft(a + u/rho, lam/rho)``; dual update; stop when
-    both residuals are below their tolerances; from iteration 4 on, rebalance
-    ``rho`` by 2 and nudge it by 1.2.  The caller supplies loss derivatives,
-    so the same state runs inside a task or over distributed passes.
-    """
-
-    def __init__(self, p, lam, rho=1.0, eps_abs=1e-6, eps_rel=1e-6, inner_tol=1e-3, inner_max=100):
-        self.p, self.lam, self.rho = p, lam, rho
-        self.eps_abs, self.eps_rel, self.inner_tol, self.inner_max = eps_abs, eps_rel, inner_tol, inner_max
-        self.a = np.zeros(p)
-        self.z = np.zeros(p)
-        self.u = np.zeros(p)
-        self.it = 0
-        self.converged = False
-
-    def begin(self):
-        sq = np.sqrt(self.p)
-        self.eps_pri = self.eps_rel * max(np.linalg.norm(self.a), np.linalg.norm(self.z)) + sq * self.eps_abs
-        self.eps_dual = self.eps_rel * np.linalg.norm(self.u) + sq * self.eps_abs
-        self.center = self.z - self.u / self.rho
-        self.inner_steps = 0
-
-    def inner_step(self, grad, hess):
-        """One Newton step of the x-update from loss derivatives at ``self.a``; True when it has settled."""
-        g = grad + self.rho * (self.a - self.center)
-        h = hess + self.rho * np.eye(self.p)
-        d = np.linalg.solve(h, g)
-        self.a = self.a - d
-        self.inner_steps += 1
-        r = np.linalg.norm(d)
-        return (r < self.inner_tol * np.sqrt(self.p) or r < self.inner_tol * np.linalg.norm(self.a)
-                or self.inner_steps >= self.inner_max)
-
-    def finish(self):
-        rho = self.rho
-        v = self.a + self.u / rho
-        z_new = np.where(np.abs(v) <= self.lam / rho, 0.0, v - np.sign(v) * self.lam / rho)
-        self.r_dual = rho * np.linalg.norm(z_new - self.z)
-        self.z = z_new
-        self.r_pri = np.linalg.norm(self.a - self.z)
-        self.u = self.u + rho * (self.a - self.z)
-        self.rho_used = rho
-        self.converged = self.r_pri < self.eps_pri and self.r_dual < self.eps_dual
-        it = self.it
-        if not self.converged and it > 3:
-            if self.r_pri / self.eps_pri > 10 * self.r_dual / self.eps_dual:
-                self.rho *= 2
-            elif self.r_dual / self.eps_dual > 10 * self.r_pri / self.eps_pri:
-                self.rho /= 2
-            if self.r_pri < self.eps_pri:
-                self.rho /= 1.2
-            if self.r_dual < self.eps_dual:
-                self.rho *= 1.2
-        self.it += 1
-        return it
-
-    def record(self, objective):
-        return (self.it - 1, float(self.r_pri), float(self.r_dual), float(self.eps_pri), float(self.eps_dual),
-                float(self.rho_used), objective, bool(self.converged), int(self.inner_steps))
-
-
-ADMM_SCHEMA = ("gid int, iteration int, r_primal double, r_dual double, eps_primal double, eps_dual double, "
-               "rho double, objective double, converged boolean, inner_steps int, coefs array<double>")
-
-
-def admm_in_task(widths: dict, lam: float, max_iter: int, every: int = 10):
-    """``applyInPandas`` function running a whole ADMM lasso trace for one small shard."""
-    import pandas as pd
-
-    def run(pdf):
-        g = int(pdf["gid"].iloc[0])
-        p = widths[g]
-        x = np.vstack(pdf["features"].to_numpy()).reshape(len(pdf), p)
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        st = AdmmLasso(p, lam)
-        rows = []
-        while st.it < max_iter and not st.converged:
-            st.begin()
-            while True:
-                s = _sigmoid(x @ st.a)
-                if st.inner_step(x.T @ (s - y), x.T @ (x * (s * (1 - s))[:, None])):
-                    break
-            it = st.finish()
-            obj = None
-            if it % every == 0:
-                m = x @ st.z
-                obj = float(np.sum(np.logaddexp(0.0, m) - y * m) + lam * np.sum(np.abs(st.z)))
-            rows.append((g, *st.record(obj), [float(v) + 0.0 for v in st.z]))
-        return pd.DataFrame(rows, columns=["gid", "iteration", "r_primal", "r_dual", "eps_primal", "eps_dual", "rho",
-                                           "objective", "converged", "inner_steps", "coefs"])
-
-    return run

@@ -58,8 +58,8 @@ def lasso_quadratic(a: np.ndarray, b: np.ndarray, lam: float, z0: np.ndarray, to
     """
     z = z0.astype(np.float64).copy()
     d = np.diag(a).copy()
-    if np.any(d <= 0):
-        raise SingularProblem("a diagonal entry of the penalised Hessian is not positive")
+    empty = d <= 0  # a feature that is zero in every row has no say in the loss, so its weight is 0
+    d[empty], z[empty] = 1.0, 0.0
     r = b - a @ z
     p = len(z)
     scale = max(1.0, float(np.max(np.abs(b))) if p else 1.0)
@@ -75,41 +75,3 @@ def lasso_quadratic(a: np.ndarray, b: np.ndarray, lam: float, z0: np.ndarray, to
             if _cd_sweep(a, d, r, z, lam, active) <= tol * scale:
                 break
     return z
-
-
-def lasso_admm_quadratic(a: np.ndarray, b: np.ndarray, lam: float, rho: float = 1.0, max_iter: int = 1000,
-                         eps_abs: float = 1e-6, eps_rel: float = 1e-6):
-    """ADMM with adaptive penalty on ``0.5 x'Ax - b'x + lam ||z||_1`` s.t. ``x = z``.
-
-    Yields one record per iteration: residuals, tolerances and the penalty in
-    force, then the objective of ``z``.  The iterate rule and the residual,
-    tolerance and penalty updates follow Boyd et al. (2011), section 3.
-    """
-    p = len(b)
-    x = np.zeros(p)
-    z = np.zeros(p)
-    u = np.zeros(p)
-    sq = np.sqrt(p)
-    for it in range(max_iter):
-        eps_pri = eps_rel * max(np.linalg.norm(x), np.linalg.norm(z)) + sq * eps_abs
-        eps_dual = eps_rel * np.linalg.norm(u) + sq * eps_abs
-        x = newton_step(a + rho * np.eye(p), b + rho * z - u)
-        z_new = soft(x + u / rho, lam / rho)
-        r_dual = rho * np.linalg.norm(z_new - z)
-        z = z_new
-        r_pri = np.linalg.norm(x - z)
-        u = u + rho * (x - z)
-        done = r_pri < eps_pri and r_dual < eps_dual
-        yield dict(iteration=it, x=x.copy(), z=z.copy(), r_pri=r_pri, r_dual=r_dual, eps_pri=eps_pri,
-                   eps_dual=eps_dual, rho=rho, converged=done)
-        if done:
-            return
-        if it > 3:
-            if r_pri / eps_pri > 10 * r_dual / eps_dual:
-                rho *= 2
-            elif r_dual / eps_dual > 10 * r_pri / eps_pri:
-                rho /= 2
-            if r_pri < eps_pri:
-                rho /= 1.2
-            if r_dual < eps_dual:
-                rho *= 1.2

@@ -174,7 +174,7 @@ def admm_trace(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 1.0
 
     Shards are the ``k`` shuffled shards of each dataset's clean training
     rows.  Output: ``dataset_id, shard, iteration, r_primal, r_dual,
-    eps_primal, eps_dual, rho, objective, converged, inner_steps, coefs``.
+    eps_primal, eps_dual, rho, objective, converged, coefs``.
     """
     from shardfit.operators.admm import admm_traces
 
@@ -188,7 +188,7 @@ def admm_trace(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 1.0
                                          "dataset_id bigint, shard int, gid int")
             out = trace.join(F.broadcast(keys), "gid").drop("gid")
             return job.finish(out.select("dataset_id", "shard", "iteration", "r_primal", "r_dual", "eps_primal",
-                                         "eps_dual", "rho", "objective", "converged", "inner_steps", "coefs"))
+                                         "eps_dual", "rho", "objective", "converged", "coefs"))
         finally:
             gr.unpersist()
 

@@ -262,3 +262,15 @@ def test_weighted_shard_average_uses_shard_sizes(spark, sf001):
         g = _coefs(gl, ds)
         assert np.isclose(r.l2_gap_weighted, np.linalg.norm(w.to_numpy() - g), atol=1e-9)
         assert np.isclose(r.l2_gap_unweighted, np.linalg.norm(u.to_numpy() - g), atol=1e-9)
+
+
+def test_lasso_gives_a_feature_without_values_no_weight(spark):
+    from shardfit.plans.common import fit_keyed
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(200):
+        x = rng.normal(size=3)
+        rows.append((i % 2, float(x[0] > 0), [float(x[0]), 0.0, float(x[2]) if i % 2 else 0.0]))
+    frame = spark.createDataFrame(rows, "shard int, label double, features array<double>")
+    got = {(r.shard, r.feature): r.coef for r in fit_keyed(frame, ["shard"], "shard int", l1=1.0).collect()}
+    assert got[0, 2] == got[1, 2] == got[0, 3] == 0.0 and got[0, 1] > 0.5
