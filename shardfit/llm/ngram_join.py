@@ -1,10 +1,10 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles by filtering under several orders.
 
 Order all shingles in one way, and a set of n of them can only reach the similarity with sets that share one of its
-first ``n - ceil(least * n) + 1``.  That holds for every order, so candidates must share such a prefix under each of
-three orders before their texts are compared.  Every order puts shingles last that very many documents share.
+first ``n - ceil(least * n) + 1``, and the larger the sets, the more of them.  That holds for every order, so candidates
+must share enough of such a prefix under each of three orders before their texts are compared.  Every order puts shingles last that very many documents share.
 
-Documents with equal sets are one to start with.  Then each set is compared with one other that shares its first shingles, which
+Documents with equal sets are one to start with.  Then each set is compared with a few others that share its first shingles, which
 joins most copies at a cost in proportion to their number; prefixes are matched only between the classes left apart.
 """
 
@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.llm.columnar import mix, slices, utf8, word_hashes, words
@@ -24,13 +24,16 @@ from shardfit.session import ensure_checkpoint_dir
 
 WORDS = 5
 ORDERS = 3
-COMMON = 32  # documents that share a shingle from which on it counts as common
+HUBS = 3
+COMMON = 8  # documents that share a shingle from which on it counts as common
 TABLE_BITS = 22
-FILTER_BITS = 26
+FILTER_BITS = 24
 TOKEN_BYTES = 5
 COUNTED_AT_ONCE = 4_000_000
 _MULTIPLIERS = mix(np.arange(1, WORDS + 2, dtype=np.uint64)) | np.uint64(1)
 _SALTS = mix(np.arange(101, 101 + ORDERS, dtype=np.uint64))
+# Copies agree in most of their first shingles here, where common ones come as early as rare ones.
+_STAR_SALTS = mix(np.arange(201, 207, dtype=np.uint64))
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +54,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             s = np.sort(runs[a:b - WORDS + 1])
             sets.append(s[np.append(True, s[1:] != s[:-1])])
         elif b > a:
-            sets.append(mix((w[a:b] * _MULTIPLIERS[:b - a]).sum(keepdims=True) + _MULTIPLIERS[WORDS] * np.uint64(b - a)))
+            sets.append(mix((w[a:b] * _MULTIPLIERS[:b - a]).sum(keepdims=True) + _MULTIPLIERS[WORDS:] * np.uint64(b - a)))
         else:
             sets.append(w[:0])
     offsets = np.cumsum([0] + [len(s) for s in sets])
@@ -68,6 +71,16 @@ def _prefix(n: int, least: Fraction) -> int:
     return n - -(-n * least.numerator // least.denominator) + 1
 
 
+def _enough(shared: Column, n_a: Column, n_b: Column, least: Fraction) -> Column:
+    """Whether sets that share so many shingles of their prefixes can be similar enough.
+
+    All shingles that two sets share lie in both prefixes or behind the one that ends first.
+    """
+    above, below = least.numerator, least.denominator
+    behind = lambda n: F.ceil(n * above / F.lit(below)) - 1
+    return (shared + F.greatest(behind(n_a), behind(n_b))) * (above + below) >= (n_a + n_b) * above
+
+
 def _packed(ranks: np.ndarray) -> bytes:
     return np.ascontiguousarray(ranks.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES]).tobytes()
 
@@ -111,7 +124,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def membership(values: DataFrame, column: str) -> np.ndarray:
-    """A bit table of fixed size (8 MB) that has the bit of every value's hash set."""
+    """A bit table of fixed size (2 MB) that has the bit of every value's hash set."""
     slot = F.shiftrightunsigned(F.xxhash64(F.col(column).cast("long")), 64 - FILTER_BITS)
     rows = (values.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
@@ -128,19 +141,19 @@ SETS = "doc_id long, n_shingles long, sum long, xor long, firsts array<long>, to
 
 
 def _describe(common: np.ndarray, least: Fraction):
-    """Size, fingerprint, first shingle under each order, and the prefix under the first order, of each text."""
+    """Size, fingerprint, first shingles under a few plain scrambles, and the prefix under the first order, of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets, off = shingle_sets(part["text"])
-                ranks = [_ranks(sets, k, common) for k in range(ORDERS)]
+                ranks = _ranks(sets, 0, common)
                 rows = []
                 for a, b in zip(off[:-1].tolist(), off[1:].tolist()):
                     if a == b:
                         rows.append((0, 0, 0, [], b""))
                         continue
-                    mine = np.sort(ranks[0][a:b])[:_prefix(b - a, least)]
-                    firsts = [int(r[a:b].min()) for r in ranks]
+                    mine = np.sort(ranks[a:b])[:_prefix(b - a, least)]
+                    firsts = [int(mix(sets[a:b] ^ salt).min().view(np.int64)) for salt in _STAR_SALTS]
                     own = mix(sets[a:b])
                     rows.append((b - a, int(own.sum().view(np.int64)), int(np.bitwise_xor.reduce(sets[a:b]).view(np.int64)),
                                  firsts, _packed(mine)))
@@ -193,14 +206,16 @@ def _in_all_orders(docs: DataFrame, pairs: DataFrame, common: np.ndarray, least:
                 ranks = [_ranks(sets, k, common) for k in range(1, ORDERS)]
                 tokens = [[(np.sort(r[a:b])[:_prefix(b - a, least)] & np.uint64((1 << 40) - 1)).astype(np.int64)
                            if b > a else np.zeros(0, np.int64) for r in ranks] for a, b in zip(off[:-1], off[1:])]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array([t[k] for t in tokens], pa.list_(pa.int64()))
-                                                                    for k in range(ORDERS - 1))], ["doc_id", *names])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(np.diff(off)), *(pa.array([t[k] for t in tokens], pa.list_(pa.int64()))
+                                                               for k in range(ORDERS - 1))], ["doc_id", "n", *names])
 
     names = [f"order{k}" for k in range(1, ORDERS)]
-    found = _texts_of(docs, pairs).mapInArrow(prefixes, "doc_id long, " + ", ".join(f"{n} array<long>" for n in names))
-    side = lambda s: found.select(F.col("doc_id").alias(s), *[F.col(n).alias(f"{n}_{s}") for n in names])
-    shared = [F.arrays_overlap(f"{n}_a", f"{n}_b") for n in names]
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(F.forall(F.array(*shared), lambda x: x)).select("a", "b").distinct()
+    found = _texts_of(docs, pairs).mapInArrow(prefixes, "doc_id long, n long, " + ", ".join(f"{n} array<long>" for n in names))
+    side = lambda s: found.select(F.col("doc_id").alias(s), *[F.col(n).alias(f"{n}_{s}") for n in ["n", *names]])
+    shared = [F.size(F.array_intersect(f"{n}_a", f"{n}_b")) for n in names]
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.where(_enough(F.least(*shared), F.col("n_a"), F.col("n_b"), least)).select("a", "b").distinct()
 
 
 def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -236,11 +251,15 @@ def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
     # The largest class of a shingle is matched with the others only, never with itself.
     sizes = rows.groupBy("token", "class").agg(F.count("*").alias("n"))
     top = sizes.groupBy("token").agg(F.max(F.struct("n", "class")).alias("t")).select("token", F.col("t.class").alias("top"))
-    few = rows.join(top, "token").where("class != top").drop("top")
-    x, y = few.alias("x"), rows.alias("y")
-    alike = (F.least("x.n_shingles", "y.n_shingles") * least.denominator >= F.greatest("x.n_shingles", "y.n_shingles") * least.numerator)
-    return (x.join(y, F.col("x.token") == F.col("y.token")).where((F.col("x.class") != F.col("y.class")) & alike)
-            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+    rows = rows.join(top, "token").select("token", "class", "doc_id", "n_shingles", (F.col("class") == F.col("top")).alias("largest"))
+    x, y = rows.where("not largest").alias("x"), rows.alias("y")
+    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    alike = F.least(n, m) * least.denominator >= F.greatest(n, m) * least.numerator
+    once = F.col("y.largest") | (F.col("x.doc_id") < F.col("y.doc_id"))
+    return (x.join(y, F.col("x.token") == F.col("y.token")).where((F.col("x.class") != F.col("y.class")) & once & alike)
+            .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+            .agg(F.count("*").alias("shared"), F.max(F.least(n, m)).alias("n_a"), F.max(F.greatest(n, m)).alias("n_b"))
+            .where(_enough(F.col("shared"), F.col("n_a"), F.col("n_b"), least)).select("a", "b"))
 
 
 def _token_membership(tokens: DataFrame) -> np.ndarray:
@@ -277,12 +296,15 @@ def near_documents(docs: DataFrame, least: str = "0.75") -> DataFrame:
     first = full.groupBy(*key).agg(F.min(F.struct("doc_id", "firsts")).alias("f")).select(*key, "f.doc_id", "f.firsts")
     same = full.join(first.select(*key, F.col("doc_id").alias("b")), key).select(F.col("doc_id").alias("a"), "b").where("a != b")
 
-    # Each set meets the one of smallest id among those with which it shares a first shingle.
+    # Each set meets a few of those with which it shares a first shingle, the same few for all of them.
     firsts = first.select("doc_id", "n_shingles", "firsts", F.posexplode("firsts").alias("k", "token"))
-    hubs = firsts.groupBy("k", "token").agg(F.min(F.struct("doc_id", "n_shingles", "firsts")).alias("hub"))
+    hubs = firsts.groupBy("k", "token").agg(*[
+        F.min(F.struct(F.xxhash64("doc_id", F.lit(r)).alias("draw"), "doc_id", "firsts")).alias(f"hub{r}") for r in range(HUBS)])
+    hubs = hubs.select("k", "token", F.explode(F.array_distinct(F.array(*[
+        F.struct(f"hub{r}.doc_id", f"hub{r}.firsts") for r in range(HUBS)]))).alias("hub"))
     agree = F.size(F.filter(F.zip_with("firsts", "hub.firsts", lambda x, y: x == y), lambda x: x))
-    stars = (firsts.join(hubs, ["k", "token"]).where((F.col("doc_id") != F.col("hub.doc_id")) & (agree > 1))
-             .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint())
+    stars = (firsts.join(hubs, ["k", "token"]).where((F.col("doc_id") != F.col("hub.doc_id")) & (agree >= len(_STAR_SALTS) // 2))
+             .select(F.least("hub.doc_id", "doc_id").alias("a"), F.greatest("hub.doc_id", "doc_id").alias("b")).distinct().checkpoint())
     links = same.unionByName(_verified(docs, stars, part)).checkpoint()
     classes = connected_components(links)
 
