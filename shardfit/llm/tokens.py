@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from shardfit.llm.columnar import WORD_SPACE, ranges, utf8, words
 
-KEPT_WORDS = 700_000
+KEPT_WORDS = 250_000
 _LETTER, _MARK = 1, 4
 _KIND = np.zeros(256, np.uint8)
 _KIND[[*range(ord("a"), ord("z") + 1)]] = _LETTER
