@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.columns import keyed_uniform, sigmoid
 from shardfit.operators.evaluate import roc_auc
+from shardfit.operators.fitting import PARTITION_BYTES
 from shardfit.operators.sparse import fit_sparse_logistic, lbfgs_l2_groups, sparse_margin
 from shardfit.plans.common import average_coefficients, evaluate_models
 from shardfit.plans.fits import shard_fits
-from shardfit.session import JobScope, table, work_dir
+from shardfit.session import JobScope, join_small, table, work_dir
 from shardfit.sources import text_formats as tf
 from shardfit.sources.sinks import publish
 
@@ -29,9 +30,8 @@ def read_labeled_csv(spark: SparkSession, data_dir: str, output_root: str | None
         good = parsed.filter(F.col("reason").isNull()).select("line_id", "dataset_id", "split", "label", "features")
         bad = parsed.filter(F.col("reason").isNotNull()).select(*tf.QUARANTINE_COLUMNS)
         root = _root(spark, output_root)
-        publish(good, root, "csv_rows")
         publish(bad, root, "csv_quarantine")
-        return job.finish(good)
+        return spark.read.parquet(publish(good, root, "csv_rows"))
 
 
 def read_libsvm(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -46,9 +46,8 @@ def read_libsvm(spark: SparkSession, data_dir: str, output_root: str | None = No
                                                               "values")
         bad = parsed.filter(F.col("reason").isNotNull()).select(*tf.QUARANTINE_COLUMNS)
         root = _root(spark, output_root)
-        publish(good, root, "libsvm_rows")
         publish(bad, root, "libsvm_quarantine")
-        return job.finish(good)
+        return spark.read.parquet(publish(good, root, "libsvm_rows"))
 
 
 def _libsvm_rows(spark, data_dir):
@@ -74,16 +73,18 @@ def csv_sharded_ridge_lasso_eval(spark: SparkSession, data_dir: str, k: int = 10
                                  output_root: str | None = None) -> DataFrame:
     """From CSV exports: ridge and lasso per shuffled shard, averaged, evaluated on the test files.
 
-    Publishes the averaged coefficients and the metrics.  Output:
+    Publishes the averaged coefficients, the metrics and a quarantine of malformed lines.  Output:
     ``dataset_id, model, n_train, n_test, accuracy, auc``.
     """
     with JobScope(spark) as job:
-        parsed = job.keep(tf.read_labeled_csv(table(spark, data_dir, "csv_lines"), table(spark, data_dir, "datasets")))
-        train = parsed.filter(F.col("split") == "train")
-        test = parsed.filter(F.col("split") == "test")
+        parsed = job.keep(tf.parse_csv_lines(table(spark, data_dir, "csv_lines"), table(spark, data_dir, "datasets")))
+        root = _root(spark, output_root)
+        publish(parsed.filter(F.col("reason").isNotNull()).select(*tf.QUARANTINE_COLUMNS), root, "csv_quarantine")
+        good = parsed.filter(F.col("reason").isNull()).select("line_id", "dataset_id", "split", "label", "features")
+        train = good.filter(F.col("split") == "train")
+        test = good.filter(F.col("split") == "test")
         per_shard = shard_fits(train, k, lam, id_col="line_id")
         model = average_coefficients(per_shard, ["dataset_id", "model"])
-        root = _root(spark, output_root)
         publish(model, root, "csv_sharded_coefficients")
         n_train = train.groupBy("dataset_id").agg(F.count("*").alias("n_train"))
         metrics = evaluate_models(test, model, ["dataset_id"], ["model"]).join(n_train, "dataset_id")
@@ -103,12 +104,17 @@ def _sparse_fit_per_dataset(spark, rows: DataFrame, reg: float, l1: bool, max_it
 
 
 def _l2_per_dataset(spark, rows: DataFrame, reg: float, max_iter: int, tol: float):
-    """All sparse datasets fitted together by L-BFGS on the unscaled L2 problem."""
-    widths = {r.dataset_id: r.n_features for r in rows.select("dataset_id", "n_features").distinct().collect()}
+    """All sparse datasets fitted together by L-BFGS on the unscaled L2 problem.
+
+    Rows are cached in partitions of a bounded volume, so the tasks of a pass grow with the data.
+    """
+    stats = rows.groupBy("dataset_id", "n_features").agg(F.sum(F.size("indices") * 12 + 16).alias("volume")).collect()
+    widths = {r.dataset_id: r.n_features for r in stats}
     order = sorted(widths)
     ids = spark.createDataFrame([(ds, i) for i, ds in enumerate(order)], "dataset_id bigint, gid int")
-    tagged = rows.join(F.broadcast(ids), "dataset_id").select("gid", "label", "indices", "values").coalesce(
-        max(1, len(order)))
+    parts = max(1, len(order), -(-sum(r.volume for r in stats) // PARTITION_BYTES))
+    tagged = join_small(rows, ids, "dataset_id", small_rows=len(order)).select(
+        "gid", "label", "indices", "values").repartition(parts)
     tagged = tagged.persist()
     try:
         fits = lbfgs_l2_groups(tagged, {i: widths[ds] for i, ds in enumerate(order)}, reg, max_iter=max_iter, tol=tol)
