@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from shardfit.llm.columnar import WORD_SPACE, ranges, utf8, words
 
-KEPT_WORDS = 250_000
+KEPT_WORDS = 100_000
+ENCODED_AT_ONCE = 1_000
 _LETTER, _MARK = 1, 4
 _KIND = np.zeros(256, np.uint8)
 _KIND[[*range(ord("a"), ord("z") + 1)]] = _LETTER
@@ -67,7 +68,9 @@ class WordTokenizer:
         known = self.known
         new = [w for w in spelled if w not in known]
         if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            # An encoding is far larger than its ids, so only a few are held at once.
+            ids = [e.ids for i in range(0, len(new), ENCODED_AT_ONCE)
+                   for e in self.tokenizer.encode_batch_fast(new[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
             length = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.fromiter((i for x in ids for i in x), np.uint32, int(length.sum()))
             self.start = np.append(self.start, len(self.pool) + np.cumsum(length) - length)
