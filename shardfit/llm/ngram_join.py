@@ -137,11 +137,12 @@ def _member(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (table[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-SETS = "doc_id long, n_shingles long, sum long, xor long, firsts array<long>, tokens binary"
+SETS = "doc_id long, n_shingles long, sum long, xor long, own double, firsts array<long>, tokens binary"
 
 
 def _describe(common: np.ndarray, least: Fraction):
-    """Size, fingerprint, first shingles under a few plain scrambles, and the prefix under the first order, of each text."""
+    """Size, fingerprint, part of shingles that aren't common, first shingles under a few plain scrambles, and the
+    prefix under the first order, of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -150,17 +151,17 @@ def _describe(common: np.ndarray, least: Fraction):
                 rows = []
                 for a, b in zip(off[:-1].tolist(), off[1:].tolist()):
                     if a == b:
-                        rows.append((0, 0, 0, [], b""))
+                        rows.append((0, 0, 0, 0.0, [], b""))
                         continue
                     mine = np.sort(ranks[a:b])[:_prefix(b - a, least)]
                     firsts = [int(mix(sets[a:b] ^ salt).min().view(np.int64)) for salt in _STAR_SALTS]
                     own = mix(sets[a:b])
                     rows.append((b - a, int(own.sum().view(np.int64)), int(np.bitwise_xor.reduce(sets[a:b]).view(np.int64)),
-                                 firsts, _packed(mine)))
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+                                 float((ranks[a:b] >> np.uint64(56) == 0).mean()), firsts, _packed(mine)))
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.binary()]
                 columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], *columns],
-                                                 ["doc_id", "n_shingles", "sum", "xor", "firsts", "tokens"])
+                                                 ["doc_id", "n_shingles", "sum", "xor", "own", "firsts", "tokens"])
 
     return run
 
@@ -293,13 +294,16 @@ def near_documents(docs: DataFrame, least: str = "0.75") -> DataFrame:
 
     # One document stands for all with the same set.
     key = ["n_shingles", "sum", "xor"]
-    first = full.groupBy(*key).agg(F.min(F.struct("doc_id", "firsts")).alias("f")).select(*key, "f.doc_id", "f.firsts")
+    first = full.groupBy(*key).agg(F.min(F.struct("doc_id", "own", "firsts")).alias("f")).select(*key, "f.doc_id", "f.own", "f.firsts")
     same = full.join(first.select(*key, F.col("doc_id").alias("b")), key).select(F.col("doc_id").alias("a"), "b").where("a != b")
 
-    # Each set meets a few of those with which it shares a first shingle, the same few for all of them.
-    firsts = first.select("doc_id", "n_shingles", "firsts", F.posexplode("firsts").alias("k", "token"))
+    # Each set meets a few of those with which it shares a first shingle, the same few for all of them: those with the
+    # least of their own, since a copy with few edits is similar to more of the others.
+    firsts = first.select("doc_id", "own", "firsts", F.posexplode("firsts").alias("k", "token"))
+    draw = F.xxhash64("doc_id", "k")
     hubs = firsts.groupBy("k", "token").agg(*[
-        F.min(F.struct(F.xxhash64("doc_id", F.lit(r)).alias("draw"), "doc_id", "firsts")).alias(f"hub{r}") for r in range(HUBS)])
+        F.min(F.when(F.pmod(draw, F.lit(HUBS)) == r, F.struct("own", draw.alias("draw"), "doc_id", "firsts"))).alias(f"hub{r}")
+        for r in range(HUBS)])
     hubs = hubs.select("k", "token", F.explode(F.array_distinct(F.array(*[
         F.struct(f"hub{r}.doc_id", f"hub{r}.firsts") for r in range(HUBS)]))).alias("hub"))
     agree = F.size(F.filter(F.zip_with("firsts", "hub.firsts", lambda x, y: x == y), lambda x: x))
