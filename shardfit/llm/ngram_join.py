@@ -101,8 +101,13 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
         held, size = [], 0
 
         def repeated() -> pa.RecordBatch:
-            h, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(h[n > 1].view(np.int64)), pa.array(n[n > 1])], ["h", "n"])
+            h = np.concatenate(held)
+            held.clear()
+            h.sort()
+            same = np.zeros(len(h) + 1, bool)  # whether a shingle equals the one before it
+            same[1:-1] = h[1:] == h[:-1]
+            first, last = np.flatnonzero(~same[:-1] & same[1:]), np.flatnonzero(same[:-1] & ~same[1:])
+            return pa.RecordBatch.from_arrays([pa.array(h[first].view(np.int64)), pa.array(last - first + 1)], ["h", "n"])
 
         for batch in batches:
             for part in slices(batch, "text"):
@@ -110,7 +115,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
                 size += len(held[-1])
                 if size > COUNTED_AT_ONCE:
                     yield repeated()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield repeated()
 
