@@ -26,6 +26,7 @@ FAN_IN = 16
 # Open bins that a node hands on at most; fuller ones beyond it are final as they are.
 OPEN_BINS = 5_000
 PIECES_AT_ONCE = 500_000
+TOKENIZED_BYTES = 512 << 10
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, bin long, bin_offset long, "
           "fill long, node long")
@@ -89,7 +90,7 @@ def _pack_locally(path: str, capacity: int):
             return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], _NAMES)
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TOKENIZED_BYTES):
                 doc, *rest = _pieces(part, path, capacity)
                 held.append([part["doc_id"].take(pa.array(doc)), *rest])
                 count += len(doc)
