@@ -8,6 +8,7 @@ host's prior is smoothed towards its domain's, and that towards the whole corpus
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ DISCOUNT = 0.1  # trigrams overlap and repeat, so each counts for a tenth of an
 SMOOTHING = 10.0  # texts that a host needs to weigh as much as its domain
 # Input columns of these names give way to the ones made here.
 OWN_COLUMNS = ["text", "markup", "evidence", "by_text", "tag", "suffix", "domain", "p", "language", "probability",
-               "text_language", "kept", "of_tag", "of_suffix", "of_host", "of_domain"]
+               "text_language", "kept", "trigrams", "of_tag", "of_suffix", "of_host", "of_domain"]
 _MARKUP = r"(?is)<(script|style)\b.*?</(script|style)>|<!--.*?-->|<[^>]*>"
 
 
@@ -42,15 +43,23 @@ def _visible(texts: pa.Array, markup: pa.Array) -> pa.Array:
     return pc.if_else(markup, pc.replace_substring_regex(texts, _MARKUP, " "), texts)
 
 
-def train_text_model(texts: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """Languages and their log probabilities of trigram slots, from rows of ``text`` and ``language``.
+@dataclass
+class TextModel:
+    table: np.ndarray  # log probability of each trigram slot, a row per language
+    floor: np.ndarray  # mean log probability of a trigram that texts of the language keep above
+    spread: np.ndarray  # deviation of the log probability of a single trigram
 
-    About ``sample`` texts of each language are used, chosen by a hash of the text.
+
+def train_text_model(texts: DataFrame, sample: int = SAMPLE) -> tuple[list[str], TextModel]:
+    """Languages and their model of trigram slots, from rows of ``text`` and ``language``.
+
+    About ``sample`` texts of each language are used, chosen by a hash of the text.  A language's floor lies one
+    deviation of a trigram below what 99% of its texts reach, each measured without its own trigrams.
     """
     known = texts.where(F.col("language").isNotNull() & (F.length("text") > 2))
     sizes = {r["language"]: r["n"] for r in known.groupBy("language").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return [], np.zeros((0, SLOTS))
+        return [], TextModel(np.zeros((0, SLOTS)), np.zeros(0), np.zeros(0))
     chance = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))]), F.col("language"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +82,25 @@ def train_text_model(texts: DataFrame, sample: int = SAMPLE) -> tuple[list[str],
     names = sorted(rows["language"].unique())
     counts = np.full((len(names), SLOTS), 0.5)
     counts[rows["language"].map(names.index).to_numpy(int), rows["slot"].to_numpy(int)] += rows["n"].to_numpy(float)
-    return names, np.log(counts / counts.sum(axis=1, keepdims=True))
+    share = counts / counts.sum(axis=1, keepdims=True)
+    table = np.log(share)
+    spread = np.sqrt((share * table ** 2).sum(axis=1) - (share * table).sum(axis=1) ** 2)
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                data, off = utf8(part["text"])
+                slots = _trigrams(data)
+                means = []
+                for name, a, b in zip(part["language"].to_pylist(), off[:-1], off[1:] - 2):
+                    at, own = np.unique(slots[a:b], return_counts=True)
+                    others = counts[names.index(name)]
+                    means.append(own @ np.log(np.maximum(others[at] - own, 0.5) / max(others.sum() - own.sum(), 1.0)) / own.sum())
+                yield pa.RecordBatch.from_arrays([part["language"], pa.array(means, pa.float64())], ["language", "mean"])
+
+    low = {r["language"]: r["low"] for r in picked.select("text", "language").mapInArrow(reach, "language string, mean double")
+           .groupBy("language").agg(F.percentile_approx("mean", 0.01).alias("low")).collect()}
+    return names, TextModel(table, np.array([low[k] for k in names]) - spread, spread)
 
 
 def _text_evidence(model: np.ndarray, keys: list[str]):
@@ -94,7 +121,8 @@ def _text_evidence(model: np.ndarray, keys: list[str]):
                         scores[:, k] = sums[np.maximum(ends[1:], begin)] - sums[begin]
                 flat = pa.array((scores * DISCOUNT).ravel())
                 evidence = pa.ListArray.from_arrays(pa.array(np.arange(0, scores.size + 1, n, dtype=np.int32)), flat)
-                yield pa.RecordBatch.from_arrays([*(part[k] for k in keys), evidence], [*keys, "evidence"])
+                trigrams = pa.array(np.maximum(np.diff(off) - 2, 0).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([*(part[k] for k in keys), evidence, trigrams], [*keys, "evidence", "trigrams"])
 
     return run
 
@@ -106,22 +134,23 @@ def _softmax(scores: Column) -> Column:
         e, lambda v: v / F.aggregate(e, F.lit(0.0), lambda a, b: a + b)))[0]
 
 
-def identify_languages(rows: DataFrame, languages: list[str], model: np.ndarray, least: float = 0.5) -> DataFrame:
+def identify_languages(rows: DataFrame, languages: list[str], model: TextModel, least: float = 0.5) -> DataFrame:
     """The most probable language of each row, from all its evidence.
 
     Takes ``text``, ``markup`` (whether the text is HTML, whose tags, scripts and styles don't count), ``declared``,
     ``host`` and any other columns, which are returned unless named as in ``OWN_COLUMNS``.  Evidence that is null doesn't count; a declaration counts by
     its first subtag.  Adds ``language``, ``probability``, ``text_language`` (by text alone) and ``kept``:
-    whether ``probability`` is at least ``least``.  Ties go to the first language by name.  A row without any evidence gets
-    the corpus prior.  Each row's own text is left out of its host's sums.
+    whether ``probability`` is at least ``least`` and the text, if any, is about as likely as known texts of the
+    language.  So texts in none of ``languages`` aren't kept.  Ties go to the first language by name.  A row without
+    any evidence has neither language nor probability and isn't kept.  Each row's own text is left out of its host's sums.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     n = len(languages)
     keys = [c for c in rows.columns if c not in OWN_COLUMNS]
     types = dict(rows.dtypes)
-    schema = ", ".join([f"`{k}` {types[k]}" for k in keys] + ["evidence array<double>"])
+    schema = ", ".join([f"`{k}` {types[k]}" for k in keys] + ["evidence array<double>", "trigrams long"])
     text = F.coalesce("markup", F.lit(False))
-    base = rows.withColumn("markup", text).mapInArrow(_text_evidence(model, keys), schema)
+    base = rows.withColumn("markup", text).mapInArrow(_text_evidence(model.table, keys), schema)
     labels = F.split("host", r"\.")
     base = base.withColumns({
         "by_text": _softmax(F.col("evidence")), "tag": F.lower(F.regexp_extract("declared", r"^\s*([A-Za-z]+)", 1)),
@@ -155,5 +184,12 @@ def identify_languages(rows: DataFrame, languages: list[str], model: np.ndarray,
     names = F.lit(languages)
     fused = fused.withColumn("p", _softmax(F.transform(parts, lambda x: x["e"] + x["d"] + x["s"] + F.log(x["h"]))))
     best = lambda c: F.element_at(names, F.array_position(c, F.array_max(c)).cast("int"))
-    return fused.select(*keys, best(F.col("p")).alias("language"), F.array_max("p").alias("probability"),
-                        best(F.col("by_text")).alias("text_language"), (F.array_max("p") >= least).alias("kept"))
+    at = F.array_position("p", F.array_max("p")).cast("int")
+    of = lambda values: F.element_at(F.lit(values.tolist()), at)
+    # Neighbouring trigrams share bytes, so a text has about a third as many independent ones.
+    slack = 3 * of(model.spread) * F.sqrt(3 / F.col("trigrams"))
+    likely = F.element_at("evidence", at) / DISCOUNT / F.col("trigrams") >= of(model.floor) - slack
+    known = (F.col("trigrams") > 0) | (F.coalesce("tag", F.lit("")) != "") | F.col("host").isNotNull()
+    kept = known & (F.array_max("p") >= least) & F.when(F.col("trigrams") > 0, likely).otherwise(True)
+    return fused.select(*keys, F.when(known, best(F.col("p"))).alias("language"), F.when(known, F.array_max("p")).alias("probability"),
+                        F.when(F.col("trigrams") > 0, best(F.col("by_text"))).alias("text_language"), kept.alias("kept"))

@@ -37,3 +37,16 @@ def test_empty_and_real_tables(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).select("doc_id", "lang")
     both = got.join(docs, "doc_id").toPandas()
     assert len(both) == docs.count() and (both.language == both.lang).mean() > 0.99 and both.kept.all()
+
+
+def test_unknown_languages_and_gibberish_are_not_kept(spark, sf0001):
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
+    names, model = train_text_model(docs.selectExpr("text", "lang AS language"))
+    rng = random.Random(4)
+    texts = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+             "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+             "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=400)), "".join(rng.choices("0123456789 ", k=400)), "", None]
+    rows = [(i, t, False, None, None, None) for i, t in enumerate(texts)]
+    got = {r.id: r for r in identify_languages(spark.createDataFrame(rows, ROWS), names, model).collect()}
+    assert not any(r.kept for r in got.values())
+    assert got[4].language is None and got[5].language is None and got[5].probability is None
