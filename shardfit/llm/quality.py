@@ -20,7 +20,7 @@ from shardfit.llm.columnar import slices, utf8, word_hashes, words
 SAMPLE = 40_000  # expected rows that the classifiers learn from, labelled or not
 ROUNDS = 4
 SURE = 0.95
-GOOD_KEPT = 0.999  # part of the held-out good documents that the rejection threshold keeps
+LOST_GOOD = 3  # bad documents that may be kept rather than lose a good one
 _CLASSES = np.zeros((5, 256), bool)
 _CLASSES[0, ord("A"):ord("Z") + 1] = True
 _CLASSES[1, ord("0"):ord("9") + 1] = True
@@ -92,6 +92,21 @@ class QualityModel:
         return _sigmoid(_score(views, self.blend))
 
 
+def _least_error(p: np.ndarray, labels: np.ndarray) -> float:
+    """The threshold of least weighted error over both classes, in the middle of the gap that it falls in.
+
+    A few wrong labels add about the same to the error of every threshold, so they hardly move it.
+    """
+    order = np.argsort(p, kind="stable")
+    p, good = p[order], labels[order] == 1
+    lost = np.append(0, np.cumsum(good))
+    kept = np.count_nonzero(~good) - np.append(0, np.cumsum(~good))
+    edges = np.concatenate([[0.0], p, [1.0]])
+    error = np.where(edges[1:] > edges[:-1], LOST_GOOD * lost + kept, np.inf)
+    k = int(np.argmin(error))
+    return float((edges[k] + edges[k + 1]) / 2)
+
+
 def co_train(text: np.ndarray, source: list, lang: list, chars: list, labels: np.ndarray, rounds: int = ROUNDS,
              seed: int = 5) -> QualityModel:
     """Fits both views from rows with labels 0, 1 or NaN (unlabelled).  A quarter of the labels is held out."""
@@ -125,7 +140,7 @@ def co_train(text: np.ndarray, source: list, lang: list, chars: list, labels: np
     if (blend[:-1] < 0).any():  # a view that speaks against the held-out labels tells nothing
         blend = _logistic(scores[held] * (blend[:-1] > 0), labels[held]) * np.append(blend[:-1] > 0, True)
     p = _sigmoid(_score(scores, blend))
-    return QualityModel(*fits, blend, rates, min(0.5, float(np.quantile(p[held & (labels == 1)], 1 - GOOD_KEPT))))
+    return QualityModel(*fits, blend, rates, _least_error(p[held], labels[held]))
 
 
 FEATURES = 10

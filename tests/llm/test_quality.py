@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from shardfit.llm.quality import score_quality, train_quality
+from shardfit.llm.quality import co_train, score_quality, train_quality
 
 
 def test_accuracy_on_labels_it_has_not_seen(spark, sf001):
@@ -32,3 +32,16 @@ def test_one_sided_labels_raise(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     with pytest.raises(ValueError, match="good and bad"):
         train_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
+
+
+def test_wrong_labels_hardly_move_the_threshold():
+    # Features and labels are made up; a twentieth of the bad rows is labelled good on purpose.
+    rng = np.random.default_rng(3)
+    truth = (rng.random(4000) < 0.85).astype(float)
+    text = rng.normal(size=(4000, 10)) + 3 * truth[:, None] * (np.arange(10) < 3)
+    labels = np.where((truth == 0) & (rng.random(4000) < 0.05), 1.0, truth)
+    model = co_train(text, ["x"] * 4000, ["en"] * 4000, [100] * 4000, labels)
+    about = np.column_stack([np.full(4000, model.rates["source"]["x"]), np.full(4000, model.rates["lang"]["en"]),
+                             np.full(4000, np.log1p(100)), np.full(4000, np.log1p(100) ** 2), np.zeros(4000)])
+    kept = model.probability(text, about) >= model.threshold
+    assert kept[truth == 1].mean() > 0.98 and kept[truth == 0].mean() < 0.1
