@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -24,13 +25,18 @@ class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space and never joins tokens across it.
 
     Such a tokenizer gives a text the ids of its white-space separated words, one after another.  Words are
-    looked up in a table of at most ``KEPT_WORDS`` words and those of the texts at hand.
+    looked up in a table of at most ``KEPT_WORDS`` words and those of the texts at hand.  The tokenizer's special
+    tokens, where a text spells them out, are words of their own with their own ids.
     """
 
     def __init__(self, path: str):
         # A Spark task has one core; each further thread would hold memory of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        # Longest first, as the tokenizer finds them.  Upper case tells them from all other words, which are in lower case.
+        self.special = "|".join(re.escape(t) for t in sorted(special, key=len, reverse=True))
+        self.special_ids = {t.upper(): i for t, i in special.items()}
         self.tokenizer.encode_special_tokens = True
         self._clear()
 
@@ -42,7 +48,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids and the ``n + 1`` offsets of the texts in them; a null text has none."""
-        data, off = utf8(pc.ascii_lower(texts))
+        data, off = utf8(self._lower(texts))
         first, words_before = self._split(data, off)
         letters_before = np.cumsum(~WORD_SPACE[data])
         word_ends = np.append(letters_before[first] - 1, np.count_nonzero(~WORD_SPACE[data]))
@@ -54,6 +60,15 @@ class WordTokenizer:
         ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(length)])
         return self.pool[ranges(self.start[at], length)], ends[words_before]
 
+    def _lower(self, texts: pa.Array) -> pa.Array:
+        """The texts in lower case (ASCII), with special tokens in upper case between spaces."""
+        lower = pc.ascii_lower(texts)
+        if not self.special or not pc.any(found := pc.match_substring_regex(texts, self.special)).as_py():
+            return lower
+        spelled = [" ".join(f" {x.upper()} " if k % 2 else pc.ascii_lower(x).as_py() for k, x in enumerate(
+            re.split(f"({self.special})", text))) for text in texts.filter(found).to_pylist()]
+        return pc.replace_with_mask(lower, found.fill_null(False), pa.array(spelled, lower.type))
+
     @staticmethod
     def _split(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts of words, cut also between ASCII letters and ASCII punctuation, and how many precede each text."""
@@ -74,6 +89,7 @@ class WordTokenizer:
             # An encoding is far larger than its ids, so only a few are held at once.
             ids = [e.ids for i in range(0, len(new), ENCODED_AT_ONCE)
                    for e in self.tokenizer.encode_batch_fast(new[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
+            ids = [[self.special_ids[w]] if w in self.special_ids else x for w, x in zip(new, ids)]
             length = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.fromiter((i for x in ids for i in x), np.uint32, int(length.sum()))
             self.start = np.append(self.start, len(self.pool) + np.cumsum(length) - length)

@@ -10,14 +10,13 @@ from shardfit.llm.mixing import mix_sources, mixed_documents
 from shardfit.llm.packing import pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-TEXTS = [None, "", "Hello, wörld! it's 12 o'clock.", "naïve€, café... a.b!c   x", "<|endoftext|> word", "the cat " * 900] * 4
+TEXTS = [None, "", "Hello, wörld! it's 12 o'clock.", "naïve€, café... a.b!c   x", "<|endoftext|> word", "A<|startoftext|>B.<|endoftext|><|EndOfText|>", "the cat " * 900] * 4
 
 
 def test_every_token_is_packed_once(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, bin int").repartition(3)
     got = pack_documents(docs, TOKENIZER, capacity=512).toPandas()
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(TEXTS):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         rows = got[got.doc_id == i].sort_values("piece")
