@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shardfit.llm.columnar import slices, utf8, word_hashes, words
 
-SAMPLE = 40_000  # expected rows that the classifiers learn from, labelled or not
+SAMPLE = 40_000  # expected unlabelled documents that the classifiers learn from
+LABELLED = 20_000  # expected labelled ones
 ROUNDS = 4
 SURE = 0.95
 LOST_GOOD = 3  # bad documents that may be kept rather than lose a good one
@@ -146,30 +147,36 @@ def co_train(text: np.ndarray, source: list, lang: list, chars: list, labels: np
 FEATURES = 10
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int = ROUNDS) -> QualityModel:
-    """Co-trains on about ``sample`` documents, chosen by a hash of ``doc_id``, and the labels that they have.
+def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int = ROUNDS,
+                  labelled: int = LABELLED) -> QualityModel:
+    """Co-trains on about ``labelled`` documents with labels and ``sample`` others, chosen by a hash of ``doc_id``.
 
-    Only features of the sample reach the driver.  Labels other than 0 and 1 don't count; a document labelled both
-    ways has no label.
+    Only features of these reach the driver, one row an id; documents without an id aren't learned from.  Labels other
+    than 0 and 1 don't count; a document labelled both ways has no label.
     """
-    part = min(1.0, sample / max(1, docs.count()))
-    chosen = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53)) < part
-    marks = (labels.where(chosen & F.col("quality").isin(0, 1)).groupBy("doc_id")
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
+    marks = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id")
              .agg(F.min("quality").alias("low"), F.max("quality").alias("high")).where("low = high")
-             .select("doc_id", F.col("low").cast("double").alias("quality")))
+             .select("doc_id", F.col("low").cast("double").alias("quality"))
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
+    # Few enough to broadcast, so that no text is shuffled.
+    marks = F.broadcast(marks.where(chance < min(1.0, labelled / max(1, marks.count()))))
+    part = min(1.0, sample / max(1, docs.count()))
+    chosen = docs.join(marks, "doc_id", "left").where(
+        F.col("doc_id").isNotNull() & (F.col("quality").isNotNull() | (chance < part)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
                 x = text_features(piece["text"])
                 rows = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), FEATURES).cast(pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([piece["doc_id"], piece["source"], piece["lang"], piece["n_chars"], rows],
-                                                 ["doc_id", "source", "lang", "n_chars", "x"])
+                yield pa.RecordBatch.from_arrays([piece["doc_id"], piece["source"], piece["lang"], piece["n_chars"], rows,
+                                                  piece["quality"]], ["doc_id", "source", "lang", "n_chars", "x", "quality"])
 
-    # The limit only bounds what reaches the driver where very many rows share one id.
-    rows = (docs.where(chosen).select("doc_id", "source", "lang", F.col("n_chars").cast("long").alias("n_chars"), "text")
-            .mapInArrow(features, "doc_id long, source string, lang string, n_chars long, x array<double>").limit(2 * sample)
-            .join(marks, "doc_id", "left").toPandas())
+    columns = ["source", "lang", "n_chars", "x", "quality"]
+    rows = (chosen.select("doc_id", "source", "lang", F.col("n_chars").cast("long").alias("n_chars"), "text", "quality")
+            .mapInArrow(features, "doc_id long, source string, lang string, n_chars long, x array<double>, quality double")
+            .groupBy("doc_id").agg(F.min(F.struct(*columns)).alias("r")).select("doc_id", "r.*").toPandas())
     rows = rows.sort_values("doc_id", kind="stable")
     plain = lambda c: [None if v != v else v for v in rows[c]]
     return co_train(np.vstack(rows["x"]), plain("source"), plain("lang"), plain("n_chars"), rows["quality"].to_numpy(float), rounds)

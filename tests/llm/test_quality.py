@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shardfit.llm.quality import co_train, score_quality, train_quality
 
@@ -45,3 +46,12 @@ def test_wrong_labels_hardly_move_the_threshold():
                              np.full(4000, np.log1p(100)), np.full(4000, np.log1p(100) ** 2), np.zeros(4000)])
     kept = model.probability(text, about) >= model.threshold
     assert kept[truth == 1].mean() > 0.98 and kept[truth == 0].mean() < 0.1
+
+
+def test_labels_are_learned_from_however_many_documents_have_none(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
+    without_id = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    model = train_quality(docs.unionByName(without_id), labels, sample=10)
+    got = score_quality(docs, model).join(labels, "doc_id").toPandas()
+    assert got.kept[got.quality == 1].mean() > 0.98 and got.kept[got.quality == 0].mean() < 0.2
