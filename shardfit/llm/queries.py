@@ -13,12 +13,18 @@ from shardfit.llm.mixing import mix_sources, mixed_documents
 from shardfit.llm.ngram_join import near_documents
 from shardfit.llm.packing import pack_documents
 from shardfit.llm.quality import score_quality, train_quality
+from shardfit.llm.quality_rules import judge_documents
 from shardfit.llm.search import search_documents
+from shardfit.llm.token_alignment import align_tokens
 from shardfit.session import table
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,3 +108,13 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     asked = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search_documents(docs, asked, k=10)
+
+
+def token_correspondence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's tokens by a byte-level tokenizer and by a piece tokenizer correspond."""
+    return align_tokens(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What quality rules find in each document, and whether it is kept given the record of its source."""
+    return judge_documents(table(spark, sf_dir, "documents"))
