@@ -13,6 +13,7 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from shardfit.session import ensure_checkpoint_dir
 # The split pattern of the byte-level tokenizer.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_MARK = "▁"
+MARKS = ",|;"  # after an id: more of its kind follow, the other kind follows, the group ends
 FREQUENT = 1 << 19  # pairs whose counts every task gets; rarer ones are joined
 HELD_PAIRS = 2_000_000
 _B_BITS = 20
@@ -80,6 +82,8 @@ class Aligner:
         self.same = np.array([plain.get(tokens.get(i), -1) for i in range(len(self.a.length))])
         self.cuts = not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
         self.space = self.pieces.piece_to_id(SPACE_MARK)
+        ids = range(max(len(self.a.length), len(self.b.length)))
+        self.written = _Vocabulary([f"{i}{mark}".encode() for i in ids for mark in MARKS])
 
     def words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of the texts, each with the space before it, and how many precede each text (``n + 1``)."""
@@ -89,27 +93,48 @@ class Aligner:
         data = np.insert(data, begins, 0x20)
         begins = begins + np.arange(len(begins))
         first = np.zeros(len(data), bool)
-        if self.cuts and len(data) > 2:
-            first[1:] = (data[1:] == 0x20) & _BEFORE_SPACE[data[:-1]]
-            first[2:] |= (data[2:] == 0x20) & (data[1:-1] >= 0x80) & _TWO_BYTES[data[:-2]]
+        if self.cuts:
+            first[1:] = (data[1:] == 0x20) & _closed(data)[:-1]
         first[begins] = True
         starts = np.flatnonzero(first)
         return cut_words(data, starts), np.searchsorted(starts, off + np.append(0, np.cumsum(full)))
 
     def align(self, words: list[str]) -> Alignment:
         """The groups of words that begin with a space, by both tokenizers."""
-        ids_a = [self.encode_a(w) for w in words]
-        ids_b = [b or [self.space] for b in self.pieces.encode([w[1:] for w in words], num_threads=1)] if words else []
         spelled = [w.encode() for w in words]
-        flat = lambda ids: np.fromiter((i for x in ids for i in x), np.int64)
-        a, b = flat(ids_a), flat(ids_b)
-        whole, text = np.ones(len(words), bool), np.frombuffer(b"".join(spelled), np.uint8)
+        text, ends = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([*map(len, spelled)], dtype=np.int64)
+        # Words that nothing after them can change are encoded at once, the others one by one.
+        runs, run = [], []
+        for word, alone in zip(words, (~_closed(text)[ends - 1]).tolist()):
+            run.append(word)
+            if alone:
+                runs.append("".join(run))
+                run = []
+        a = _flat(map(self.encode_a, [*runs, "".join(run)]))
+        b = _flat(x or [self.space] for x in self.pieces.encode([w[1:] for w in words], num_threads=1)) if words else a
+        whole = np.ones(len(words), bool)
         if not (np.array_equal(self.a.join(a), text) and np.array_equal(self.b.join(b), text)):
-            whole = np.array([self.a.join(np.array(x)).tobytes() == s == self.b.join(np.array(y)).tobytes()
-                              for x, y, s in zip(ids_a, ids_b, spelled)])
-            a, b = (flat(x for x, w in zip(ids, whole) if w) for ids in (ids_a, ids_b))
-            spelled = [s if w else b"" for s, w in zip(spelled, whole)]
-        return Alignment(a, b, np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b]), np.cumsum([len(s) for s in spelled]), whole)
+            ids = [(_flat([self.encode_a(w)]), _flat([self.pieces.encode(w[1:]) or [self.space]])) for w in words]
+            whole = np.array([self.a.join(x).tobytes() == s == self.b.join(y).tobytes() for (x, y), s in zip(ids, spelled)])
+            a, b = (_flat(x[k] for x, w in zip(ids, whole) if w) for k in (0, 1))
+            ends = np.cumsum(np.where(whole, [*map(len, spelled)], 0))
+        return Alignment(a, b, np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b]), ends, whole)
+
+
+def _flat(ids) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(ids), np.int64)
+
+
+def _closed(data: np.ndarray) -> np.ndarray:
+    """Whether a byte ends a character that is surely no white space, so that a space behind it begins a token."""
+    out = _BEFORE_SPACE[data]
+    out[1:] |= (data[1:] >= 0x80) & _TWO_BYTES[data[:-1]]
+    return out
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
 
 
 class Alignment:
@@ -137,16 +162,16 @@ class Alignment:
         both, n = np.unique((group << _B_BITS) | ids, return_counts=True)
         return both >> _B_BITS, both & ((1 << _B_BITS) - 1), n
 
-    def spelled(self) -> np.ndarray:
-        """Each word's groups as ``a,a|b;a|b,b``."""
-        a, b = [*map(str, self.a.tolist())], [*map(str, self.b.tolist())]
-        to_a, to_b = np.cumsum(self.size_a).tolist(), np.cumsum(self.size_b).tolist()
-        groups = [f"{a[i]}|{b[k]}" if j == i + 1 and m == k + 1 else f"{','.join(a[i:j])}|{','.join(b[k:m])}"
-                  for i, j, k, m in zip([0, *to_a], to_a, [0, *to_b], to_b)]
-        ends = np.cumsum(self.totals[:, 2]).tolist()
-        out = np.empty(len(ends), object)
-        out[:] = [";".join(groups[i:j]).encode() for i, j in zip([0, *ends], ends)]
-        return out
+    def written(self, marked: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's groups as ``a,a|b;a|b,b;``: how many bytes, and all bytes."""
+        last = lambda group: np.append(group[1:] != group[:-1], True)[:len(group)]
+        before = lambda size: np.append(0, np.cumsum(size))
+        items = np.empty(len(self.a) + len(self.b), np.int64)
+        items[np.arange(len(self.a)) + before(self.size_b)[self.group_a]] = self.a * len(MARKS) + last(self.group_a)
+        items[np.arange(len(self.b)) + before(self.size_a)[self.group_b + 1]] = self.b * len(MARKS) + 2 * last(self.group_b)
+        bytes_before = before(marked.length[items])
+        tokens = before(self.totals[:, 0] + self.totals[:, 1])
+        return np.diff(bytes_before[tokens]), marked.join(items)
 
 
 @lru_cache(maxsize=1)
@@ -189,10 +214,10 @@ def _count_pairs(files: tuple[str, str]):
                 text = np.repeat(np.arange(part.num_rows), np.diff(before))
                 kept = (_per_text(~whole[place], before) == 0)[text]
                 # Each word once a text, then each pair once a text.
-                once = np.unique((text[kept] << 32) | place[kept])
+                once = _distinct((text[kept] << 32) | place[kept])
                 text, place = once >> 32, once & 0xFFFFFFFF
                 n = per[place]
-                once = np.unique((np.repeat(text, n) << 40) | keys[ranges((np.cumsum(per) - per)[place], n)])
+                once = _distinct((np.repeat(text, n) << 40) | keys[ranges((np.cumsum(per) - per)[place], n)])
                 key, n = np.unique(once & ((1 << 40) - 1), return_counts=True)
                 a = key >> _B_BITS
                 alike = both.same[a] == key & ((1 << _B_BITS) - 1)
@@ -227,7 +252,7 @@ def _measure(files: tuple[str, str], same: np.ndarray, best: np.ndarray, keys: n
             rare = n == 0
             sums = np.zeros((len(words), 2), np.int64)
             np.add.at(sums, word, np.column_stack([links * (n == best[a]) * ~rare, links * n]))
-            return [found.whole, np.hstack([found.totals, sums]), found.spelled(),
+            return [found.whole, np.hstack([found.totals, sums]), found.written(both.written),
                     (np.bincount(word[rare], minlength=len(words)), key[rare]), (np.bincount(word[rare], minlength=len(words)), links[rare])]
 
         table = WordTable(describe)
@@ -235,12 +260,13 @@ def _measure(files: tuple[str, str], same: np.ndarray, best: np.ndarray, keys: n
         for batch in batches:
             for part in slices(batch, "text"):
                 words, before = both.words(part["text"])
-                place, (whole, totals, spelled, (per, key), (_, links)) = table.look_up(words.dictionary.to_pylist())
+                place, (whole, totals, (size, written), (per, key), (_, links)) = table.look_up(words.dictionary.to_pylist())
                 place = place[np.asarray(words.indices)]
                 kept = _per_text(~whole[place], before) == 0
                 sums = _per_text(totals[place], before) * kept[:, None]
-                groups = spelled[place].tolist()
-                digest = [sha256(b";".join(groups[i:j])).hexdigest() if k and j > i else "" for i, j, k in zip(before[:-1], before[1:], kept)]
+                groups = memoryview(written[ranges((np.cumsum(size) - size)[place], size[place])])
+                ends = np.append(0, np.cumsum(size[place]))[before].tolist()
+                digest = [sha256(groups[i:j - 1]).hexdigest() if k and j > i else "" for i, j, k in zip(ends[:-1], ends[1:], kept.tolist())]
                 n = per[place] * np.repeat(kept, np.diff(before))
                 at = ranges((np.cumsum(per) - per)[place], n)
                 pairs = pa.StructArray.from_arrays([pa.array((key[at] >> _B_BITS).astype(np.int32)), pa.array(

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-KEPT_WORDS = 150_000
+KEPT_WORDS = 250_000
 KEPT_LETTERS = 12 * KEPT_WORDS
 
 
@@ -32,17 +32,17 @@ class WordTable:
         self.columns = describe([])
 
     def look_up(self, words: list[str]) -> tuple[np.ndarray, list]:
-        """The place of each word in the columns that are returned too."""
-        known = self.known
-        new = [w for w in words if w not in known]
-        if not new:
-            return np.fromiter(map(known.__getitem__, words), np.int64, len(words)), self.columns
+        """The place of each of some distinct words in the columns that are returned too."""
+        at = np.array([*map(self.known.get, words)], float)  # not a number: new
+        new = np.isnan(at)
+        if not new.any():
+            return at.astype(np.int64), self.columns
+        at[new] = len(self.known) + np.arange(np.count_nonzero(new))
+        added = [words[i] for i in np.flatnonzero(new).tolist()]
         columns = [tuple(map(np.append, c, d)) if isinstance(c, tuple) else np.concatenate([c, d])
-                   for c, d in zip(self.columns, self.describe(new))]
-        added = dict(zip(new, range(len(known), len(known) + len(new))))
-        places = np.fromiter((known[w] if w in known else added[w] for w in words), np.int64, len(words))
-        letters = self.letters + sum(map(len, new))
-        if len(known) + len(new) <= self.kept and letters <= KEPT_LETTERS:
-            known.update(added)
+                   for c, d in zip(self.columns, self.describe(added))]
+        letters = self.letters + sum(map(len, added))
+        if len(self.known) + len(added) <= self.kept and letters <= KEPT_LETTERS:
+            self.known.update(zip(added, range(len(self.known), len(self.known) + len(added))))
             self.columns, self.letters = columns, letters
-        return places, columns
+        return at.astype(np.int64), columns
