@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.columns import dot, predicted_class, sigmoid
 from shardfit.operators.ranking import order_buckets
+from shardfit.session import ensure_checkpoint_dir
 
 
 def score(rows: DataFrame, models: DataFrame, on: list[str], coefs: str = "coefs", intercept: str | None = None,
@@ -37,34 +38,68 @@ def accuracy(scored: DataFrame, keys: list[str], score_col: str = "score", label
             .withColumn("accuracy", F.col("n_correct") / F.col("n_test")))
 
 
-def roc_auc(scored: DataFrame, keys: list[str], score_col: str = "score", label: str = "label") -> DataFrame:
-    """Exact ROC area per key: ``P(score_pos > score_neg) + 0.5 P(tie)``.
-
-    Rows are first collapsed to one row per (key, distinct score) with
-    positive and negative counts (partial aggregation: a score shared by
-    many rows costs one row per task).  Distinct scores are cut into ordered
-    buckets; the negatives below each score are the negatives of earlier
-    buckets (a small offsets table) plus those earlier in its own bucket (a
-    window per bucket).  NULL when a key has only one class; 0.5 when all
-    scores tie.  Output: ``keys, n_test, n_pos, auc``.
+def score_counts(scored: DataFrame, keys: list[str], score_col: str = "score", label: str = "label") -> DataFrame:
+    """Per key and distinct score ``_s``: rows of either class (``_pos``, ``_neg``), and those scored below it.
+
+    Rows are first collapsed to one row per distinct score (partial
+    aggregation: a score shared by many rows costs one row per task).  That
+    narrow table is written down, so the rows are scored once only.
+    Distinct scores are then cut into ordered buckets; the rows below each
+    score are those of earlier buckets (a small offsets table) plus those
+    earlier in its own bucket (a window per bucket).
     """
+    ensure_checkpoint_dir(scored.sparkSession)
     pos = (F.col(label) == 1.0).cast("long")
     counts = (scored.groupBy(*keys, F.col(score_col).alias("_s"))
-              .agg(F.sum(pos).alias("_pos"), F.sum(1 - pos).alias("_neg")))
+              .agg(F.sum(pos).alias("_pos"), F.sum(1 - pos).alias("_neg"))).checkpoint()
     b = order_buckets(counts, keys, "_s", name="_bk")
-    totals = b.groupBy(*keys, "_bk").agg(F.sum("_neg").alias("_bneg"))
-    w_off = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bk", F.coalesce(F.sum("_bneg").over(w_off), F.lit(0)).alias("_off"))
-    w_in = Window.partitionBy(*keys, "_bk").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    below = b.withColumn("_in", F.coalesce(F.sum("_neg").over(w_in), F.lit(0)))
-    below = below.join(F.broadcast(offsets), keys + ["_bk"])
-    contrib = F.col("_pos").cast("double") * (F.col("_off") + F.col("_in") + 0.5 * F.col("_neg"))
-    res = below.groupBy(*keys).agg(F.sum(F.col("_pos") + F.col("_neg")).alias("n_test"),
-                                   F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("_n_neg"),
-                                   F.sum(contrib).alias("_c"))
+    totals = b.groupBy(*keys, "_bk").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+    earlier = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, "_bk").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c, w: F.coalesce(F.sum(c).over(w), F.lit(0))
+    offsets = totals.select(*keys, "_bk", before("_pos", earlier).alias("_p0"), before("_neg", earlier).alias("_n0"))
+    below = b.withColumn("_p1", before("_pos", within)).withColumn("_n1", before("_neg", within))
+    return below.join(F.broadcast(offsets), keys + ["_bk"]).select(
+        *keys, "_s", "_pos", "_neg", (F.col("_p0") + F.col("_p1")).alias("_pos_below"),
+        (F.col("_n0") + F.col("_n1")).alias("_neg_below"))
+
+
+def ranking_metrics(scored: DataFrame, keys: list[str], score_col: str = "score", label: str = "label") -> DataFrame:
+    """``n_test``, ``n_pos``, exact ROC area ``auc`` and ``accuracy`` (class 1 above 0) per key, from one look at the rows.
+
+    The area is ``P(score_pos > score_neg) + 0.5 P(tie)``: NULL when a key has
+    only one class, 0.5 when all scores tie.
+    """
+    contrib = F.col("_pos").cast("double") * (F.col("_neg_below") + 0.5 * F.col("_neg"))
+    right = F.when(predicted_class(F.col("_s")) == 1.0, F.col("_pos")).otherwise(F.col("_neg"))
+    res = score_counts(scored, keys, score_col, label).groupBy(*keys).agg(
+        F.sum(F.col("_pos") + F.col("_neg")).alias("n_test"), F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("_n_neg"),
+        F.sum(contrib).alias("_c"), F.sum(right).alias("_right"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("_n_neg") > 0),
                  F.col("_c") / (F.col("n_pos").cast("double") * F.col("_n_neg").cast("double")))
-    return res.select(*keys, "n_test", "n_pos", auc.alias("auc"))
+    return res.select(*keys, "n_test", "n_pos", auc.alias("auc"), (F.col("_right") / F.col("n_test")).alias("accuracy"))
+
+
+def roc_auc(scored: DataFrame, keys: list[str], score_col: str = "score", label: str = "label") -> DataFrame:
+    """Exact ROC area per key (see ``ranking_metrics``): ``keys, n_test, n_pos, auc``."""
+    return ranking_metrics(scored, keys, score_col, label).drop("accuracy")
+
+
+def placements(scored: DataFrame, keys: list[str], score_col: str = "score", label: str = "label") -> DataFrame:
+    """Adds ``placement``: the share of the other class that a row is ranked right against, ties half.
+
+    For a positive row that is the share of negative rows scored below it, for a negative row the share of positive rows
+    scored above it.  NULL when a key has only one class.
+    """
+    counts = score_counts(scored, keys, score_col, label)
+    totals = counts.groupBy(*keys).agg(F.sum("_pos").alias("_n_pos"), F.sum("_neg").alias("_n_neg"))
+    # One row a key, that is a model.
+    counts = counts.join(F.broadcast(totals), keys).select(
+        *keys, F.col("_s").alias(score_col),
+        F.try_divide(F.col("_neg_below") + 0.5 * F.col("_neg"), "_n_neg").alias("_above"),
+        F.try_divide(F.col("_n_pos") - F.col("_pos_below") - 0.5 * F.col("_pos"), "_n_pos").alias("_under"))
+    placed = F.when(F.col(label) == 1.0, F.col("_above")).otherwise(F.col("_under"))
+    return scored.join(counts, [*keys, score_col]).withColumn("placement", placed).drop("_above", "_under")
 
 
 MAX_BINS = 1000

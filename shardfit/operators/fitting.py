@@ -61,7 +61,10 @@ def _spec(pr: Problem) -> dict:
 IN_TASK_VALUES = 4_000_000
 
 
-def fit_groups(rows: DataFrame, problems: dict[int, Problem], max_iter: int = 100, tol: float = 1e-10,
+Tolerance = float | tuple[float, float]  # of the step: absolute and relative, or both in one
+
+
+def fit_groups(rows: DataFrame, problems: dict[int, Problem], max_iter: int = 100, tol: Tolerance = 1e-10,
                record_history: bool = False, partitions: int | None = None,
                in_task_values: int = IN_TASK_VALUES) -> dict[int, Fit]:
     """Minimise each group's objective; ``rows`` has ``gid``, ``label``, ``features``.
@@ -80,14 +83,23 @@ def fit_groups(rows: DataFrame, problems: dict[int, Problem], max_iter: int = 10
         out = sel.groupBy("gid").applyInPandas(fn, newton.NEWTON_RESULT_SCHEMA).toPandas()
         for r in out.itertuples():
             results[int(r.gid)] = Fit(np.asarray(r.coef, dtype=np.float64), int(r.iterations), bool(r.converged))
-    state = {g: newton.new_state(pr.p, _spec(pr)["start"]) for g, pr in problems.items() if g not in set(small)}
+    large = {g: pr for g, pr in problems.items() if g not in set(small)}
+    return results | _fit_by_passes(rows, large, max_iter, tol, record_history, partitions)
+
+
+def _fit_by_passes(rows: DataFrame, problems: dict[int, Problem], max_iter: int, tol: Tolerance,
+                   record_history: bool = False, partitions: int | None = None,
+                   members: dict[int, list[int]] | None = None) -> dict[int, Fit]:
+    """All models advance together, one distributed pass over the rows per iteration."""
+    results: dict[int, Fit] = {}
+    state = {g: newton.new_state(pr.p, _spec(pr)["start"]) for g, pr in problems.items()}
     specs = {g: _spec(problems[g]) for g in state}
     active = set(state)
     for _ in range(max_iter):
         if not active:
             break
         mom = logistic_moments(rows, {g: (state[g]["cand"], 0.0) for g in active}, hessian=True,
-                               partitions=partitions)
+                               partitions=partitions, members=members)
         for g in list(active):
             m = mom.get(g)
             if m is None:
@@ -196,27 +208,82 @@ def group_rows(rows: DataFrame, keys: list[str], keep: tuple[str, ...] = ()) ->
                        {i: r["p"] for i, r in enumerate(stats)}, partitions=target)
 
 
+@dataclass
+class CellModel:
+    """A model that learns from the rows of some groups (cells) of a ``GroupedRows``."""
+    key: tuple
+    cells: list[int]
+    l2: float = 0.0
+    l1: float = 0.0
+
+
+def _blocks(models: list[CellModel]) -> dict[int, int]:
+    """A number for each cell, shared by cells that some model combines."""
+    root: dict[int, int] = {}
+
+    def find(c: int) -> int:
+        while root.setdefault(c, c) != c:
+            root[c] = c = root[root[c]]
+        return c
+
+    for m in models:
+        for c in m.cells:
+            root[find(c)] = find(m.cells[0])
+    return {c: find(c) for c in root}
+
+
+def fit_cell_models(gr: GroupedRows, models: list[CellModel], max_iter: int = 100, tol: Tolerance = 1e-10,
+                    in_task_values: int = IN_TASK_VALUES) -> list[Fit]:
+    """Fits models that share rows, without a copy of the rows for each model.
+
+    Rows lie in cells, cached once.  In a distributed pass a task computes the derivatives of all models that
+    learn from a cell while it has the cell's rows at hand.  Cells that models combine, and that are small together, go to one task.
+    """
+    problems = {i: Problem(p=gr.widths[m.cells[0]], n=sum(gr.sizes[c] for c in m.cells), l2=m.l2, l1=m.l1)
+                for i, m in enumerate(models)}
+    block = _blocks(models)
+    values: dict[int, int] = {}
+    for c, b in block.items():
+        values[b] = values.get(b, 0) + gr.sizes[c] * gr.widths[c]
+    small = {b for b, v in values.items() if v <= in_task_values}
+    of_block: dict[int, list] = {}
+    members: dict[int, list[int]] = {}
+    for i, m in enumerate(models):
+        if (b := block[m.cells[0]]) in small:
+            of_block.setdefault(b, []).append((i, m.cells))
+        else:
+            for c in m.cells:
+                members.setdefault(c, []).append(i)
+    fits: dict[int, Fit] = {}
+    if of_block:
+        run = newton.models_in_task(of_block, {i: _spec(pr) for i, pr in problems.items()}, max_iter, tol)
+        cells = [(c, b) for c, b in block.items() if b in small]
+        ids = gr.rows.sparkSession.createDataFrame(cells, "gid int, block int")
+        rows = join_small(gr.rows.select("gid", "label", "features"), ids, "gid", small_rows=len(cells))
+        for r in spread_groups(rows, "block", len(of_block)).groupBy("block").applyInPandas(run, newton.NEWTON_RESULT_SCHEMA).toPandas().itertuples():
+            fits[int(r.gid)] = Fit(np.asarray(r.coef, dtype=np.float64), int(r.iterations), bool(r.converged))
+    large = {i: problems[i] for i, m in enumerate(models) if block[m.cells[0]] not in small}
+    fits |= _fit_by_passes(gr.rows, large, max_iter, tol, partitions=gr.partitions, members=members)
+    return [fits[i] for i in range(len(models))]
+
+
 def coefficient_frame(spark: SparkSession, gr: GroupedRows, fits: dict[int, Fit], key_types: str,
                       extra: bool = False) -> DataFrame:
     """Long table ``(keys..., feature, coef[, iterations, converged])``; features are 1-based."""
+    return coefficient_rows(spark, [(gr.groups[g], fit) for g, fit in sorted(fits.items())], key_types, extra)
+
+
+def coefficient_rows(spark: SparkSession, fits: list[tuple[tuple, Fit]], key_types: str, extra: bool = False) -> DataFrame:
+    """As ``coefficient_frame``, from fits with their keys."""
     recs = []
-    for g, fit in sorted(fits.items()):
+    for key, fit in fits:
         for j, c in enumerate(fit.coef, start=1):
-            base = (*gr.groups[g], j, float(c) + 0.0)
+            base = (*key, j, float(c) + 0.0)
             recs.append(base + ((int(fit.iterations), bool(fit.converged)) if extra else ()))
     schema = f"{key_types}, feature int, coef double" + (", iterations int, converged boolean" if extra else "")
     return spark.createDataFrame(recs, schema)
 
 
-def coefficient_arrays(spark: SparkSession, gr: GroupedRows, fits: dict[int, Fit], key_types: str,
-                       name: str = "coefs") -> DataFrame:
-    """``(keys..., coefs array<double>)``: one row per group, for scoring joins."""
-    recs = [(*gr.groups[g], [float(c) + 0.0 for c in fit.coef]) for g, fit in sorted(fits.items())]
-    return spark.createDataFrame(recs, f"{key_types}, {name} array<double>")
-
-
-
-
 def descend_groups(gr: GroupedRows, step: float = 0.1, reg: float = 1.0, max_iter: int = 1000, tol: float = 1e-3,
                    batch_share: float | None = None, batch_seed: int = 10000, id_col: str = "obs_id",
                    in_task_values: int = IN_TASK_VALUES) -> dict[int, Fit]:

@@ -38,10 +38,11 @@ def _matrix(feats, idx, p):
 
 
 def logistic_partials(params: dict, hessian: bool, gid_col: str = "gid", label_col: str = "label",
-                      features_col: str = "features"):
-    """Kernel computing, per group, row count, summed log-loss, gradient and Hessian.
+                      features_col: str = "features", members: dict | None = None):
+    """Kernel computing, per model, row count, summed log-loss, gradient and Hessian.
 
-    ``params[gid] = (beta, offset)``; groups missing from ``params`` are skipped.
+    ``params[model] = (beta, offset)``.  ``members[gid]`` lists the models that learn from a group's rows; without it
+    each group is a model of its own.  Groups without a model in ``params`` are skipped.
     Slots: 0 = rows, 1 = sum of ``log(1+e^m) - y m``, 2..p+1 = ``sum (s(m)-y) x``,
     then the upper triangle (row-major) of ``sum s(m)(1-s(m)) x x'``.
     """
@@ -55,26 +56,25 @@ def logistic_partials(params: dict, hessian: bool, gid_col: str = "gid", label_c
             y_all = b.column(label_col).to_numpy(zero_copy_only=False).astype(np.float64)
             feats = b.column(features_col)
             for g, idx in _group_slices(gids):
-                prm = params.get(g)
-                if prm is None:
+                models = [k for k in ((g,) if members is None else members.get(g, ())) if k in params]
+                if not models:
                     continue
-                beta, off = prm
-                p = beta.shape[0]
+                p = params[models[0]][0].shape[0]
                 x = _matrix(feats, idx, p)
                 y = y_all[idx]
-                m = x @ beta + off
-                s = _sigmoid(m)
-                loss = float(np.sum(np.logaddexp(0.0, m) - y * m))
-                grad = x.T @ (s - y)
-                a = acc.get(g)
-                if a is None:
-                    a = acc[g] = [0.0, 0.0, np.zeros(p), np.zeros((p, p)) if hessian else None]
-                a[0] += len(idx)
-                a[1] += loss
-                a[2] += grad
-                if hessian:
-                    w = s * (1.0 - s)
-                    a[3] += x.T @ (x * w[:, None])
+                for k in models:
+                    beta, off = params[k]
+                    m = x @ beta + off
+                    s = _sigmoid(m)
+                    a = acc.get(k)
+                    if a is None:
+                        a = acc[k] = [0.0, 0.0, np.zeros(p), np.zeros((p, p)) if hessian else None]
+                    a[0] += len(idx)
+                    a[1] += float(np.sum(np.logaddexp(0.0, m) - y * m))
+                    a[2] += x.T @ (s - y)
+                    if hessian:
+                        w = s * (1.0 - s)
+                        a[3] += x.T @ (x * w[:, None])
         gid_parts, slot_parts, val_parts = [], [], []
         for g, (n, loss, grad, h) in acc.items():
             vals = [np.array([n, loss]), grad]

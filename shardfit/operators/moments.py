@@ -38,9 +38,10 @@ def _slots(p: int, hessian: bool) -> int:
 
 
 def logistic_moments(rows: DataFrame, params: dict[int, tuple[np.ndarray, float]], hessian: bool = True,
-                     partitions: int | None = None) -> dict[int, Moments]:
+                     partitions: int | None = None, members: dict[int, list[int]] | None = None) -> dict[int, Moments]:
     """Sum over rows of each group in ``params`` at its ``(beta, offset)``.
 
+    With ``members``, ``params`` has models, and a group's rows count for all models in ``members[gid]``.
     ``partitions`` is an upper bound on the partitions of ``rows``; when the
     partial sums it implies are few, they are added on the driver.
     """
@@ -48,7 +49,7 @@ def logistic_moments(rows: DataFrame, params: dict[int, tuple[np.ndarray, float]
         return {}
     clean = {int(g): (np.asarray(b, dtype=np.float64), float(o)) for g, (b, o) in params.items()}
     part = rows.select("gid", "label", "features").mapInArrow(
-        kernels.logistic_partials(clean, hessian), kernels.PARTIAL_SCHEMA)
+        kernels.logistic_partials(clean, hessian, members=members), kernels.PARTIAL_SCHEMA)
     per_partition = sum(_slots(b.shape[0], hessian) for b, _ in clean.values())
     if partitions is not None and partitions * per_partition <= DRIVER_COMBINE_LIMIT:
         tb = part.toArrow()

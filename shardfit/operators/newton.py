@@ -24,13 +24,22 @@ def objective(spec: dict, beta: np.ndarray, n: float, loss: float) -> float:
     return s * loss + 0.5 * spec["l2"] * float(np.sum((beta - v) ** 2)) + spec["l1"] * float(np.sum(np.abs(beta)))
 
 
-def advance(st: dict, spec: dict, n: float, loss: float, grad: np.ndarray, hess: np.ndarray, tol: float,
-            record_history: bool = False) -> None:
+def settled(step: np.ndarray, at: np.ndarray, tol: float | tuple[float, float]) -> bool:
+    """Whether a step is below the absolute tolerance a coordinate, or below the relative one of the vector."""
+    eps_abs, eps_rel = tol if isinstance(tol, tuple) else (tol, tol)
+    size = float(np.linalg.norm(step))
+    return size <= eps_abs * np.sqrt(len(step)) or size <= eps_rel * float(np.linalg.norm(at))
+
+
+def advance(st: dict, spec: dict, n: float, loss: float, grad: np.ndarray, hess: np.ndarray,
+            tol: float | tuple[float, float], record_history: bool = False) -> None:
     """Consume the derivatives at ``st['cand']`` and set the next candidate (or finish).
 
     Full steps are accepted while the objective does not rise; otherwise the
     step is halved.  With ``l1 > 0`` the step minimises the quadratic model
-    plus the L1 term by coordinate descent (exact zeros).
+    plus the L1 term by coordinate descent (exact zeros).  A search that
+    finds no better point has converged only where the quadratic model
+    promised no gain beyond rounding.
     """
     st["it"] += 1
     cand = st["cand"]
@@ -40,7 +49,7 @@ def advance(st: dict, spec: dict, n: float, loss: float, grad: np.ndarray, hess:
     if st["acc"] is not None and not (f_c <= st["f_acc"] + 1e-12 * abs(st["f_acc"])):
         st["t"] *= 0.5
         if st["t"] < 1e-12:
-            st.update(done=True, converged=True, result=st["acc"])
+            st.update(done=True, converged=st["gain"] <= 1e-9 * max(1.0, abs(st["f_acc"])), result=st["acc"])
             return
         st["cand"] = st["acc"] + st["t"] * st["direction"]
         return
@@ -56,7 +65,8 @@ def advance(st: dict, spec: dict, n: float, loss: float, grad: np.ndarray, hess:
     else:
         d = -newton_step(h, g)
         z = cand + d
-    if np.linalg.norm(d) <= tol * max(1.0, np.linalg.norm(cand)):
+    st["gain"] = 0.5 * float(d @ h @ d)
+    if settled(d, z, tol):
         st.update(done=True, converged=True, result=z)
         return
     st["direction"], st["cand"] = d, z
@@ -88,6 +98,25 @@ def fit_local(x: np.ndarray, y: np.ndarray, spec: dict, max_iter: int, tol: floa
 NEWTON_RESULT_SCHEMA = "gid int, coef array<double>, iterations int, converged boolean"
 
 
+def models_in_task(cells: dict, specs: dict, max_iter: int, tol: float | tuple[float, float]):
+    """``applyInPandas`` function fitting all models of one small block of cells; ``cells[block]`` lists ``(model, gids)``."""
+    import pandas as pd
+
+    def run(pdf):
+        x = np.vstack(pdf["features"].to_numpy())
+        y = pdf["label"].to_numpy(dtype=np.float64)
+        gid = pdf["gid"].to_numpy()
+        rows = []
+        for model, gids in cells[int(pdf["block"].iloc[0])]:
+            mine = np.isin(gid, gids)
+            whole = mine.all()
+            st = fit_local(x if whole else x[mine], y if whole else y[mine], specs[model], max_iter, tol, specs[model]["start"])
+            rows.append((model, [float(v) for v in st["result"]], int(st["it"]), bool(st["converged"])))
+        return pd.DataFrame(rows, columns=["gid", "coef", "iterations", "converged"])
+
+    return run
+
+
 def newton_in_task(specs: dict, widths: dict, max_iter: int, tol: float):
     """``applyInPandas`` function fitting one small group entirely inside its task."""
     import pandas as pd

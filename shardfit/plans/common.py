@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.operators.evaluate import accuracy, roc_auc, score
-from shardfit.operators.fitting import Problem, coefficient_frame, fit_groups, group_rows
+from shardfit.operators.evaluate import ranking_metrics, score
+from shardfit.operators.fitting import (CellModel, GroupedRows, Problem, Tolerance, coefficient_frame, coefficient_rows,
+                                        fit_cell_models, fit_groups, group_rows)
 from shardfit.operators.ranking import shard_shuffled
 from shardfit.session import table
 from shardfit.sources.models import current_models
@@ -43,7 +46,7 @@ def _penalty(spec, key_values: dict) -> float:
 
 
 def fit_keyed(rows: DataFrame, keys: list[str], key_types: str, l2=0.0, l1=0.0, mean_loss: bool = False,
-              centers: dict | None = None, extra: bool = False, max_iter: int = 100) -> DataFrame:
+              centers: dict | None = None, extra: bool = False, max_iter: int = 100, tol: Tolerance = 1e-10) -> DataFrame:
     """Fit one model per key group; returns ``(keys, feature, coef)``.
 
     ``l2`` and ``l1`` are numbers, names of key columns holding the penalty,
@@ -63,12 +66,26 @@ def fit_keyed(rows: DataFrame, keys: list[str], key_types: str, l2=0.0, l1=0.0,
                 continue
             probs[g] = Problem(p=gr.widths[g], n=gr.sizes[g], l2=pen2, l1=pen1, mean_loss=mean_loss,
                                center=None if c is None else np.asarray(c, dtype=np.float64))
-        fits = fit_groups(gr.rows, probs, max_iter=max_iter, partitions=gr.partitions)
+        fits = fit_groups(gr.rows, probs, max_iter=max_iter, tol=tol, partitions=gr.partitions)
         return coefficient_frame(spark, gr, fits, key_types, extra=extra)
     finally:
         gr.unpersist()
 
 
+def fit_shared(rows: DataFrame, keys: list[str], models: Callable[[GroupedRows], list[CellModel]], key_types: str,
+               extra: bool = False) -> DataFrame:
+    """Fits models that share rows: ``(model key, feature, coef)``.
+
+    ``keys`` cut the rows into cells, and ``models`` says which cells each model learns from.  Each row is cached once.
+    """
+    gr = group_rows(rows, keys)
+    try:
+        wanted = models(gr)
+        return coefficient_rows(rows.sparkSession, list(zip([m.key for m in wanted], fit_cell_models(gr, wanted))), key_types, extra)
+    finally:
+        gr.unpersist()
+
+
 def fit_sharded(train: DataFrame, k: int, l2: float = 0.0, l1: float = 0.0, id_col: str = "obs_id",
                 keys: list[str] | None = None, key_types: str = "dataset_id bigint") -> DataFrame:
     """Per-shard fits on ``k`` seeded shuffled shards per key: ``(keys, shard, feature, coef)``."""
@@ -92,8 +109,5 @@ def evaluate_models(test: DataFrame, coefs: DataFrame, keys: list[str], model_ke
         arr = arr.select(*keys, *model_keys, F.slice("coefs", 1, F.size("coefs") - 1).alias("coefs"),
                          F.element_at("coefs", -1).alias("intercept"))
     scored = score(test, arr, keys, intercept="intercept" if bias else None)
-    auc = roc_auc(scored, keys + model_keys)
-    if not with_accuracy:
-        return auc
-    acc = accuracy(scored, keys + model_keys).select(*keys, *model_keys, "accuracy")
-    return auc.join(acc, keys + model_keys)
+    metrics = ranking_metrics(scored, keys + model_keys)
+    return metrics if with_accuracy else metrics.drop("accuracy")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.operators.fitting import Problem, coefficient_frame, descend_groups, fit_groups, group_rows
+from shardfit.operators.fitting import CellModel, Problem, coefficient_frame, descend_groups, fit_groups, group_rows
 from shardfit.operators.ranking import shard_shuffled
-from shardfit.plans.common import average_coefficients, fit_keyed, load_clean, load_current_models
+from shardfit.plans.common import average_coefficients, fit_keyed, fit_shared, load_clean, load_current_models
 from shardfit.session import JobScope, work_dir
 from shardfit.sources.observations import append_bias
 from shardfit.sources.sinks import publish
@@ -55,15 +55,13 @@ def shard_fits(train: DataFrame, k: int = 10, lam: float = 1.0, models=MODELS,
                id_col: str = "obs_id") -> DataFrame:
     """Per-shard ridge and/or lasso fits: ``(dataset_id, shard, model, feature, coef)``.
 
-    Rows are sharded once and fanned out to each requested model, so every
-    pass visits each shard once and advances all its models together.
+    Every pass visits each shard once and advances all its models together.
     """
-    sh = shard_shuffled(train, ["dataset_id"], id_col, k)
-    fanned = sh.select("dataset_id", "shard", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"),
-                       "label", "features")
-    return fit_keyed(fanned, ["dataset_id", "shard", "model"], f"{DS}, shard int, model string",
-                     l2=lambda kv: lam if kv["model"] == "ridge" else 0.0,
-                     l1=lambda kv: lam if kv["model"] == "lasso" else 0.0)
+    penalty = {"ridge": {"l2": lam}, "lasso": {"l1": lam}}
+    sh = shard_shuffled(train, ["dataset_id"], id_col, k).select("dataset_id", "shard", "label", "features")
+    return fit_shared(sh, ["dataset_id", "shard"],
+                      lambda gr: [CellModel((*key, m), [g], **penalty[m]) for g, key in enumerate(gr.groups) for m in models],
+                      f"{DS}, shard int, model string")
 
 
 def _averaged(spark, data_dir, models, k, lam):
@@ -223,9 +221,8 @@ def ridge_path_warm_start(spark: SparkSession, data_dir: str, lams=RIDGE_PATH) -
             gr.unpersist()
         warm = spark.createDataFrame(recs, f"{DS}, lam double, iterations int, converged boolean, "
                                            "coefs array<double>")
-        fanned = train.select("dataset_id", "label", "features",
-                              F.explode(F.array(*[F.lit(float(v)) for v in lams])).alias("lam"))
-        cold = (fit_keyed(fanned, ["dataset_id", "lam"], f"{DS}, lam double", l2="lam", extra=True)
+        cold = (fit_shared(train, ["dataset_id"], lambda gr: [CellModel((*key, float(v)), [g], l2=v) for g, key in enumerate(gr.groups) for v in lams],
+                           f"{DS}, lam double", extra=True)
                 .select("dataset_id", "lam", F.col("iterations").alias("cold_iterations")).distinct())
         return job.finish(warm.join(cold, ["dataset_id", "lam"], "left")
                           .select("dataset_id", "lam", "iterations", "cold_iterations", "converged", "coefs"))

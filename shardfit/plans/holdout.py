@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.columns import keyed_uniform
 from shardfit.operators.evaluate import roc_auc, score
+from shardfit.operators.fitting import CellModel
 from shardfit.operators.ranking import shard_of, shuffled_rank
-from shardfit.plans.common import as_arrays, average_coefficients, evaluate_models, fit_keyed, fit_sharded, load_clean
+from shardfit.plans.common import as_arrays, average_coefficients, evaluate_models, fit_keyed, fit_shared, fit_sharded, load_clean
 from shardfit.plans.fits import fit_bias_penalised, shard_fits
 from shardfit.session import JobScope, work_dir
 from shardfit.sources.observations import append_bias, random_split, test_rows, training_rows
@@ -114,11 +115,18 @@ def shard_count_sensitivity(spark: SparkSession, data_dir: str, counts=SHARD_COU
         clean = job.keep(load_clean(spark, data_dir))
         train = training_rows(clean)
         ranked = shuffled_rank(train, ["dataset_id"], "obs_id").filter(F.col("n") >= max(counts))
-        fanned = ranked.select("dataset_id", "label", "features", "rank", "n",
-                               F.explode(F.array(*[F.lit(c) for c in counts])).alias("shards"))
-        fanned = fanned.withColumn("shard", shard_of("rank", "n", "shards"))
-        per_shard = fit_keyed(fanned.select("dataset_id", "shards", "shard", "label", "features"),
-                              ["dataset_id", "shards", "shard"], "dataset_id bigint, shards int, shard int", l2=lam)
+        # Rows in the same shard for every K form a cell; a shard is a few cells.
+        names = [f"_of_{c}" for c in counts]
+        cells = ranked.select("dataset_id", "label", "features", *[shard_of("rank", "n", c).alias(n) for n, c in zip(names, counts)])
+
+        def shards(gr):
+            out: dict[tuple, list[int]] = {}
+            for g, (dataset, *of) in enumerate(gr.groups):
+                for c, shard in zip(counts, of):
+                    out.setdefault((dataset, c, shard), []).append(g)
+            return [CellModel(key, gids, l2=lam) for key, gids in out.items()]
+
+        per_shard = fit_shared(cells, ["dataset_id", *names], shards, "dataset_id bigint, shards int, shard int")
         avg = average_coefficients(per_shard, ["dataset_id", "shards"])
         base = avg.filter(F.col("shards") == 1).select("dataset_id", "feature", F.col("coef").alias("_c1"))
         gap = (avg.join(base, ["dataset_id", "feature"])
@@ -133,15 +141,14 @@ LASSO_PATH = (0.1, 1.0, 10.0, 100.0, 1000.0)
 def lasso_lambda_path(spark: SparkSession, data_dir: str, lams=LASSO_PATH) -> DataFrame:
     """Global lasso along a penalty grid: non-zeros, L1 norm and held-out ROC area per penalty.
 
-    Each training row is fanned out to every penalty, so the whole path is
-    fitted in the same proximal-Newton passes.
+    The whole path is fitted in the same proximal-Newton passes.
     Output: ``dataset_id, lam, n_nonzero, l1_norm, auc``.
     """
     with JobScope(spark) as job:
         clean = job.keep(load_clean(spark, data_dir))
-        train = training_rows(clean).select("dataset_id", "label", "features",
-                                            F.explode(F.array(*[F.lit(float(v)) for v in lams])).alias("lam"))
-        coefs = fit_keyed(train, ["dataset_id", "lam"], "dataset_id bigint, lam double", l1="lam")
+        coefs = fit_shared(training_rows(clean), ["dataset_id"],
+                           lambda gr: [CellModel((*key, float(v)), [g], l1=v) for g, key in enumerate(gr.groups) for v in lams],
+                           "dataset_id bigint, lam double")
         summary = coefs.groupBy("dataset_id", "lam").agg(F.sum((F.col("coef") != 0).cast("int")).cast("int")
                                                          .alias("n_nonzero"),
                                                          F.sum(F.abs("coef")).alias("l1_norm"))
@@ -158,18 +165,23 @@ def ridge_lambda_cv(spark: SparkSession, data_dir: str, lams=RIDGE_GRID, folds:
     """Choose the ridge penalty per dataset by ``folds``-fold cross-validated ROC area.
 
     ``fold = 1 + floor(folds * u(13, obs_id))``.  Every (penalty, held-out
-    fold) model is fitted in the same Newton passes: a row is fanned out to
-    the models whose held-out fold is not its own.  Folds with one class (or
+    fold) model is fitted in the same Newton passes, from the rows of the
+    other folds.  Folds with one class (or
     none) are skipped.  Output: ``dataset_id, lam, folds_used, mean_auc, chosen``.
     """
     with JobScope(spark) as job:
         train = job.keep(load_clean(spark, data_dir, "train").withColumn(
             "fold", (F.lit(1) + F.floor(F.lit(folds) * keyed_uniform(FOLD_SEED, "obs_id"))).cast("int")))
-        fold_ids = F.filter(F.sequence(F.lit(1), F.lit(folds)), lambda f: f != F.col("fold"))
-        fanned = (train.select("dataset_id", "label", "features", F.explode(fold_ids).alias("held_out"))
-                  .select("*", F.explode(F.array(*[F.lit(float(v)) for v in lams])).alias("lam")))
-        coefs = fit_keyed(fanned, ["dataset_id", "lam", "held_out"], "dataset_id bigint, lam double, held_out int",
-                          l2="lam")
+
+        def held_out(gr):
+            out: dict[tuple, list[int]] = {}
+            for g, (dataset, fold) in enumerate(gr.groups):
+                for f in range(1, folds + 1):
+                    if f != fold:
+                        out.setdefault((dataset, f), []).append(g)
+            return [CellModel((dataset, float(v), f), gids, l2=v) for (dataset, f), gids in out.items() for v in lams]
+
+        coefs = fit_shared(train, ["dataset_id", "fold"], held_out, "dataset_id bigint, lam double, held_out int")
         arr = as_arrays(coefs, ["dataset_id", "lam", "held_out"])
         scored = score(train.withColumnRenamed("fold", "held_out"), arr, ["dataset_id", "held_out"])
         auc = roc_auc(scored, ["dataset_id", "lam", "held_out"])

@@ -94,13 +94,10 @@ def model_registry_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     with JobScope(spark) as job:
         models = valid_models(table(spark, data_dir, "models"), table(spark, data_dir, "datasets"))
         test = load_clean(spark, data_dir, "test")
-        s = job.keep(ev.score(test, models.select("dataset_id", "model_id", "method", "status", "intercept", "coefs"),
-                              ["dataset_id"], intercept="intercept", out="margin"))
+        s = ev.score(test, models.select("dataset_id", "model_id", "method", "status", "intercept", "coefs"),
+                     ["dataset_id"], intercept="intercept", out="margin")
         keys = ["model_id", "dataset_id", "method", "status"]
-        acc = ev.accuracy(s, keys, score_col="margin").select(*keys, "n_test", "accuracy")
-        auc = ev.roc_auc(s, keys, score_col="margin").select(*keys, "auc")
-        return job.finish(acc.join(auc, keys).select("model_id", "dataset_id", "method", "status", "n_test",
-                                                     "accuracy", "auc"))
+        return job.finish(ev.ranking_metrics(s, keys, score_col="margin").select(*keys, "n_test", "accuracy", "auc"))
 
 
 # ---------------------------------------------------------------------------
