@@ -110,6 +110,10 @@ def round_half_away(v: Column, digits: int) -> Column:
     return F.round(v, digits)
 
 
-def normalise_zero(v: Column) -> Column:
-    """Turn -0.0 into 0.0 (adding 0.0 does that in IEEE arithmetic)."""
-    return v + F.lit(0.0)
+def vector_key(indices: Column, values: Column) -> Column:
+    """A digest that two feature vectors share when they are equal as numbers, dense or sparse.
+
+    ``indices`` count from 1.  Zeros of either sign are left out, so a feature not written equals one written as 0.
+    """
+    pairs = F.zip_with(indices, values, lambda i, v: F.when(v != 0, F.concat_ws(":", i.cast("string"), v.cast("string"))))
+    return F.md5(F.array_join(pairs, " "))

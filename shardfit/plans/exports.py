@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.functions.columns import keyed_uniform, sigmoid
+from shardfit.functions.columns import keyed_uniform, sigmoid, vector_key
 from shardfit.operators.evaluate import roc_auc
 from shardfit.operators.fitting import PARTITION_BYTES
 from shardfit.operators.sparse import fit_sparse_logistic, lbfgs_l2_groups, sparse_margin
@@ -13,6 +13,7 @@ from shardfit.plans.common import average_coefficients, evaluate_models
 from shardfit.plans.fits import shard_fits
 from shardfit.session import JobScope, join_small, table, work_dir
 from shardfit.sources import text_formats as tf
+from shardfit.sources.files import export_folder_lines
 from shardfit.sources.sinks import publish
 
 
@@ -187,3 +188,53 @@ def lbfgs_loss_history(spark: SparkSession, data_dir: str, reg: float = 1.0, max
         fits = _l2_per_dataset(spark, train, reg, max_iter, tol)
         rows = [(ds, i, float(v)) for ds, (p, f) in fits.items() for i, v in enumerate(f.objective_history)]
         return spark.createDataFrame(rows, "dataset_id bigint, iteration int, objective double")
+
+
+def load_export_files(spark: SparkSession, folder: str, datasets: DataFrame, output_root: str | None = None) -> DataFrame:
+    """Loads a folder of CSV and LIBSVM exports (laid out as for ``export_folder_lines``) and reports on each file.
+
+    Publishes accepted lines as ``export_dense_rows`` and ``export_sparse_rows``, and rejected ones with file name, line
+    number and reason as ``export_quarantine``.  ``datasets`` says how wide each dataset's rows are.
+    Output: ``dataset_id, file_name, format, n_rows, n_positive, n_rejected, n_skipped``; header lines and lines without
+    content are skipped.
+    """
+    root = _root(spark, output_root)
+    with JobScope(spark) as job:
+        lines = job.keep(export_folder_lines(spark, folder))
+        dense = job.keep(tf.parse_csv_lines(lines.where("format = 'csv'"), datasets))
+        sparse = job.keep(tf.parse_libsvm_lines(lines.where("format = 'libsvm'"), datasets))
+        where = ["dataset_id", "split", "file_name", "line_no", "label"]
+        publish(dense.where("reason is null").select(*where, "features"), root, "export_dense_rows")
+        publish(sparse.where("reason is null").select(*where, "indices", "values"), root, "export_sparse_rows")
+        columns = ["dataset_id", "file_name", "format", "line_no", "label", "reason"]
+        parsed = dense.withColumn("format", F.lit("csv")).select(columns).unionByName(sparse.withColumn("format", F.lit("libsvm")).select(columns))
+        publish(parsed.where("reason is not null").drop("label"), root, "export_quarantine")
+        file = ["dataset_id", "file_name", "format"]
+        counts = parsed.groupBy(file).agg(F.count_if(F.col("reason").isNull()).alias("n_rows"),
+                                          F.count_if(F.col("reason").isNull() & (F.col("label") == 1.0)).alias("n_positive"),
+                                          F.count("reason").alias("n_rejected"))
+        every = lines.groupBy(file).agg(F.count("*").alias("n_lines")).join(counts, file, "left").fillna(0, ["n_rows", "n_positive", "n_rejected"])
+        return job.finish(every.select(*file, "n_rows", "n_positive", "n_rejected",
+                                       (F.col("n_lines") - F.col("n_rows") - F.col("n_rejected")).alias("n_skipped")))
+
+
+def split_leakage_check(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """How many test lines of each dataset's exports have the features of one of its training lines?
+
+    Such lines flatter held-out metrics.  Vectors are compared as numbers, and labels play no part, except that a leaked line
+    conflicts when a matching training line has the other label.  Publishes the leaked lines as ``leaked_test_lines``.
+    Output: ``dataset_id, n_test, n_leaked, n_conflicting``.
+    """
+    with JobScope(spark) as job:
+        datasets = table(spark, data_dir, "datasets")
+        dense = tf.parse_csv_lines(table(spark, data_dir, "csv_lines"), datasets).withColumn("indices", F.sequence(F.lit(1), F.size("features")))
+        parts = [(dense, "features"), (tf.parse_libsvm_lines(table(spark, data_dir, "libsvm_lines"), datasets), "values")]
+        where = ["dataset_id", "split", "file_name", "line_no", "label"]
+        dense, sparse = (p.where("reason is null").select(*where, vector_key(F.col("indices"), F.col(v)).alias("key")) for p, v in parts)
+        lines = job.keep(dense.unionByName(sparse))
+        known = lines.where("split = 'train'").groupBy("dataset_id", "key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        tested = job.keep(lines.where("split = 'test'").join(known, ["dataset_id", "key"], "left").select(
+            *where, F.col("low").isNotNull().alias("leaked"), ((F.col("low") != F.col("label")) | (F.col("high") != F.col("label"))).alias("conflicting")))
+        publish(tested.where("leaked").drop("leaked", "split"), _root(spark, output_root), "leaked_test_lines")
+        return job.finish(tested.groupBy("dataset_id").agg(F.count("*").alias("n_test"), F.count_if("leaked").alias("n_leaked"),
+                                                           F.count_if("conflicting").alias("n_conflicting")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shardfit.functions.columns import keyed_uniform
 
 from shardfit.operators.mixture import MixtureData, assign_components, fit_mixtures, responsibilities
-from shardfit.session import table, work_dir
+from shardfit.session import ensure_checkpoint_dir, join_small, table, work_dir
 from shardfit.sources import measurements as meas
 from shardfit.sources.sinks import publish
 
@@ -42,8 +42,10 @@ def _start_frame(readings: DataFrame) -> DataFrame:
 
 
 def _with_gammas(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     r = _readings(spark, data_dir)
-    j = r.join(_start_frame(r), "series")
+    start = _start_frame(r).checkpoint()  # one row a series; few series, so that a frequent one is no hot key
+    j = join_small(r, start, "series", small_rows=start.count())
     gam = responsibilities(j, "value", _W, _M, _S)
     return j.select("reading_id", "series", "value", "n", *_M, *_S,
                     *[g.alias(f"g{i}") for i, g in enumerate(gam, start=1)])
@@ -143,12 +145,31 @@ def mixture_em_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_assign_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most probable fitted component per clean reading of each series whose fit did not fail."""
     readings = _readings(spark, data_dir)
+    params, n = _fitted_parameters(spark, readings)
+    a = assign_components(readings, F.broadcast(params) if n < 100_000 else params, ["series"], K)
+    return a.select("reading_id", "series", "component", "gamma")
+
+
+def _fitted_parameters(spark: SparkSession, readings: DataFrame) -> tuple[DataFrame, int]:
+    """One row of parameters for each series whose fit did not fail, and how many rows."""
     _, fits = fit_series_mixtures(readings, ["series"])
     rows = [(f.key[0], *map(float, f.weights), *map(float, f.means), *map(float, f.stddevs))
             for f in fits.values() if f.status in ("converged", "not_converged")]
-    params = spark.createDataFrame(rows, "series string, " + ", ".join(f"{c} double" for c in _W + _M + _S))
-    a = assign_components(readings, F.broadcast(params) if len(rows) < 100_000 else params, ["series"], K)
-    return a.select("reading_id", "series", "component", "gamma")
+    return spark.createDataFrame(rows, "series string, " + ", ".join(f"{c} double" for c in _W + _M + _S)), len(rows)
+
+
+def mixture_outlier_readings(spark: SparkSession, data_dir: str, limit: float = 3.0) -> DataFrame:
+    """Clean readings more than ``limit`` deviations from every component of their series' fitted mixture.
+
+    Output: ``reading_id, series, value, measured_at, nearest, distance``; ``nearest`` is the component (from 1) with the
+    smallest distance in its own deviations.
+    """
+    readings = _readings(spark, data_dir)
+    params, n = _fitted_parameters(spark, readings)
+    away = [F.struct((F.abs(F.col("value") - F.col(m)) / F.col(s)).alias("distance"), F.lit(k).alias("nearest"))
+            for k, (m, s) in enumerate(zip(_M, _S), start=1)]
+    return (join_small(readings, params, "series", small_rows=n).withColumn("_d", F.least(*away)).where(F.col("_d.distance") > limit)
+            .select("reading_id", "series", "value", "measured_at", "_d.nearest", "_d.distance"))
 
 
 COMPONENT_COUNTS = (1, 2, 3, 4, 5)

@@ -100,6 +100,28 @@ def random_split(clean: DataFrame, seed: int = 11, train_share: float = 0.6, key
         "part", F.when(keyed_uniform(seed, key) < F.lit(train_share), "train").otherwise("test"))
 
 
+def fit_scaler(train: DataFrame) -> DataFrame:
+    """``(dataset_id, means, stddevs)``: each feature's mean and population deviation over the given rows.
+
+    A feature whose values are all equal has deviation 0 exactly.
+    """
+    moments = (train.select("dataset_id", F.posexplode("features").alias("pos", "x")).groupBy("dataset_id", "pos")
+               .agg(F.avg("x").alias("mean"), F.when(F.min("x") == F.max("x"), 0.0).otherwise(F.stddev_pop("x")).alias("stddev")))
+    packed = F.array_sort(F.collect_list(F.struct("pos", "mean", "stddev")))
+    return moments.groupBy("dataset_id").agg(packed.alias("_m")).select(
+        "dataset_id", F.transform("_m", lambda m: m["mean"]).alias("means"), F.transform("_m", lambda m: m["stddev"]).alias("stddevs"))
+
+
+def standardize(rows: DataFrame, scaler: DataFrame) -> DataFrame:
+    """``features`` centred and scaled by a scaler; a feature without deviation becomes 0.0.
+
+    The scaler has one row a dataset, so it is broadcast.  Rows of datasets that it doesn't know are left out.
+    """
+    centred = F.zip_with("features", "means", lambda x, m: x - m)
+    scaled = F.zip_with(centred, "stddevs", lambda x, s: F.when(s > 0, x / s).otherwise(0.0))
+    return rows.join(F.broadcast(scaler), "dataset_id").withColumn("features", scaled).drop("means", "stddevs")
+
+
 def append_bias(df: DataFrame, features: str = "features") -> DataFrame:
     """Adds a trailing 1.0 to the feature array (a penalised bias weight)."""
     return df.withColumn(features, F.array_append(F.col(features), F.lit(1.0)))

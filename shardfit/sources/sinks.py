@@ -30,6 +30,20 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     return path
 
 
+def publish_next(df: DataFrame, root: str, name: str, seen: int) -> str:
+    """Publish the version that follows the ``seen`` earlier ones, for updates that start from the latest version.
+
+    The pointer is named by its number, so of two updates that start from the same version the second fails and
+    replaces nothing.
+    """
+    version = f"{seen + 1:08d}-{run_id()}"
+    path = f"{root.rstrip('/')}/{name}/v={version}"
+    df.write.mode("errorifexists").parquet(path)
+    (df.sparkSession.createDataFrame([(version,)], "version string").coalesce(1)
+     .write.mode("errorifexists").text(f"{root.rstrip('/')}/{name}/_published/{seen + 1:08d}"))
+    return path
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str:
     pointers = spark.read.text(f"{root.rstrip('/')}/{name}/_published/*")
     row = pointers.agg(F.max("value").alias("v")).first()
