@@ -8,7 +8,7 @@ Only lengths and bin numbers move; tokens stay where they were made.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from shardfit.llm.columnar import ranges, slices
 from shardfit.llm.tokens import word_tokenizer
-from shardfit.session import ensure_checkpoint_dir
+from shardfit.session import ensure_checkpoint_dir, run_id
 
 SEPARATOR = 0
 FAN_IN = 16
-# Open bins that a node hands on at most; fuller ones beyond it are final as they are.
+# Open bins that a node hands on at most.  Best fit leaves a node at most one bin that isn't more than half full, and two
+# bins can only be joined if one of them isn't.  So a node has no more joins to make than nodes below it, and each finds
+# room in the emptiest bins, which are handed on.  The fuller ones beyond this number can't save a sequence.
 OPEN_BINS = 5_000
 PIECES_AT_ONCE = 500_000
-TOKENIZED_BYTES = 512 << 10
+HELD_ID_BYTES = 24 << 20
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, bin long, bin_offset long, "
           "fill long, node long")
@@ -54,9 +56,9 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def _pieces(docs: pa.RecordBatch, path: str, capacity: int) -> list[np.ndarray]:
-    """doc row, piece number, start, length and checksum of the pieces of tokenized documents."""
-    ids, off = word_tokenizer(path).encode(docs["text"])
+def _pieces(docs: pa.RecordBatch, encode: Callable, capacity: int) -> list[np.ndarray]:
+    """doc row, piece number, start, length and checksum of the pieces of tokenized documents, and all their ids."""
+    ids, off = encode(docs["text"])
     sizes = np.diff(off) + 1
     ends = np.cumsum(sizes)
     tokens = np.full(int(ends[-1]), SEPARATOR, np.uint32)
@@ -70,15 +72,19 @@ def _pieces(docs: pa.RecordBatch, path: str, capacity: int) -> list[np.ndarray]:
     raw = memoryview(tokens.astype("<u4").view(np.uint8))
     crc = np.fromiter((zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(at.tolist(), (at + length).tolist())),
                       np.int64, len(at))
-    return [doc, piece, start, length, crc]
+    return [doc, piece, start, length, crc, tokens]
 
 
-def _pack_locally(path: str, capacity: int):
+def _pack_locally(path: str, capacity: int, keep_ids: bool):
     """Tokenizes and packs a partition; bins are numbered apart for every partition."""
+    names = [*_NAMES, "ids"] if keep_ids else _NAMES
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node = TaskContext.get().partitionId()
+        tokenizer = word_tokenizer(path)
+        table = tokenizer.table()
         held: list = []
-        count, first = 0, node << 33
+        count, size, first = 0, 0, node << 33
 
         def packed() -> pa.RecordBatch:
             ids = pa.chunked_array([h[0] for h in held]).combine_chunks()
@@ -87,16 +93,19 @@ def _pack_locally(path: str, capacity: int):
             fill = np.bincount(bins, length).astype(np.int64)[bins]
             columns = [ids, pa.array(piece.astype(np.int32)), start, length, crc, bins + first, offsets, fill,
                        np.full(len(bins), node)]
-            return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], _NAMES)
+            if keep_ids:
+                ends = 4 * np.append(0, np.cumsum(length)).astype(np.int32)
+                columns.append(pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate([h[5] for h in held]))]))
+            return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
 
         for batch in batches:
-            for part in slices(batch, "text", TOKENIZED_BYTES):
-                doc, *rest = _pieces(part, path, capacity)
-                held.append([part["doc_id"].take(pa.array(doc)), *rest])
-                count += len(doc)
-                if count >= PIECES_AT_ONCE:
+            for part in slices(batch, "text"):
+                doc, *rest, tokens = _pieces(part, lambda texts: tokenizer.encode(texts, table), capacity)
+                held.append([part["doc_id"].take(pa.array(doc)), *rest, *([tokens.astype("<u4")] if keep_ids else [])])
+                count, size = count + len(doc), size + tokens.nbytes * keep_ids
+                if count >= PIECES_AT_ONCE or size >= HELD_ID_BYTES:
                     yield packed()
-                    held, first, count = [], first + count, 0
+                    held, first, count, size = [], first + count, 0, 0
         if held:
             yield packed()
 
@@ -120,19 +129,25 @@ def _merge(capacity: int, nearly_full: int):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, slack: float = 0.01) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, slack: float = 0.01, keep_ids: bool = False) -> DataFrame:
     """Places every token of every document in a sequence of at most ``capacity`` tokens.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  A document is its token ids and one id 0, so a null or
     empty text has one token.  Only a document longer than a sequence is cut, into full pieces and a rest.
     Repeated rows are packed each.  Returns per piece ``doc_id``, ``piece``, ``start`` (its document's ids before
     it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``; the pieces of a sequence leave no gap.
-    Bins filled to ``1 - slack`` are final at once.
+    Bins filled to ``1 - slack`` are final at once.  With ``keep_ids`` each piece comes with its token ids as bytes (``ids``, 32 bits each).
     """
     ensure_checkpoint_dir(docs.sparkSession)
     nearly_full = int(capacity * (1 - slack))
     # Written down before the tree reads it, since a bin's number depends on its partition.
-    local = docs.select("doc_id", "text").mapInArrow(_pack_locally(tokenizer_file, capacity), PIECES).checkpoint()
+    local = docs.select("doc_id", "text").mapInArrow(_pack_locally(tokenizer_file, capacity, keep_ids), PIECES + ", ids binary" * keep_ids)
+    if keep_ids:  # as Parquet, which compresses the ids
+        path = f"{ensure_checkpoint_dir(docs.sparkSession)}/packed-{run_id()}"
+        local.write.parquet(path)
+        local = docs.sparkSession.read.parquet(path)
+    else:
+        local = local.checkpoint()
     member = F.array(F.struct("bin", F.lit(0).cast("long").alias("shift")))
     items = (local.where((F.col("fill") < nearly_full) & (F.col("bin_offset") == 0))
              .select("node", "bin", "fill", member.alias("members"), F.lit(True).alias("open")))
@@ -145,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, s
                  .applyInPandas(_merge(capacity, nearly_full), schema)).checkpoint()
         placed.append(items.where(~F.col("open")) if nodes > 1 else items)
     sequence = F.col("bin").alias("sequence_id")
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     if not placed:
         return local.select(*columns, sequence, F.col("bin_offset").alias("offset"))
     moved = placed[0]
@@ -155,3 +170,32 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, s
     return local.join(moved, "bin", "left").select(
         *columns, F.coalesce("sequence_id", "bin").alias("sequence_id"),
         (F.col("bin_offset") + F.coalesce("shift", F.lit(0))).alias("offset"))
+
+
+SEQUENCES = "sequence_id long, tokens array<int>, doc_ids array<long>, starts array<int>"
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pieces = batch["pieces"]
+        ends, flat = pieces.offsets.to_numpy(), pieces.flatten()
+        _, at, data = flat.field("ids").buffers()
+        if not len(flat):
+            continue
+        at = np.frombuffer(at, np.int32)[flat.offset:flat.offset + len(flat) + 1] // 4
+        tokens = np.frombuffer(data, "<u4")[at[0]:at[-1]].astype(np.int32)
+        ends = ends - ends[0]
+        of = lambda values, cuts: pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), values)
+        yield pa.RecordBatch.from_arrays([batch["sequence_id"], of(pa.array(tokens), (at - at[0])[ends]), of(flat.field("doc_id"), ends),
+                                          of(flat.field("offset").cast(pa.int32()), ends)], ["sequence_id", "tokens", "doc_ids", "starts"])
+
+
+def pack_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
+    """The sequences of ``pack_documents``, ready to train on.
+
+    Returns ``sequence_id``, ``tokens`` (the ids, at most ``capacity``), and for each piece of a document in it, in order,
+    its ``doc_ids`` and ``starts``, the places where they begin, at which attention may be cut.
+    """
+    placed = pack_documents(docs, tokenizer_file, capacity, keep_ids=True)
+    pieces = F.sort_array(F.collect_list(F.struct(F.col("offset"), F.col("doc_id"), F.col("ids"))))
+    return placed.groupBy("sequence_id").agg(pieces.alias("pieces")).mapInArrow(_joined, SEQUENCES)

@@ -11,7 +11,7 @@ from shardfit.llm.grid_join import near_vectors
 from shardfit.llm.language import identify_languages, train_text_model
 from shardfit.llm.mixing import mix_sources, mixed_documents
 from shardfit.llm.ngram_join import near_documents
-from shardfit.llm.packing import pack_documents
+from shardfit.llm.packing import pack_documents, pack_sequences
 from shardfit.llm.quality import score_quality, train_quality
 from shardfit.llm.quality_rules import judge_documents
 from shardfit.llm.search import search_documents
@@ -99,8 +99,8 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All pieces of the documents in their places in sequences of 2048 tokens."""
-    return pack_documents(docs, word_tokenizer_file(), capacity=2048)
+    """Sequences of at most 2048 tokens that hold all documents."""
+    return pack_sequences(docs, word_tokenizer_file(), capacity=2048)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

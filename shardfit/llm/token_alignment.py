@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shardfit.llm.columnar import ranges, slices, utf8
-from shardfit.llm.word_table import WordTable, cut_words
+from shardfit.llm.word_table import WordTable, byte_letters, cut_words
 from shardfit.session import ensure_checkpoint_dir
 
 # The split pattern of the byte-level tokenizer.
@@ -40,13 +40,6 @@ _TWO_BYTES = np.zeros(256, bool)  # first bytes of two-byte characters, of which
 _TWO_BYTES[0xC3:0xE0] = True
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letters in which a byte-level vocabulary spells bytes: visible ones stand for themselves, the rest follow from 256."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-
-
 class _Vocabulary:
     """The bytes of each token, one after another."""
 
@@ -65,7 +58,7 @@ class Aligner:
     def __init__(self, byte_file: str, piece_file: str):
         with open(byte_file, encoding="utf-8") as f:
             file = json.load(f)
-        letters = _byte_letters()
+        letters = byte_letters()
         special = {t["id"] for t in file["added_tokens"]}
         tokens = {i: bytes(map(letters.__getitem__, t)) for t, i in file["model"]["vocab"].items() if i not in special}
         self.encode_a = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks={t: i for i, t in tokens.items()},
@@ -85,8 +78,8 @@ class Aligner:
         ids = range(max(len(self.a.length), len(self.b.length)))
         self.written = _Vocabulary([f"{i}{mark}".encode() for i in ids for mark in MARKS])
 
-    def words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words of the texts, each with the space before it, and how many precede each text (``n + 1``)."""
+    def words(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The distinct words of the texts, each with the space before it, which each one is, and how many precede each text."""
         data, off = utf8(texts)
         full = np.diff(off) > 0
         begins = off[:-1][full]
@@ -97,7 +90,7 @@ class Aligner:
             first[1:] = (data[1:] == 0x20) & _closed(data)[:-1]
         first[begins] = True
         starts = np.flatnonzero(first)
-        return cut_words(data, starts), np.searchsorted(starts, off + np.append(0, np.cumsum(full)))
+        return *cut_words(data, starts), np.searchsorted(starts, off + np.append(0, np.cumsum(full)))
 
     def align(self, words: list[str]) -> Alignment:
         """The groups of words that begin with a space, by both tokenizers."""
@@ -208,9 +201,9 @@ def _count_pairs(files: tuple[str, str]):
 
         for batch in batches:
             for part in slices(batch, "text"):
-                words, before = both.words(part["text"])
-                place, (whole, (per, keys)) = table.look_up(words.dictionary.to_pylist())
-                place = place[np.asarray(words.indices)]
+                distinct, word, before = both.words(part["text"])
+                place, (whole, (per, keys)) = table.look_up(distinct)
+                place = place[word]
                 text = np.repeat(np.arange(part.num_rows), np.diff(before))
                 kept = (_per_text(~whole[place], before) == 0)[text]
                 # Each word once a text, then each pair once a text.
@@ -259,9 +252,9 @@ def _measure(files: tuple[str, str], same: np.ndarray, best: np.ndarray, keys: n
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch, "text"):
-                words, before = both.words(part["text"])
-                place, (whole, totals, (size, written), (per, key), (_, links)) = table.look_up(words.dictionary.to_pylist())
-                place = place[np.asarray(words.indices)]
+                distinct, word, before = both.words(part["text"])
+                place, (whole, totals, (size, written), (per, key), (_, links)) = table.look_up(distinct)
+                place = place[word]
                 kept = _per_text(~whole[place], before) == 0
                 sums = _per_text(totals[place], before) * kept[:, None]
                 groups = memoryview(written[ranges((np.cumsum(size) - size)[place], size[place])])

@@ -1,10 +1,12 @@
-"""Token ids of whole texts with a public tokenizer, each distinct word encoded once per task."""
+"""Token ids of whole texts with a public tokenizer, nearly all words encoded once per task."""
 
 from __future__ import annotations
 
 import os
 import re
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -12,21 +14,22 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shardfit.llm.columnar import WORD_SPACE, ranges, utf8, words
+from shardfit.llm.word_table import WordTable, byte_letters, cut_words
 
-KEPT_WORDS = 100_000
 ENCODED_AT_ONCE = 1_000
 _LETTER, _MARK = 1, 4
 _KIND = np.zeros(256, np.uint8)
 _KIND[[*range(ord("a"), ord("z") + 1)]] = _LETTER
 _KIND[[*b".,;:!?*#$%&|"]] = _MARK
+_SPELLED = {byte: letter for letter, byte in byte_letters().items()}
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space and never joins tokens across it.
 
-    Such a tokenizer gives a text the ids of its white-space separated words, one after another.  Words are
-    looked up in a table of at most ``KEPT_WORDS`` words and those of the texts at hand.  The tokenizer's special
-    tokens, where a text spells them out, are words of their own with their own ids.
+    Such a tokenizer gives a text the ids of its white-space separated words, one after another, so each word that comes up
+    again is encoded once.  The tokenizer's special tokens, where a text spells them out, are words of their own with
+    their own ids.
     """
 
     def __init__(self, path: str):
@@ -38,27 +41,22 @@ class WordTokenizer:
         self.special = "|".join(re.escape(t) for t in sorted(special, key=len, reverse=True))
         self.special_ids = {t.upper(): i for t, i in special.items()}
         self.tokenizer.encode_special_tokens = True
-        self._clear()
+        self.model = self.tokenizer.model
 
-    def _clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.pool = np.zeros(0, np.uint32)
-        self.start = np.zeros(0, np.int64)
-        self.length = np.zeros(0, np.int64)
+    def table(self) -> WordTable:
+        """A table of encoded words for ``encode``, to be kept as long as a task runs."""
+        return WordTable(self._ids)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, table: WordTable) -> tuple[np.ndarray, np.ndarray]:
         """All ids and the ``n + 1`` offsets of the texts in them; a null text has none."""
         data, off = utf8(self._lower(texts))
         first, words_before = self._split(data, off)
-        letters_before = np.cumsum(~WORD_SPACE[data])
-        word_ends = np.append(letters_before[first] - 1, np.count_nonzero(~WORD_SPACE[data]))
-        letters = data[~WORD_SPACE[data]]
-        spelled = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(word_ends), pa.py_buffer(letters))
-        distinct = spelled.dictionary_encode()
-        at = self._slots(distinct.dictionary.to_pylist())[np.asarray(distinct.indices)]
-        length = self.length[at]
-        ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(length)])
-        return self.pool[ranges(self.start[at], length)], ends[words_before]
+        seen = ~WORD_SPACE[data]
+        distinct, word = cut_words(data[seen], np.cumsum(seen)[first] - 1)
+        place, ((length, pool),) = table.look_up(distinct)
+        place = place[word]
+        length, start = length[place], (np.cumsum(length) - length)[place]
+        return pool[ranges(start, length)], np.append(0, np.cumsum(length))[words_before]
 
     def _lower(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case (ASCII), with special tokens in upper case between spaces."""
@@ -80,25 +78,26 @@ class WordTokenizer:
         first = np.flatnonzero(begins)
         return first, np.searchsorted(first, off)
 
-    def _slots(self, spelled: list[str]) -> np.ndarray:
-        if len(self.known) > KEPT_WORDS:
-            self._clear()
-        known = self.known
-        new = [w for w in spelled if w not in known]
-        if new:
-            # An encoding is far larger than its ids, so only a few are held at once.
-            ids = [e.ids for i in range(0, len(new), ENCODED_AT_ONCE)
-                   for e in self.tokenizer.encode_batch_fast(new[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
-            ids = [[self.special_ids[w]] if w in self.special_ids else x for w, x in zip(new, ids)]
-            length = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for x in ids for i in x), np.uint32, int(length.sum()))
-            self.start = np.append(self.start, len(self.pool) + np.cumsum(length) - length)
-            self.length, self.pool = np.append(self.length, length), np.append(self.pool, flat)
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-        return np.fromiter(map(known.__getitem__, spelled), np.int64, len(spelled))
+    def _ids(self, spelled: list[str]) -> list:
+        """The ids of distinct words.
+
+        A word of letters in lower case passes the tokenizer's first steps as it is, so its model can take it directly.
+        """
+        ids: list[list[int] | None] = []
+        for w in spelled:
+            plain = w.isalpha() and (w.isascii() or w == w.lower() and is_normalized("NFC", w))
+            ids.append([t.id for t in self.model.tokenize(w if w.isascii() else "".join(map(_SPELLED.__getitem__, w.encode())))] if plain
+                       else [self.special_ids[w]] if w in self.special_ids else None)
+        left = [k for k, x in enumerate(ids) if x is None]
+        # An encoding is far larger than its ids, so only a few are held at once.
+        for i in range(0, len(left), ENCODED_AT_ONCE):
+            some = left[i:i + ENCODED_AT_ONCE]
+            for k, e in zip(some, self.tokenizer.encode_batch_fast([spelled[k] for k in some], add_special_tokens=False)):
+                ids[k] = e.ids
+        return [(np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter(chain.from_iterable(ids), np.uint32))]
 
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a file, kept with its words for the later tasks of the same Python worker."""
+    """The tokenizer of a file, kept for the later tasks of the same Python worker."""
     return WordTokenizer(path)

@@ -11,11 +11,19 @@ KEPT_WORDS = 250_000
 KEPT_LETTERS = 12 * KEPT_WORDS
 
 
-def cut_words(data: np.ndarray, starts: np.ndarray) -> pa.DictionaryArray:
-    """The words that begin at ``starts`` and end where the next one begins."""
+def cut_words(data: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct words among those that begin at ``starts`` and end where the next one begins, and which each one is."""
     ends = np.append(starts, len(data)).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data)))
-    return words.dictionary_encode()
+    distinct = words.dictionary_encode()
+    return distinct.dictionary.to_numpy(zero_copy_only=False).tolist(), distinct.indices.to_numpy()
+
+
+def byte_letters() -> dict[str, int]:
+    """The letters in which a byte-level vocabulary spells bytes: visible ones stand for themselves, the rest follow from 256."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
 class WordTable:

@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from shardfit.llm.mixing import mix_sources, mixed_documents
-from shardfit.llm.packing import pack_documents
+from shardfit.llm.packing import pack_documents, pack_sequences
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [None, "", "Hello, wörld! it's 12 o'clock.", "naïve€, café... a.b!c   x", "<|endoftext|> word", "A<|startoftext|>B.<|endoftext|><|EndOfText|>", "the cat " * 900] * 4
@@ -27,6 +27,19 @@ def test_every_token_is_packed_once(spark):
     assert got.sequence_id.nunique() <= got.length.sum() / 512 + 2
 
 
+def test_sequences_give_back_the_ids(spark):
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, bin int").repartition(3)
+    tokenizer, found = Tokenizer.from_file(TOKENIZER), {}
+    for r in pack_sequences(docs, TOKENIZER, capacity=512).collect():
+        assert 0 < len(r.tokens) <= 512 and r.starts[0] == 0
+        for doc, a, b in zip(r.doc_ids, r.starts, [*r.starts[1:], len(r.tokens)]):
+            found.setdefault(doc, []).append(r.tokens[a:b])
+    for i, text in enumerate(TEXTS):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        assert sorted(map(tuple, found[i])) == sorted(tuple(ids[k:k + 512]) for k in range(0, len(ids), 512))
+    assert pack_sequences(docs.limit(0), TOKENIZER).count() == 0
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i * 7 % 90), ["a", "b", "c", None][i % 4]) for i in range(800)] + [(900, None, "a"), (901, "", "z")]
     docs = spark.createDataFrame(rows + rows[:2], "doc_id long, text string, source string")
