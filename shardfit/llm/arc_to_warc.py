@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FIELDS = {1: 5, 2: 10}
@@ -94,15 +94,16 @@ def read_arc(archives: DataFrame) -> DataFrame:
     return archives.select("archive", "content").mapInArrow(run, RECORDS)
 
 
-def to_warc(archives: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
+def to_warc(archives: DataFrame, min_revisit_bytes: int = 0, first_by: Column | None = None) -> DataFrame:
     """One WARC record per ARC record: ``record_id``, ``type`` and ``record`` (its bytes).
 
     Of records with equal payloads of at least ``min_revisit_bytes`` bytes, the earliest (then the first by URL,
     archive and place) is written in full and the others as revisits of it.  Full records are responses where
-    the block is an HTTP message, else resources.
+    the block is an HTTP message, else resources.  ``first_by`` may name something else of a record that decides which of
+    equal ones is written in full (the least; ties as above).
     """
-    records = read_arc(archives)
-    order = ["date", "url", "archive", "offset"]
+    records = read_arc(archives).withColumn("first_by", F.lit(0) if first_by is None else first_by)
+    order = ["first_by", "date", "url", "archive", "offset"]
     first = (records.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
              .agg(F.min(F.struct(*order, "record_id")).alias("first")))
     rows = records.join(first.hint("shuffle_hash"), "digest", "left")
@@ -130,14 +131,25 @@ def to_warc(archives: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
         "record_id", "type", F.concat(F.encode(head, "UTF-8"), "block", F.lit(b"\r\n\r\n")).alias("record"))
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member, without its last byte, which is always 0.
+
+    That byte is the highest of the record's length.  A record long enough for another value gets an empty member behind it.
+    """
+    for batch in batches:
+        packed = [gzip.compress(r, 6, mtime=0) for r in batch["record"].to_pylist()]
+        packed = [p if p[-1] == 0 else p + gzip.compress(b"", mtime=0) for p in packed]
+        yield pa.RecordBatch.from_arrays([pa.array([p[:-1] for p in packed], pa.binary())], ["member"])
+
+
 def write_warc(records: DataFrame, path: str, records_per_file: int = 20_000) -> None:
-    """Writes WARC records as gzip files through Spark's committed writer, so that lost tasks leave nothing behind.
+    """Writes WARC records as gzip files, one member a record, so that tools can seek to each.
 
-    The text writer copies bytes as they are and adds the last line feed of each record.
+    Spark's committed text writer copies the bytes as they are and ends each row with the member's last byte, so lost tasks
+    leave nothing behind.
     """
-    text = F.expr("cast(substring(record, 1, length(record) - 1) as string)")
-    (records.select(text.alias("record")).write.option("compression", "gzip").option("lineSep", "\n")
-     .option("maxRecordsPerFile", records_per_file).text(path))
+    (records.select("record").mapInArrow(_members, "member binary").select(F.col("member").cast("string"))
+     .write.option("compression", "none").option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path))
 
 
 WARC_RECORDS = ("record_id string, type string, url string, refers_to string, payload_digest string, "
@@ -186,5 +198,7 @@ def with_originals(records: DataFrame) -> DataFrame:
     full = records.where(F.col("type") != "revisit").select(
         F.col("record_id").alias("refers_to"), F.col("http_head").alias("original_head"),
         F.col("payload_bytes").alias("original_bytes"))
-    return records.join(full, "refers_to", "left").withColumn(
+    # Only revisits refer to anything, so the other records needn't move.
+    again = records.where(F.col("type") == "revisit").join(full, "refers_to", "left").withColumn(
         "payload_bytes", F.coalesce("payload_bytes", "original_bytes")).drop("original_bytes")
+    return again.unionByName(records.where(F.col("type") != "revisit").withColumn("original_head", F.lit(None).cast("string")))

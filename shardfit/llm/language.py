@@ -142,12 +142,16 @@ def identify_languages(rows: DataFrame, languages: list[str], model: TextModel,
     its first subtag.  Adds ``language``, ``probability``, ``text_language`` (by text alone) and ``kept``:
     whether ``probability`` is at least ``least`` and the text, if any, is about as likely as known texts of the
     language.  So texts in none of ``languages`` aren't kept.  Ties go to the first language by name.  A row without
-    any evidence has neither language nor probability and isn't kept.  Each row's own text is left out of its host's sums.
+    any evidence has neither language nor probability and isn't kept, nor has any row without ``languages``.  Each row's own text is left out of its host's sums.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     n = len(languages)
     keys = [c for c in rows.columns if c not in OWN_COLUMNS]
     types = dict(rows.dtypes)
+    if not languages:
+        none = lambda t: F.lit(None).cast(t)
+        return rows.select(*keys, none("string").alias("language"), none("double").alias("probability"), none("string").alias("text_language"),
+                           F.lit(False).alias("kept"))
     schema = ", ".join([f"`{k}` {types[k]}" for k in keys] + ["evidence array<double>", "trigrams long"])
     text = F.coalesce("markup", F.lit(False))
     base = rows.withColumn("markup", text).mapInArrow(_text_evidence(model.table, keys), schema)

@@ -16,6 +16,7 @@ from shardfit.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP = 32
+REPEATS = 10_000  # equal rows that are written out at once
 CORRECTIONS = 3  # documents of each size class by which a source's last difference may be settled
 
 
@@ -92,15 +93,14 @@ def _join_source(rows: DataFrame, table: DataFrame) -> DataFrame:
     return rows.join(table.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
 
-def _settled(rounded: DataFrame, targets: DataFrame) -> DataFrame:
+def _settled(rounded: DataFrame, wanted: DataFrame) -> DataFrame:
     """Changes a few documents of a source by one copy where this brings its words nearer to the target.
 
     The last fraction of a source may belong to its longest document, so rounding it can miss by half of that.
     """
-    sums = rounded.groupBy("source").agg(F.sum(F.col("up") * F.col("size")).alias("got"), F.sum("size").alias("all"))
-    part = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    over = _join_source(sums, targets).select(
-        "source", (F.col("got") - F.col("all") * (part - F.floor(part))).alias("over"))
+    got = rounded.groupBy("source").agg(F.sum(F.col("up") * F.col("size")).alias("got"))
+    meant = wanted.groupBy("source").agg(F.sum(F.col("due") * F.col("size")).alias("meant"))
+    over = _join_source(got, meant).select("source", (F.col("got") - F.col("meant")).alias("over"))
     size_class = F.floor(F.log2("size"))
     picks = rounded.groupBy("source", "up", size_class.alias("class"), F.pmod("row", F.lit(CORRECTIONS)).alias("k")).agg(
         F.max(F.struct("size", "row", "doc_id")).alias("c"))
@@ -125,23 +125,29 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     ``source_targets`` for the targets.  Returns a row per document: ``row`` (a hash of all its columns, which only
     repeated rows share), ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken``
     (size times copies).  ``copies`` is the source's target over its size, rounded up or down, so never above ``most``
-    rounded up.  Documents without words get the copies due rounded down.  The result depends only on rows and seed.
+    rounded up.  Documents without words get the copies due rounded down.  Rows that repeat are rounded as one, with the copies
+    that all of them are due, and share these evenly.  The result depends only on rows and seed.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = docs.select(row_hash(docs).alias("row"), "doc_id", "source", size.alias("size")).checkpoint()
     targets = source_targets(sizes, weights, share, most)
-    due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    wanted = _join_source(sizes, targets)
-    wanted = wanted.withColumns({"whole": F.floor(due), "due": due - F.floor(due)})
-    rounded = (F.col("size") > 0) & (F.col("due") > 0)
-    ups = _settled(_rounded(wanted.where(rounded), seed), targets)
-    plain = wanted.where(~rounded).select("source", "row", "doc_id", "size", F.lit(0.0).alias("up"))
-    out = ups.select("source", "row", "doc_id", "size", "up").unionByName(plain)
-    out = _join_source(out, targets)
-    copies = (F.floor(due) + F.col("up")).cast("long")
-    return out.select("row", "doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                      (F.col("size") * copies).alias("taken"))
+    part = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    same = sizes.groupBy("row", "doc_id", "source", "size").agg(F.count("*").alias("times"))
+    due = F.when(F.col("size") > 0, F.col("times") * part).otherwise(F.col("times") * F.floor(part))
+    wanted = _join_source(same, targets).withColumn("all_due", due).withColumns(
+        {"whole": F.floor("all_due").cast("long"), "due": F.col("all_due") - F.floor("all_due")}).drop("all_due").checkpoint()
+    rounded = wanted.where("due > 0")
+    ups = _settled(_rounded(rounded, seed), rounded).select("row", F.col("up").cast("long").alias("up"))
+    out = wanted.join(ups, "row", "left").withColumn("total", F.col("whole") + F.coalesce("up", F.lit(0)))
+    columns = ["row", "doc_id", "source", "size", "source_size", "target"]
+    # A row that repeats very often is dealt to several tasks.
+    runs = F.explode(F.sequence(F.lit(0), F.floor((F.col("times") - 1) / REPEATS))).alias("run")
+    again = out.where("times > 1").select("*", runs).repartition("row", "run").withColumn("k", F.explode(F.sequence(
+        F.col("run") * REPEATS, F.least((F.col("run") + 1) * REPEATS, "times") - 1)))
+    share = F.floor(F.col("total") / F.col("times")) + (F.col("k") < F.col("total") % F.col("times")).cast("long")
+    shared = out.where("times = 1").select(*columns, F.col("total").alias("copies")).unionByName(again.select(*columns, share.alias("copies")))
+    return shared.withColumn("taken", F.col("size") * F.col("copies"))
 
 
 def row_hash(docs: DataFrame) -> Column:

@@ -21,6 +21,11 @@ SAMPLE = 40_000  # expected unlabelled documents that the classifiers learn from
 LABELLED = 20_000  # expected labelled ones
 ROUNDS = 4
 SURE = 0.95
+FIGURES = 10
+BUCKET_BITS = 7  # of hashes, for runs of bytes and for pairs of words
+BUCKETS = 1 << BUCKET_BITS
+FEATURES = FIGURES + 2 * BUCKETS
+_MIX = 0x9E3779B97F4A7C15
 LOST_GOOD = 3  # bad documents that may be kept rather than lose a good one
 _CLASSES = np.zeros((5, 256), bool)
 _CLASSES[0, ord("A"):ord("Z") + 1] = True
@@ -30,8 +35,20 @@ _CLASSES[3, [*b"!#$%&*+/<=>@[\\]^_`{|}~"]] = True
 _CLASSES[4, ord("\n")] = True
 
 
+def _shares(slot: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The roots of the shares of slots in each text, from the slots of all and how many precede each text."""
+    n = len(before) - 1
+    row = np.repeat(np.arange(n) * BUCKETS, np.diff(before))
+    counts = np.bincount(row + slot, minlength=n * BUCKETS).reshape(n, BUCKETS)
+    return np.sqrt(counts / np.maximum(np.diff(before), 1)[:, None])
+
+
 def text_features(texts: pa.Array) -> np.ndarray:
-    """Per text: shares of byte classes (their roots, as small shares tell most), length and variety of words, and words that repeat the one before."""
+    """What the text view of a document sees.
+
+    First come shares of byte classes (their roots, as small shares tell most), length and variety of words, and words that
+    repeat the one before; then the shares of hashed runs of three bytes, and of hashed pairs of words.
+    """
     data, off = utf8(texts)
     size = np.maximum(np.diff(off), 1)
     starts, ends, before = words(data, off)
@@ -45,7 +62,11 @@ def text_features(texts: pa.Array) -> np.ndarray:
     length = per(ends - starts, before) / n
     columns += [np.log1p(np.diff(before)), length, np.sqrt(per(same, before) / n), distinct / n ** 0.8,
                 per(np.minimum(ends - starts, 60) > 25, before) / n]
-    return np.column_stack(columns)
+    runs = (data[:-2].astype(np.uint32) << 16 | data[1:-1].astype(np.uint32) << 8 | data[2:]) * np.uint32(2654435761) if len(data) > 2 else data[:0]
+    at = np.minimum(off, len(runs))
+    pairs = (h[:-1] * np.uint64(3) + h[1:]) * np.uint64(_MIX) if len(h) > 1 else h[:0]
+    return np.column_stack([*columns, _shares(runs >> (runs.dtype.itemsize * 8 - BUCKET_BITS), at),
+                            _shares((pairs >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.minimum(before, len(pairs)))])
 
 
 def _about(source: list, lang: list, chars: list, rates: dict) -> np.ndarray:
@@ -56,12 +77,15 @@ def _about(source: list, lang: list, chars: list, rates: dict) -> np.ndarray:
                             np.log1p(n), np.log1p(n) ** 2, missing])
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Ridge logistic regression by Newton steps on standardised columns; weights for raw columns, bias last."""
+def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression by Newton steps on standardised columns; weights for raw columns, bias last.
+
+    The many columns behind the first ``FIGURES`` each tell little, and are held to small weights.
+    """
     mean, dev = x.mean(axis=0), x.std(axis=0) + 1e-9
     z = np.column_stack([(x - mean) / dev, np.ones(len(x))])
     b = np.zeros(z.shape[1])
-    penalty = np.append(np.full(x.shape[1], ridge), 1e-6)
+    penalty = np.append(np.where(np.arange(x.shape[1]) < FIGURES, 0.1, 1000.0), 1e-6)
     for _ in range(50):
         p = _sigmoid(z @ b)
         step = np.linalg.solve((z * (p * (1 - p) + 1e-9)[:, None]).T @ z + np.diag(penalty), z.T @ (y - p) - penalty * b)
@@ -115,7 +139,9 @@ def co_train(text: np.ndarray, source: list, lang: list, chars: list, labels: np
     held = known & (np.random.default_rng(seed).random(len(labels)) < 0.25)
     learn = known & ~held
     if len(np.unique(labels[learn])) < 2 or len(np.unique(labels[held])) < 2:
-        raise ValueError("quality training needs good and bad labelled documents, some of each held out")
+        if len(labels):
+            raise ValueError("quality training needs good and bad labelled documents, some of each held out")
+        return QualityModel(np.zeros(FEATURES + 1), np.zeros(6), np.zeros(3), {"source": {}, "lang": {}}, 0.0)
     rates = {}
     for name, values in (("source", source), ("lang", lang)):
         sums: dict = {}
@@ -144,16 +170,14 @@ def co_train(text: np.ndarray, source: list, lang: list, chars: list, labels: np
     return QualityModel(*fits, blend, rates, _least_error(p[held], labels[held]))
 
 
-FEATURES = 10
-
-
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int = ROUNDS,
                   labelled: int = LABELLED) -> QualityModel:
     """Co-trains on about ``labelled`` documents with labels and ``sample`` others, chosen by a hash of ``doc_id``.
 
     Only features of these reach the driver, one row an id; documents without an id aren't learned from.  Labels other
-    than 0 and 1 don't count; a document labelled both ways has no label.
+    than 0 and 1 don't count; a document labelled both ways has no label.  Without documents, the model keeps everything.
     """
+    docs = docs.select("doc_id", "source", "lang", "n_chars", "text")
     chance = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
     marks = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id")
              .agg(F.min("quality").alias("low"), F.max("quality").alias("high")).where("low = high")
@@ -167,19 +191,19 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, roun
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
-                x = text_features(piece["text"])
-                rows = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), FEATURES).cast(pa.list_(pa.float64()))
+            for piece in slices(batch, "text", 1 << 20):
+                x = text_features(piece["text"]).astype(np.float32)
+                rows = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), FEATURES).cast(pa.list_(pa.float32()))
                 yield pa.RecordBatch.from_arrays([piece["doc_id"], piece["source"], piece["lang"], piece["n_chars"], rows,
                                                   piece["quality"]], ["doc_id", "source", "lang", "n_chars", "x", "quality"])
 
     columns = ["source", "lang", "n_chars", "x", "quality"]
     rows = (chosen.select("doc_id", "source", "lang", F.col("n_chars").cast("long").alias("n_chars"), "text", "quality")
-            .mapInArrow(features, "doc_id long, source string, lang string, n_chars long, x array<double>, quality double")
+            .mapInArrow(features, "doc_id long, source string, lang string, n_chars long, x array<float>, quality double")
             .groupBy("doc_id").agg(F.min(F.struct(*columns)).alias("r")).select("doc_id", "r.*").toPandas())
     rows = rows.sort_values("doc_id", kind="stable")
     plain = lambda c: [None if v != v else v for v in rows[c]]
-    return co_train(np.vstack(rows["x"]), plain("source"), plain("lang"), plain("n_chars"), rows["quality"].to_numpy(float), rounds)
+    return co_train(np.vstack(rows["x"]) if len(rows) else np.zeros((0, FEATURES)), plain("source"), plain("lang"), plain("n_chars"), rows["quality"].to_numpy(float), rounds)
 
 
 SCORES = "doc_id long, probability double, kept boolean"
@@ -193,7 +217,7 @@ def score_quality(docs: DataFrame, model: QualityModel, keep_columns: bool = Fal
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", 1 << 20):
                 about = _about(*(piece[c].to_pylist() for c in ("source", "lang", "n_chars")), model.rates)
                 p = model.probability(text_features(piece["text"]), about)
                 kept = p >= model.threshold

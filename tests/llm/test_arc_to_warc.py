@@ -2,6 +2,8 @@
 
 import gzip
 import io
+import random
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -61,5 +63,25 @@ def test_files_are_plain_warc(spark, out_dir):
     assert fields["warc-date"] == "2001-02-03T04:05:06Z" and block == _page(b"hello")
 
 
+def test_each_record_is_a_gzip_member(spark, out_dir):
+    noise = random.Random(1).randbytes(17 << 20)  # long enough for the highest byte of its length to count
+    rows = [("a", V1 + _v1(b"http://x/", b"20010203040506", _page(b"hello")) + _v1(b"http://x/long", b"20010203040506", _page(noise))
+             + _v1(b"http://x/2", b"20010203040506", _page(b"more")), None)]
+    assert _convert(spark, rows, out_dir + "/w")["http://x/long"].payload_digest == sha1_base32(noise)
+    data, found = b"".join(f.content for f in spark.read.format("binaryFile").load(out_dir + "/w").collect()), []
+    while data:
+        member = zlib.decompressobj(31)
+        found += [fields["warc-target-uri"] for fields, _ in warc_records(io.BytesIO(member.decompress(data)))]
+        assert member.eof and len(found) == len(set(found))
+        data = member.unused_data
+    assert sorted(found) == ["http://x/", "http://x/2", "http://x/long"]
+
+
+def test_another_order_of_originals(spark, out_dir):
+    rows = [("a", V1 + b"".join(_v1(b"http://x/%d" % i, b"2001010100000%d" % i, _page(b"ab")) for i in range(3)), None)]
+    got = _convert(spark, [*rows, rows[0]], out_dir + "/w", first_by=-F.substring("url", -1, 1).cast("int"))
+    assert {u: r.type for u, r in got.items()} == {"http://x/0": "revisit", "http://x/1": "revisit", "http://x/2": "response"}
+
+
 def test_no_archives(spark, out_dir):
     assert _convert(spark, [], out_dir + "/w") == {}

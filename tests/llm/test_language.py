@@ -50,3 +50,11 @@ def test_unknown_languages_and_gibberish_are_not_kept(spark, sf0001):
     got = {r.id: r for r in identify_languages(spark.createDataFrame(rows, ROWS), names, model).collect()}
     assert not any(r.kept for r in got.values())
     assert got[4].language is None and got[5].language is None and got[5].probability is None
+
+
+def test_no_documents_and_no_languages(spark):
+    rows = spark.createDataFrame([], "doc_id long, text string, language string, markup boolean, declared string, host string")
+    languages, model = train_text_model(rows)
+    some = spark.createDataFrame([(1, "some text", False, None, "h")], "doc_id long, text string, markup boolean, declared string, host string")
+    assert identify_languages(rows.drop("language"), languages, model).count() == 0
+    assert [(r.language, r.kept) for r in identify_languages(some, languages, model).collect()] == [(None, False)]

@@ -51,3 +51,14 @@ def test_mix_meets_its_targets(spark):
     assert got.sort_values(["doc_id", "row"]).taken.tolist() == mix_sources(docs.repartition(5)).toPandas().sort_values(["doc_id", "row"]).taken.tolist()
     assert mixed_documents(docs, mix).count() == got.copies.sum()
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_are_mixed_evenly(spark):
+    rows = [(1, "w " * 50, "a")] * 25_000 + [(i, "w " * 50, "a") for i in range(2, 40)] + [(i, "w " * 40, "b") for i in range(50, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix_sources(docs).toPandas()
+    assert len(got) == len(rows) and (got.taken <= 2 * got["size"]).all()
+    sums = got.groupby("source").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert ((sums.taken - sums.target).abs() <= 50).all()
+    copies = got[got.doc_id == 1].copies
+    assert len(copies) == 25_000 and copies.max() - copies.min() <= 1

@@ -3,10 +3,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shardfit.llm.quality import co_train, score_quality, train_quality
+from shardfit.llm.quality import co_train, score_quality, text_features, train_quality
 
 
 def test_accuracy_on_labels_it_has_not_seen(spark, sf001):
@@ -55,3 +56,25 @@ def test_labels_are_learned_from_however_many_documents_have_none(spark, sf001):
     model = train_quality(docs.unionByName(without_id), labels, sample=10)
     got = score_quality(docs, model).join(labels, "doc_id").toPandas()
     assert got.kept[got.quality == 1].mean() > 0.98 and got.kept[got.quality == 0].mean() < 0.2
+
+
+def test_empty_tables_and_clashing_names(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).withColumns({"quality": F.lit("x"), "x": F.lit(1)})
+    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
+    none = docs.limit(0)
+    assert score_quality(none, train_quality(none, labels), keep_columns=True).count() == 0
+    kept = score_quality(docs, train_quality(docs, labels), keep_columns=True)
+    assert kept.columns == docs.columns and 700 < kept.count() < docs.count()
+
+
+def test_words_alone_can_tell_quality():
+    # Texts and labels are made up: equal figures, other words.
+    rng = np.random.default_rng(6)
+    good = (rng.random(1500) < 0.7).astype(float)
+    vocabulary = [[a + b for a in "bdfg" for b in c] for c in ("aeio", "uyaw")]
+    texts = [" ".join(rng.choice(vocabulary[int(g)], 60)) for g in good]
+    x = text_features(pa.array(texts))
+    learn = np.where(np.arange(1500) < 1000, good, np.nan)
+    model = co_train(x, ["s"] * 1500, ["en"] * 1500, [180] * 1500, learn)
+    p = x[1000:] @ model.text[:-1] + model.text[-1]
+    assert ((p > 0) == (good[1000:] == 1)).mean() > 0.97
