@@ -63,7 +63,8 @@ class Split:
             self.rho, self.price = rho * factor, self.price / factor
 
     def row(self, gid: int, objective: float | None) -> tuple:
-        return gid, *self.history[-1], objective, self.done, [float(v) + 0.0 for v in self.sparse]
+        step, *figures = self.history[-1]
+        return gid, int(step), *map(float, figures), objective, bool(self.done), [float(v) + 0.0 for v in self.sparse]
 
 
 def _in_one_task(widths: dict[int, int], lam: float, max_iter: int, every: int):

@@ -1,11 +1,11 @@
-"""Ranks within keys, shards and order buckets without single-task windows.
+"""Shards and order buckets without single-task windows.
 
 A window ``partitionBy(key).orderBy(x)`` sends every row of a key to one
 task, and one key may hold a third of the data.  Instead rows are cut into
-order-preserving *buckets* (per-key approximate quantiles, two levels deep),
-each bucket is ranked by its own window task, and a small table of bucket
-totals supplies the offsets.  The result is exact; only the balance of the
-buckets depends on the quantile sketch.
+order-preserving *buckets*.  Bucket totals tell in which buckets a key's shards
+end, and only the ids in those are sorted, for the exact first row of each
+shard.  A row then finds its shard by comparing itself with these few rows,
+so rows with their features are never sorted or shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardfit.functions.columns import keyed_uniform
+from shardfit.session import ensure_checkpoint_dir
 
 
 def _bounds(df: DataFrame, keys: list[str], col: str, n: int, accuracy: int) -> DataFrame:
@@ -41,57 +42,53 @@ def order_buckets(df: DataFrame, keys: list[str], col: str, coarse: int = 32, fi
     return d2.withColumn(name, (F.col("_c") * F.lit(fine) + fine_idx).cast("int")).drop("_b", "_c")
 
 
-UNIFORM_BUCKETS = 1024
+UNIFORM_BUCKETS = 65_536
+SHUFFLE_SEED = 7
 
 
-def rank_within(df: DataFrame, keys: list[str], order: list[str], bucket_col: str | None = None,
-                rank: str = "rank", count: str = "n", uniform: bool = False) -> DataFrame:
-    """Adds a 0-based ``rank`` by ``order`` within each key, and the key's row count ``n``.
+def shard_columns(rows: DataFrame, keys: list[str], id_col: str, counts: dict[str, int], seed: int | None = SHUFFLE_SEED) -> DataFrame:
+    """Adds, for each name and ``K`` in ``counts``, the shard of each row among ``K`` near-equal ones of its key.
 
-    ``order`` must be a total order (end with a unique id).  Bucketing uses
-    ``bucket_col`` (default the first order column): by per-key quantiles, or,
-    when ``uniform`` (the column is a keyed uniform in (0, 1), balanced by
-    construction), by ``floor(u * 1024)`` with no quantile pass.
+    Rows are ordered by ``(u(seed, id), id)``, or by id without a seed; a shard has ``n div K`` rows, and the last one the
+    rest too.  Keys with fewer rows than the largest ``K`` are dropped.  Keys are datasets, few enough to broadcast a row of each.
     """
-    bcol = bucket_col or order[0]
-    if uniform:
-        b = df.withColumn("_bucket", F.least(F.floor(F.col(bcol) * UNIFORM_BUCKETS),
-                                             F.lit(UNIFORM_BUCKETS - 1)).cast("int"))
+    ensure_checkpoint_dir(rows.sparkSession)
+    place = F.struct(F.lit(0.0).alias("u") if seed is None else keyed_uniform(seed, id_col).alias("u"), F.col(id_col).alias("id"))
+    ids = rows.select(*keys, place.alias("_at")).checkpoint()
+    if seed is None:
+        ids = order_buckets(ids.withColumn("_id", F.col("_at.id")), keys, "_id", name="_bk")
     else:
-        b = order_buckets(df, keys, bcol, name="_bucket")
-    totals = b.groupBy(*keys, "_bucket").agg(F.count("*").alias("_cnt"))
-    w_off = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*keys)
-    offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_cnt").over(w_off), F.lit(0)).alias("_off"),
-                            F.sum("_cnt").over(w_all).alias(count))
-    w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    ranked = b.withColumn("_rn", F.row_number().over(w_in) - 1)
-    ranked = ranked.join(F.broadcast(offsets), keys + ["_bucket"])
-    return ranked.withColumn(rank, (F.col("_off") + F.col("_rn")).cast("long")).drop("_bucket", "_rn", "_off")
-
-
-def shard_of(rank: str, n: str, k: int | str) -> F.Column:
-    """``least(rank div (n div K), K - 1)``: K near-equal contiguous shards, the last takes the rest."""
-    kc = F.col(k) if isinstance(k, str) else F.lit(k)
-    return F.least(F.floor(F.col(rank) / F.floor(F.col(n) / kc)), kc - 1).cast("int")
+        ids = ids.withColumn("_bk", F.floor(F.col("_at.u") * UNIFORM_BUCKETS))
+    earlier = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (ids.groupBy(*keys, "_bk").agg(F.count("*").alias("_rows"))
+               .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
+    sizes = buckets.groupBy(*keys).agg(F.sum("_rows").alias("_n")).where(F.col("_n") >= max(counts.values()))
+    starts = [F.struct(F.lit(name).alias("name"), (s * F.floor(F.col("_n") / k)).alias("rank"))
+              for name, k in counts.items() for s in range(1, k)]
+    if starts:
+        cuts = sizes.select(*keys, F.explode(F.array(*starts)).alias("_c")).select(*keys, "_c.name", "_c.rank")
+        inside = (F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("_before") + F.col("_rows"))
+        cuts = buckets.join(F.broadcast(cuts), keys).where(inside).select(*keys, "_bk", "name", (F.col("rank") - F.col("_before")).alias("_r")).checkpoint()
+        within = Window.partitionBy(*keys, "_bk").orderBy("_at")
+        ranked = (ids.join(F.broadcast(cuts.select(*keys, "_bk").distinct()), [*keys, "_bk"])
+                  .select(*keys, "_bk", "_at", (F.row_number().over(within) - 1).cast("long").alias("_r")))
+        firsts = ranked.join(F.broadcast(cuts), [*keys, "_bk", "_r"])
+    else:
+        firsts = ids.limit(0).withColumn("name", F.lit(""))
+    points = firsts.groupBy(*keys).agg(*[F.collect_list(F.when(F.col("name") == name, F.col("_at"))).alias(f"_of_{name}") for name in counts])
+    table = sizes.join(points, keys, "left")
+    out = rows.join(F.broadcast(table), keys).withColumn("_at", place)
+    for name in counts:
+        out = out.withColumn(name, F.size(F.filter(F.coalesce(f"_of_{name}", F.array().cast(table.schema[f"_of_{name}"].dataType)),
+                                                   lambda c: c <= F.col("_at"))))
+    return out.select(*rows.columns, *counts)
 
 
 def shard_contiguous(rows: DataFrame, keys: list[str], id_col: str, k: int) -> DataFrame:
-    """Adds ``shard``: rows ranked by id cut into ``k`` contiguous shards; keys with fewer than ``k`` rows are dropped."""
-    r = rank_within(rows, keys, [id_col])
-    return r.filter(F.col("n") >= k).withColumn("shard", shard_of("rank", "n", k))
-
-
-SHUFFLE_SEED = 7
+    """Adds ``shard``: rows in id order cut into ``k`` contiguous shards; keys with fewer than ``k`` rows are dropped."""
+    return shard_columns(rows, keys, id_col, {"shard": k}, seed=None)
 
 
 def shard_shuffled(rows: DataFrame, keys: list[str], id_col: str, k: int, seed: int = SHUFFLE_SEED) -> DataFrame:
-    """Adds ``shard``: rows ranked by ``(u(seed, id), id)`` cut into ``k`` shards."""
-    r = rank_within(rows.withColumn("_u", keyed_uniform(seed, id_col)), keys, ["_u", id_col], uniform=True)
-    return r.filter(F.col("n") >= k).withColumn("shard", shard_of("rank", "n", k)).drop("_u")
-
-
-def shuffled_rank(rows: DataFrame, keys: list[str], id_col: str, seed: int = SHUFFLE_SEED) -> DataFrame:
-    """Adds ``rank`` by ``(u(seed, id), id)`` and ``n`` per key (for several shard counts at once)."""
-    return rank_within(rows.withColumn("_u", keyed_uniform(seed, id_col)), keys, ["_u", id_col],
-                       uniform=True).drop("_u")
+    """Adds ``shard``: rows in the order of ``(u(seed, id), id)`` cut into ``k`` shards."""
+    return shard_columns(rows, keys, id_col, {"shard": k}, seed)

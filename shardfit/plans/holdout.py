@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shardfit.functions.columns import keyed_uniform
 from shardfit.operators.evaluate import roc_auc, score
 from shardfit.operators.fitting import CellModel
-from shardfit.operators.ranking import shard_of, shuffled_rank
+from shardfit.operators.ranking import shard_columns
 from shardfit.plans.common import as_arrays, average_coefficients, evaluate_models, fit_keyed, fit_shared, fit_sharded, load_clean
 from shardfit.plans.fits import fit_bias_penalised, shard_fits
 from shardfit.session import JobScope, work_dir
@@ -107,17 +107,16 @@ SHARD_COUNTS = (1, 2, 4, 10, 20)
 def shard_count_sensitivity(spark: SparkSession, data_dir: str, counts=SHARD_COUNTS, lam: float = 1.0) -> DataFrame:
     """Averaged ridge model and its held-out ROC area for several shard counts (K = 1 is the global fit).
 
-    Rows are ranked once by ``(u(7, obs_id), obs_id)``; each row then belongs
-    to one shard per K, and all K x shard fits run in the same passes.
+    Rows are put in one shuffled order; each belongs to one shard per K, and
+    all K x shard fits run in the same passes.
     Output: ``dataset_id, shards, auc, max_gap`` (largest coefficient gap to K = 1).
     """
     with JobScope(spark) as job:
         clean = job.keep(load_clean(spark, data_dir))
         train = training_rows(clean)
-        ranked = shuffled_rank(train, ["dataset_id"], "obs_id").filter(F.col("n") >= max(counts))
         # Rows in the same shard for every K form a cell; a shard is a few cells.
-        names = [f"_of_{c}" for c in counts]
-        cells = ranked.select("dataset_id", "label", "features", *[shard_of("rank", "n", c).alias(n) for n, c in zip(names, counts)])
+        names = [f"of_{c}" for c in counts]
+        cells = shard_columns(train, ["dataset_id"], "obs_id", dict(zip(names, counts)))
 
         def shards(gr):
             out: dict[tuple, list[int]] = {}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shardfit.functions.columns import dot, logistic_loss, sigmoid, soft_threshold_array
 from shardfit.operators import evaluate as ev
 from shardfit.operators import kernels
+from shardfit.operators.moments import logistic_moments
 from shardfit.plans.common import load_clean, load_current_models
 from shardfit.session import JobScope, table, work_dir
 from shardfit.sources.models import check_models, valid_models
@@ -114,22 +115,23 @@ def _train_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_gradient(spark: SparkSession, data_dir: str, lam: float = 1.0) -> DataFrame:
     """``sum (s(m) - y) x_j + lam b_j`` per dataset and feature at the current model (``m = x.b + c``).
 
-    Per-feature partial sums are aggregated map-side (``posexplode`` then
-    ``groupBy``), so only (dataset, feature) partials are shuffled.  Datasets
+    NumPy adds up the rows of each partition, so the shuffle carries O(p) numbers per partition.  Datasets
     with a current model but no training rows get ``lam * b_j``.
     """
-    rows = _train_with_model(spark, data_dir)
-    m = dot("features", "coefs") + F.col("intercept")
-    r = rows.withColumn("_r", sigmoid(m) - F.col("label"))
-    sums = (r.select("dataset_id", F.posexplode("features").alias("pos", "x"), "_r")
-            .groupBy("dataset_id", (F.col("pos") + 1).cast("int").alias("feature"))
-            .agg(F.sum(F.col("_r") * F.col("x")).alias("_g")))
-    cur = load_current_models(spark, data_dir)
-    weights = cur.select("dataset_id", "model_id", F.posexplode("coefs").alias("pos", "b")).select(
-        "dataset_id", "model_id", (F.col("pos") + 1).cast("int").alias("feature"), "b")
-    return (weights.join(sums, ["dataset_id", "feature"], "left")
-            .select("dataset_id", "model_id", "feature",
-                    (F.coalesce("_g", F.lit(0.0)) + F.lit(lam) * F.col("b")).alias("gradient")))
+    cur, ids, rows = _numbered_models(spark, data_dir)
+    params = {i: (np.asarray(r.coefs, dtype=np.float64), float(r.intercept)) for i, r in enumerate(cur)}
+    sums = logistic_moments(rows, params, hessian=False)
+    out = [(r.dataset_id, r.model_id, j, float(g + lam * b)) for i, r in enumerate(cur)
+           for j, (b, g) in enumerate(zip(params[i][0], sums[i].grad if i in sums else np.zeros(len(r.coefs))), start=1)]
+    return spark.createDataFrame(out, "dataset_id bigint, model_id bigint, feature int, gradient double")
+
+
+def _numbered_models(spark: SparkSession, data_dir: str):
+    """The current models (a fixed-size table), their numbers, and the training rows with them."""
+    cur = load_current_models(spark, data_dir).collect()
+    ids = spark.createDataFrame([(r.dataset_id, i, r.model_id) for i, r in enumerate(cur)],
+                                "dataset_id bigint, gid int, model_id bigint")
+    return cur, ids, load_clean(spark, data_dir, "train").join(F.broadcast(ids), "dataset_id")
 
 
 def logistic_hessian(spark: SparkSession, data_dir: str, lam: float = 1.0) -> DataFrame:
@@ -138,12 +140,8 @@ def logistic_hessian(spark: SparkSession, data_dir: str, lam: float = 1.0) -> Da
     Partial sums come from a NumPy kernel per partition (``mapInArrow``), so
     the shuffle carries O(p^2) numbers per partition whatever the row count.
     """
-    cur = load_current_models(spark, data_dir).collect()   # the registry is a fixed-size table
-    gid_of = {r.dataset_id: i for i, r in enumerate(cur)}
+    cur, ids, train = _numbered_models(spark, data_dir)
     params = {i: (np.asarray(r.coefs, dtype=np.float64), float(r.intercept)) for i, r in enumerate(cur)}
-    ids = spark.createDataFrame([(r.dataset_id, i, r.model_id) for i, r in enumerate(cur)],
-                                "dataset_id bigint, gid int, model_id bigint")
-    train = load_clean(spark, data_dir, "train").join(F.broadcast(ids), "dataset_id")
     part = train.select("gid", "label", "features").mapInArrow(kernels.logistic_partials(params, True),
                                                                kernels.PARTIAL_SCHEMA)
     sums = part.groupBy("gid", "slot").agg(F.sum("value").alias("value"))

@@ -196,6 +196,20 @@ def test_fit_does_not_depend_on_partitioning_or_path(spark, sf001, in_task):
 PATHS = []
 
 
+def test_admm_traces_agree_in_tasks_and_in_passes(spark):
+    from shardfit.operators.admm import admm_traces
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 3))
+    y = (rng.random(300) < _sig(x @ [1.0, 0.0, -2.0])).astype(float)
+    rows = spark.createDataFrame([(i % 2, float(b), [float(v) for v in a]) for i, (a, b) in enumerate(zip(x, y))], "k int, label double, features array<double>")
+    gr = group_rows(rows.repartition(3), ["k"])
+    one, many = (admm_traces(gr, 1.0, 40, in_task_values=limit).toPandas().sort_values(["gid", "iteration"]) for limit in (10**9, 0))
+    gr.unpersist()
+    assert len(one) == len(many) and (one.converged.to_numpy() == many.converged.to_numpy()).all()
+    for c in ("r_primal", "r_dual", "rho", "objective"):
+        assert np.allclose(one[c].astype(float), many[c].astype(float), atol=1e-8, equal_nan=True)
+
+
 def test_admm_trace_reaches_the_lasso_optimum(spark, sf001):
     tr = fits.admm_trace(spark, sf001).toPandas()
     per = fits.shard_coefficients(spark, sf001).toPandas()
