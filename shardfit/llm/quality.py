@@ -22,7 +22,7 @@ LABELLED = 20_000  # expected labelled ones
 ROUNDS = 4
 SURE = 0.95
 FIGURES = 10
-BUCKET_BITS = 7  # of hashes, for runs of bytes and for pairs of words
+BUCKET_BITS = 5  # of hashes, for runs of bytes and for pairs of words
 BUCKETS = 1 << BUCKET_BITS
 FEATURES = FIGURES + 2 * BUCKETS
 _MIX = 0x9E3779B97F4A7C15
