@@ -29,10 +29,13 @@ FAN_IN = 16
 OPEN_BINS = 5_000
 PIECES_AT_ONCE = 500_000
 HELD_ID_BYTES = 24 << 20
+SLACK = 0.01
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, bin long, bin_offset long, "
           "fill long, node long")
 _NAMES = [c.split()[0] for c in PIECES.split(", ")]
+BINS = "bin long, fill long, node long, tokens array<int>, doc_ids array<long>, starts array<int>"
+_BIN_NAMES = [c.split()[0] for c in BINS.split(", ")]
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,10 +78,11 @@ def _pieces(docs: pa.RecordBatch, encode: Callable, capacity: int) -> list[np.nd
     return [doc, piece, start, length, crc, tokens]
 
 
-def _pack_locally(path: str, capacity: int, keep_ids: bool):
-    """Tokenizes and packs a partition; bins are numbered apart for every partition."""
-    names = [*_NAMES, "ids"] if keep_ids else _NAMES
+def _pack_locally(path: str, capacity: int, whole_bins: bool):
+    """Tokenizes and packs a partition; bins are numbered apart for every partition.
 
+    Gives a row of ``PIECES`` for each piece, or one of ``BINS``, with all its tokens, for each bin.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node = TaskContext.get().partitionId()
         tokenizer = word_tokenizer(path)
@@ -91,18 +95,27 @@ def _pack_locally(path: str, capacity: int, keep_ids: bool):
             piece, start, length, crc = (np.concatenate([h[k] for h in held]) for k in range(1, 5))
             bins, offsets = best_fit(length, capacity)
             fill = np.bincount(bins, length).astype(np.int64)[bins]
+            begins = np.cumsum(length) - length
+            if whole_bins:
+                order = np.lexsort((offsets, bins))
+                ids, length, offsets = ids.take(pa.array(order)), length[order], offsets[order]
+                tokens = np.concatenate([h[5] for h in held]).view(np.int32)
+                tokens = tokens[ranges(begins[order], length)]
+                cuts = np.append(np.flatnonzero(offsets == 0), len(order)).astype(np.int32)
+                ends = np.append(0, np.cumsum(length))[cuts].astype(np.int32)
+                lists = lambda values, at: pa.ListArray.from_arrays(pa.array(at), values)
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(len(cuts) - 1) + first), pa.array(np.diff(ends).astype(np.int64)), pa.array(np.full(len(cuts) - 1, node)),
+                     lists(pa.array(tokens), ends), lists(ids, cuts), lists(pa.array(offsets.astype(np.int32)), cuts)], _BIN_NAMES)
             columns = [ids, pa.array(piece.astype(np.int32)), start, length, crc, bins + first, offsets, fill,
                        np.full(len(bins), node)]
-            if keep_ids:
-                ends = 4 * np.append(0, np.cumsum(length)).astype(np.int32)
-                columns.append(pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate([h[5] for h in held]))]))
-            return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
+            return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], _NAMES)
 
         for batch in batches:
             for part in slices(batch, "text"):
                 doc, *rest, tokens = _pieces(part, lambda texts: tokenizer.encode(texts, table), capacity)
-                held.append([part["doc_id"].take(pa.array(doc)), *rest, *([tokens.astype("<u4")] if keep_ids else [])])
-                count, size = count + len(doc), size + tokens.nbytes * keep_ids
+                held.append([part["doc_id"].take(pa.array(doc)), *rest, *([tokens] if whole_bins else [])])
+                count, size = count + len(doc), size + tokens.nbytes * whole_bins
                 if count >= PIECES_AT_ONCE or size >= HELD_ID_BYTES:
                     yield packed()
                     held, first, count, size = [], first + count, 0, 0
@@ -129,73 +142,65 @@ def _merge(capacity: int, nearly_full: int):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, slack: float = 0.01, keep_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, slack: float = SLACK) -> DataFrame:
     """Places every token of every document in a sequence of at most ``capacity`` tokens.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  A document is its token ids and one id 0, so a null or
     empty text has one token.  Only a document longer than a sequence is cut, into full pieces and a rest.
     Repeated rows are packed each.  Returns per piece ``doc_id``, ``piece``, ``start`` (its document's ids before
     it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``; the pieces of a sequence leave no gap.
-    Bins filled to ``1 - slack`` are final at once.  With ``keep_ids`` each piece comes with its token ids as bytes (``ids``, 32 bits each).
+    Bins filled to ``1 - slack`` are final at once.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     nearly_full = int(capacity * (1 - slack))
     # Written down before the tree reads it, since a bin's number depends on its partition.
-    local = docs.select("doc_id", "text").mapInArrow(_pack_locally(tokenizer_file, capacity, keep_ids), PIECES + ", ids binary" * keep_ids)
-    if keep_ids:  # as Parquet, which compresses the ids
-        path = f"{ensure_checkpoint_dir(docs.sparkSession)}/packed-{run_id()}"
-        local.write.parquet(path)
-        local = docs.sparkSession.read.parquet(path)
-    else:
-        local = local.checkpoint()
+    local = docs.select("doc_id", "text").mapInArrow(_pack_locally(tokenizer_file, capacity, False), PIECES).checkpoint()
+    moved = _joined_bins(local.where("bin_offset = 0"), capacity, nearly_full)
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    return local.join(moved, "bin", "left").select(
+        *columns, F.coalesce("sequence_id", "bin").alias("sequence_id"),
+        (F.col("bin_offset") + F.coalesce("shift", F.lit(0))).alias("offset"))
+
+
+def _joined_bins(bins: DataFrame, capacity: int, nearly_full: int) -> DataFrame:
+    """``bin``, ``sequence_id`` and ``shift``: where the bins that are not nearly full end up.
+
+    Takes ``node``, ``bin`` and ``fill``, a row for each bin, written down before.
+    """
     member = F.array(F.struct("bin", F.lit(0).cast("long").alias("shift")))
-    items = (local.where((F.col("fill") < nearly_full) & (F.col("bin_offset") == 0))
-             .select("node", "bin", "fill", member.alias("members"), F.lit(True).alias("open")))
-    nodes = (local.agg(F.max("node")).first()[0] or 0) + 1
+    items = bins.where(F.col("fill") < nearly_full).select("node", "bin", "fill", member.alias("members"), F.lit(True).alias("open"))
+    nodes = (bins.agg(F.max("node")).first()[0] or 0) + 1
     schema = "node long, bin long, fill long, members array<struct<bin: long, shift: long>>, open boolean"
     placed = []
-    while nodes > 1:
+    while True:
         nodes = -(-nodes // FAN_IN)
         items = (items.where("open").withColumn("node", F.floor(F.col("node") / FAN_IN)).groupBy("node")
                  .applyInPandas(_merge(capacity, nearly_full), schema)).checkpoint()
         placed.append(items.where(~F.col("open")) if nodes > 1 else items)
-    sequence = F.col("bin").alias("sequence_id")
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-    if not placed:
-        return local.select(*columns, sequence, F.col("bin_offset").alias("offset"))
+        if nodes == 1:
+            break
     moved = placed[0]
     for p in placed[1:]:
         moved = moved.unionByName(p)
-    moved = moved.select(sequence, F.explode("members").alias("m")).select("sequence_id", "m.bin", "m.shift")
-    return local.join(moved, "bin", "left").select(
-        *columns, F.coalesce("sequence_id", "bin").alias("sequence_id"),
-        (F.col("bin_offset") + F.coalesce("shift", F.lit(0))).alias("offset"))
-
+    return moved.select(F.col("bin").alias("sequence_id"), F.explode("members").alias("m")).select("sequence_id", "m.bin", "m.shift")
 
-SEQUENCES = "sequence_id long, tokens array<int>, doc_ids array<long>, starts array<int>"
 
-
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pieces = batch["pieces"]
-        ends, flat = pieces.offsets.to_numpy(), pieces.flatten()
-        _, at, data = flat.field("ids").buffers()
-        if not len(flat):
-            continue
-        at = np.frombuffer(at, np.int32)[flat.offset:flat.offset + len(flat) + 1] // 4
-        tokens = np.frombuffer(data, "<u4")[at[0]:at[-1]].astype(np.int32)
-        ends = ends - ends[0]
-        of = lambda values, cuts: pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), values)
-        yield pa.RecordBatch.from_arrays([batch["sequence_id"], of(pa.array(tokens), (at - at[0])[ends]), of(flat.field("doc_id"), ends),
-                                          of(flat.field("offset").cast(pa.int32()), ends)], ["sequence_id", "tokens", "doc_ids", "starts"])
-
-
-def pack_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
-    """The sequences of ``pack_documents``, ready to train on.
+def pack_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, slack: float = SLACK) -> DataFrame:
+    """Sequences of documents packed as by ``pack_documents``, ready to train on.
 
     Returns ``sequence_id``, ``tokens`` (the ids, at most ``capacity``), and for each piece of a document in it, in order,
-    its ``doc_ids`` and ``starts``, the places where they begin, at which attention may be cut.
+    its ``doc_ids`` and ``starts``, the places where they begin, at which attention may be cut.  Tasks write their bins as whole
+    sequences, and only the tokens of those that aren't nearly full move once more.
     """
-    placed = pack_documents(docs, tokenizer_file, capacity, keep_ids=True)
-    pieces = F.sort_array(F.collect_list(F.struct(F.col("offset"), F.col("doc_id"), F.col("ids"))))
-    return placed.groupBy("sequence_id").agg(pieces.alias("pieces")).mapInArrow(_joined, SEQUENCES)
+    nearly_full = int(capacity * (1 - slack))
+    path = f"{ensure_checkpoint_dir(docs.sparkSession)}/packed-{run_id()}"
+    docs.select("doc_id", "text").mapInArrow(_pack_locally(tokenizer_file, capacity, True), BINS).write.parquet(path)
+    bins = docs.sparkSession.read.parquet(path)
+    moved = _joined_bins(bins.select("node", "bin", "fill"), capacity, nearly_full)
+    columns = ["tokens", "doc_ids", "starts"]
+    parts = bins.where(F.col("fill") < nearly_full).join(moved, "bin").groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(F.struct("shift", *columns))).alias("parts"))
+    starts = F.transform("parts", lambda p: F.transform(p["starts"], lambda s: (s + p["shift"]).cast("int")))
+    joined = parts.select("sequence_id", F.flatten("parts.tokens").alias("tokens"), F.flatten("parts.doc_ids").alias("doc_ids"),
+                          F.flatten(starts).alias("starts"))
+    return bins.where(F.col("fill") >= nearly_full).select(F.col("bin").alias("sequence_id"), *columns).unionByName(joined)
