@@ -28,7 +28,7 @@ FAN_IN = 16
 # room in the emptiest bins, which are handed on.  The fuller ones beyond this number can't save a sequence.
 OPEN_BINS = 5_000
 PIECES_AT_ONCE = 500_000
-HELD_ID_BYTES = 24 << 20
+HELD_ID_BYTES = 6 << 20
 SLACK = 0.01
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, bin long, bin_offset long, "
@@ -112,7 +112,7 @@ def _pack_locally(path: str, capacity: int, whole_bins: bool):
             return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], _NAMES)
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 doc, *rest, tokens = _pieces(part, lambda texts: tokenizer.encode(texts, table), capacity)
                 held.append([part["doc_id"].take(pa.array(doc)), *rest, *([tokens] if whole_bins else [])])
                 count, size = count + len(doc), size + tokens.nbytes * whole_bins
