@@ -142,12 +142,12 @@ def _member(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (table[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-SETS = "doc_id long, n_shingles long, sum long, xor long, own double, firsts array<long>, tokens binary"
+SETS = "doc_id long, n_shingles long, sum long, xor long, own double, firsts array<long>, tokens binary, last long"
 
 
 def _describe(common: np.ndarray, least: Fraction):
     """Size, fingerprint, part of shingles that aren't common, first shingles under a few plain scrambles, and the
-    prefix under the first order, of each text."""
+    prefix under the first order with the place of its end, of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -156,17 +156,17 @@ def _describe(common: np.ndarray, least: Fraction):
                 rows = []
                 for a, b in zip(off[:-1].tolist(), off[1:].tolist()):
                     if a == b:
-                        rows.append((0, 0, 0, 0.0, [], b""))
+                        rows.append((0, 0, 0, 0.0, [], b"", 0))
                         continue
                     mine = np.sort(ranks[a:b])[:_prefix(b - a, least)]
                     firsts = [int(mix(sets[a:b] ^ salt).min().view(np.int64)) for salt in _STAR_SALTS]
                     own = mix(sets[a:b])
                     rows.append((b - a, int(own.sum().view(np.int64)), int(np.bitwise_xor.reduce(sets[a:b]).view(np.int64)),
-                                 float((ranks[a:b] >> np.uint64(56) == 0).mean()), firsts, _packed(mine)))
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.binary()]
+                                 float((ranks[a:b] >> np.uint64(56) == 0).mean()), firsts, _packed(mine), int(mine[-1])))
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.binary(), pa.int64()]
                 columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], *columns],
-                                                 ["doc_id", "n_shingles", "sum", "xor", "own", "firsts", "tokens"])
+                                                 ["doc_id", "n_shingles", "sum", "xor", "own", "firsts", "tokens", "last"])
 
     return run
 
@@ -227,8 +227,12 @@ def _in_all_orders(docs: DataFrame, pairs: DataFrame, common: np.ndarray, least:
 def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
     """Pairs of sets in different classes that share a prefix shingle under the first order and may be alike by size.
 
-    Takes ``doc_id``, ``n_shingles``, ``tokens`` and ``class``.
+    Takes ``doc_id``, ``n_shingles``, ``tokens``, ``last`` and ``class``.  A shared shingle makes a pair only if it can be the first
+    one of a similar pair: enough shingles must follow it in both sets.  In the set whose prefix ends first, those of its prefix that
+    no other class has in a prefix don't count, so a set with much text of its own meets few members of a large class.
     """
+    carried = ["class", "doc_id", "n_shingles", "last"]
+
     def spread(table: np.ndarray | None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -243,29 +247,34 @@ def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(token[first]), pa.array(kind[first])], ["token", "class"])
                     continue
                 kept = _member(table, (mix(token.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64))
-                at = pa.array(row[kept])
-                yield pa.RecordBatch.from_arrays([pa.array(token[kept]), *(batch[c].take(at) for c in ("class", "doc_id", "n_shingles"))],
-                                                 ["token", "class", "doc_id", "n_shingles"])
+                at = row[kept]
+                place = (np.arange(len(row)) - np.searchsorted(row, row))[kept]
+                alone = np.bincount(row[~kept], minlength=len(tokens))[at]
+                before = alone + np.arange(len(at)) - np.searchsorted(at, at)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(token[kept]), pa.array(place), pa.array(before), *(batch[c].take(pa.array(at)) for c in carried)],
+                    ["token", "place", "before", *carried])
 
         return run
 
     shared = (sets.select("tokens", "class").mapInArrow(spread(None), "token long, class long").groupBy("token")
               .agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("token").checkpoint())
     table = _token_membership(shared)
-    rows = sets.select("tokens", "class", "doc_id", "n_shingles").mapInArrow(
-        spread(table), "token long, class long, doc_id long, n_shingles long").join(shared, "token").checkpoint()
+    rows = sets.select("tokens", *carried).mapInArrow(
+        spread(table), "token long, place long, before long, " + ", ".join(f"{c} long" for c in carried)).join(shared, "token").checkpoint()
     # The largest class of a shingle is matched with the others only, never with itself.
     sizes = rows.groupBy("token", "class").agg(F.count("*").alias("n"))
     top = sizes.groupBy("token").agg(F.max(F.struct("n", "class")).alias("t")).select("token", F.col("t.class").alias("top"))
-    rows = rows.join(top, "token").select("token", "class", "doc_id", "n_shingles", (F.col("class") == F.col("top")).alias("largest"))
+    rows = rows.join(top, "token").withColumn("largest", F.col("class") == F.col("top")).drop("top")
     x, y = rows.where("not largest").alias("x"), rows.alias("y")
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
     alike = F.least(n, m) * least.denominator >= F.greatest(n, m) * least.numerator
     once = F.col("y.largest") | (F.col("x.doc_id") < F.col("y.doc_id"))
-    return (x.join(y, F.col("x.token") == F.col("y.token")).where((F.col("x.class") != F.col("y.class")) & once & alike)
-            .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-            .agg(F.count("*").alias("shared"), F.max(F.least(n, m)).alias("n_a"), F.max(F.greatest(n, m)).alias("n_b"))
-            .where(_enough(F.col("shared"), F.col("n_a"), F.col("n_b"), least)).select("a", "b"))
+    overlap = F.ceil((n + m) * least.numerator / F.lit(least.numerator + least.denominator))
+    first = ((F.col("x.place") + overlap <= n) & (F.col("y.place") + overlap <= m)
+             & F.when(F.col("x.last") <= F.col("y.last"), F.col("x.before") + overlap <= n).otherwise(F.col("y.before") + overlap <= m))
+    return (x.join(y, F.col("x.token") == F.col("y.token")).where((F.col("x.class") != F.col("y.class")) & once & alike & first)
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
 def _token_membership(tokens: DataFrame) -> np.ndarray:
@@ -319,7 +328,7 @@ def near_documents(docs: DataFrame, least: str = "0.75") -> DataFrame:
 
     members = full.join(first.select("doc_id").distinct(), "doc_id", "left_semi").join(
         classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", "tokens", F.coalesce("component", "doc_id").alias("class"))
+        "doc_id", "n_shingles", "tokens", "last", F.coalesce("component", "doc_id").alias("class"))
     pairs = _prefix_pairs(members, part).checkpoint()
     pairs = _in_all_orders(docs, pairs, common, part).checkpoint()
     more = _verified(docs, pairs, part)
