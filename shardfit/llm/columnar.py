@@ -6,8 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19  # numpy needs some 40 bytes for each of them, which a Python worker keeps
 LONG_SEGMENT = 1 << 16
 WORD_SPACE = np.zeros(256, bool)
 WORD_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -33,7 +34,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows whose ``column`` holds about ``limit`` bytes, one row at least."""
-    _, off = utf8(batch[column])
+    off = np.append(0, np.cumsum(pc.binary_length(batch[column]).fill_null(0)))
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(off, off[at] + limit, "right")) - 1)

@@ -29,7 +29,7 @@ COMMON = 8  # documents that share a shingle from which on it counts as common
 TABLE_BITS = 22
 FILTER_BITS = 24
 TOKEN_BYTES = 5
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 2_000_000
 _MULTIPLIERS = mix(np.arange(1, WORDS + 2, dtype=np.uint64)) | np.uint64(1)
 _SALTS = mix(np.arange(101, 101 + ORDERS, dtype=np.uint64))
 # Copies agree in most of their first shingles here, where common ones come as early as rare ones.
@@ -235,7 +235,7 @@ def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
 
     def spread(table: np.ndarray | None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (part for whole in batches for part in slices(whole, "tokens")):
                 tokens = [_unpacked(t) for t in batch["tokens"].to_pylist()]
                 row = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
                 token = np.concatenate(tokens) if tokens else np.zeros(0, np.int64)

@@ -200,7 +200,7 @@ def _count_pairs(files: tuple[str, str]):
             return pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32)), b, pa.array(n)], ["a", "b", "n"])
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 distinct, word, before = both.words(part["text"])
                 place, (whole, (per, keys)) = table.look_up(distinct)
                 place = place[word]
@@ -251,7 +251,7 @@ def _measure(files: tuple[str, str], same: np.ndarray, best: np.ndarray, keys: n
         table = WordTable(describe)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 distinct, word, before = both.words(part["text"])
                 place, (whole, totals, (size, written), (per, key), (_, links)) = table.look_up(distinct)
                 place = place[word]
