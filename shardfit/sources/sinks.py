@@ -69,10 +69,6 @@ def published_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     return sorted(os.path.basename(str(st.getPath().toString())) for st in fs.listStatus(path) if st.isDirectory())
 
 
-def has_published(spark: SparkSession, root: str, name: str) -> bool:
-    return bool(published_versions(spark, root, name))
-
-
 def read_all_published(spark: SparkSession, root: str, name: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """Union of every published version (for tables that grow by appending versions)."""
     versions = published_versions(spark, root, name)
