@@ -26,6 +26,7 @@ TOLERANCE = 1e-3
 MAX_ITER = 1000
 SD_FLOOR = 1e-6                      # a deviation below SD_FLOOR * (key's deviation) is degenerate
 COUNT_FLOOR = 1e-9                   # a component weight below this is degenerate
+PARTITION_ROWS = 2_000_000           # readings per cached partition of the histogram
 
 
 @dataclass
@@ -80,9 +81,9 @@ class MixtureData:
                                     readings.select(*keys).schema.add("gid", IntegerType()))
         hist = readings.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("cnt"))
         hist = join_small(hist, ids, keys, small_rows=len(self.groups)).select("gid", "value", "cnt")
-        # One partition per ~8M distinct (key, value) pairs keeps passes cheap.
-        self.partitions = max(1, -(-sum(self.n.values()) // 8_000_000))
-        self.hist = persist(hist.coalesce(self.partitions))
+        # Few partitions keep passes cheap.  They are made after the counting, which would else run in as few tasks.
+        self.partitions = max(1, -(-sum(self.n.values()) // PARTITION_ROWS))
+        self.hist = persist(hist.repartition(self.partitions, "gid", "value"))
 
     def unpersist(self):
         self.hist.unpersist()

@@ -86,3 +86,15 @@ def test_component_count_one_component_matches_numpy(spark, sf001):
             best = fitted.sort_values(["heldout_loglik", "components"], ascending=[False, True]).iloc[0]
             assert g[g.chosen].components.iloc[0] == best.components
         assert (g[g.status.isin(["degenerate", "constant"])].heldout_loglik.isna()).all()
+
+
+def test_values_are_counted_in_more_tasks_than_the_histogram_has_partitions(spark, capsys):
+    df = spark.createDataFrame([("a", i / 7) for i in range(100)], "series string, value double")
+    data = MixtureData(df, ["series"])
+    try:
+        assert data.hist.rdd.getNumPartitions() == data.partitions == 1
+        capsys.readouterr()
+        data.hist.explain()
+        assert "Coalesce" not in capsys.readouterr().out
+    finally:
+        data.unpersist()
