@@ -70,17 +70,16 @@ def fit_groups(rows: DataFrame, problems: dict[int, Problem], max_iter: int = 10
     """Minimise each group's objective; ``rows`` has ``gid``, ``label``, ``features``.
 
     Groups whose size (``n * p``, known from ``problems``) is at most
-    ``in_task_values`` run their whole fit in one ``applyInPandas`` task;
+    ``in_task_values`` run their whole fit in one ``applyInArrow`` task;
     the others advance together, one distributed pass per iteration.  Both
     apply ``newton.advance``, so the choice does not change the result.
     """
     results: dict[int, Fit] = {}
     small = [g for g, pr in problems.items() if pr.n * pr.p <= in_task_values and not record_history]
     if small:
-        fn = newton.newton_in_task({g: _spec(problems[g]) for g in small}, {g: problems[g].p for g in small},
-                                   max_iter, tol)
+        fn = newton.newton_in_task({g: _spec(problems[g]) for g in small}, max_iter, tol)
         sel = spread_groups(rows.filter(F.col("gid").isin(small)).select("gid", "label", "features"), "gid", len(small))
-        out = sel.groupBy("gid").applyInPandas(fn, newton.NEWTON_RESULT_SCHEMA).toPandas()
+        out = sel.groupBy("gid").applyInArrow(fn, newton.NEWTON_RESULT_SCHEMA).toPandas()
         for r in out.itertuples():
             results[int(r.gid)] = Fit(np.asarray(r.coef, dtype=np.float64), int(r.iterations), bool(r.converged))
     large = {g: pr for g, pr in problems.items() if g not in set(small)}
@@ -260,7 +259,7 @@ def fit_cell_models(gr: GroupedRows, models: list[CellModel], max_iter: int = 10
         cells = [(c, b) for c, b in block.items() if b in small]
         ids = gr.rows.sparkSession.createDataFrame(cells, "gid int, block int")
         rows = join_small(gr.rows.select("gid", "label", "features"), ids, "gid", small_rows=len(cells))
-        for r in spread_groups(rows, "block", len(of_block)).groupBy("block").applyInPandas(run, newton.NEWTON_RESULT_SCHEMA).toPandas().itertuples():
+        for r in spread_groups(rows, "block", len(of_block)).groupBy("block").applyInArrow(run, newton.NEWTON_RESULT_SCHEMA).toPandas().itertuples():
             fits[int(r.gid)] = Fit(np.asarray(r.coef, dtype=np.float64), int(r.iterations), bool(r.converged))
     large = {i: problems[i] for i, m in enumerate(models) if block[m.cells[0]] not in small}
     fits |= _fit_by_passes(gr.rows, large, max_iter, tol, partitions=gr.partitions, members=members)

@@ -98,37 +98,42 @@ def fit_local(x: np.ndarray, y: np.ndarray, spec: dict, max_iter: int, tol: floa
 NEWTON_RESULT_SCHEMA = "gid int, coef array<double>, iterations int, converged boolean"
 
 
+def columns_of(table) -> tuple[np.ndarray, np.ndarray]:
+    """The features of an Arrow table as a matrix, and its labels, without an object for each row."""
+    x = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table["features"].chunks]).astype(np.float64, copy=False)
+    return x.reshape(len(table), -1), table["label"].to_numpy().astype(np.float64, copy=False)
+
+
+def _result_table(fits: list[tuple[int, dict]]):
+    import pyarrow as pa
+
+    return pa.table({"gid": pa.array([g for g, _ in fits], pa.int32()),
+                     "coef": pa.array([[float(v) for v in st["result"]] for _, st in fits], pa.list_(pa.float64())),
+                     "iterations": pa.array([int(st["it"]) for _, st in fits], pa.int32()),
+                     "converged": pa.array([bool(st["converged"]) for _, st in fits], pa.bool_())})
+
+
 def models_in_task(cells: dict, specs: dict, max_iter: int, tol: float | tuple[float, float]):
-    """``applyInPandas`` function fitting all models of one small block of cells; ``cells[block]`` lists ``(model, gids)``."""
-    import pandas as pd
-
-    def run(pdf):
-        x = np.vstack(pdf["features"].to_numpy())
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        gid = pdf["gid"].to_numpy()
-        rows = []
-        for model, gids in cells[int(pdf["block"].iloc[0])]:
+    """``applyInArrow`` function fitting all models of one small block of cells; ``cells[block]`` lists ``(model, gids)``."""
+    def run(table):
+        x, y = columns_of(table)
+        gid = table["gid"].to_numpy()
+        fits = []
+        for model, gids in cells[table["block"][0].as_py()]:
             mine = np.isin(gid, gids)
             whole = mine.all()
-            st = fit_local(x if whole else x[mine], y if whole else y[mine], specs[model], max_iter, tol, specs[model]["start"])
-            rows.append((model, [float(v) for v in st["result"]], int(st["it"]), bool(st["converged"])))
-        return pd.DataFrame(rows, columns=["gid", "coef", "iterations", "converged"])
+            fits.append((model, fit_local(x if whole else x[mine], y if whole else y[mine], specs[model], max_iter, tol,
+                                          specs[model]["start"])))
+        return _result_table(fits)
 
     return run
 
 
-def newton_in_task(specs: dict, widths: dict, max_iter: int, tol: float):
-    """``applyInPandas`` function fitting one small group entirely inside its task."""
-    import pandas as pd
-
-    def run(pdf):
-        g = int(pdf["gid"].iloc[0])
-        p = widths[g]
-        x = np.vstack(pdf["features"].to_numpy()).reshape(len(pdf), p)
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        spec = specs[g]
-        st = fit_local(x, y, spec, max_iter, tol, spec.get("start"))
-        return pd.DataFrame([(g, [float(v) for v in st["result"]], int(st["it"]), bool(st["converged"]))],
-                            columns=["gid", "coef", "iterations", "converged"])
+def newton_in_task(specs: dict, max_iter: int, tol: float):
+    """``applyInArrow`` function fitting one small group entirely inside its task."""
+    def run(table):
+        g = table["gid"][0].as_py()
+        x, y = columns_of(table)
+        return _result_table([(g, fit_local(x, y, specs[g], max_iter, tol, specs[g].get("start")))])
 
     return run

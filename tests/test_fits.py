@@ -288,3 +288,12 @@ def test_lasso_gives_a_feature_without_values_no_weight(spark):
     frame = spark.createDataFrame(rows, "shard int, label double, features array<double>")
     got = {(r.shard, r.feature): r.coef for r in fit_keyed(frame, ["shard"], "shard int", l1=1.0).collect()}
     assert got[0, 2] == got[1, 2] == got[0, 3] == 0.0 and got[0, 1] > 0.5
+
+
+def test_rows_of_a_task_become_a_matrix_without_objects():
+    import pyarrow as pa
+    from shardfit.operators.newton import columns_of
+
+    part = pa.table({"label": [0.0, 1.0], "features": [[1.0, 2.0], [3.0, 4.0]]})
+    x, y = columns_of(pa.concat_tables([part, part.slice(1)]))
+    assert x.tolist() == [[1, 2], [3, 4], [3, 4]] and y.tolist() == [0, 1, 1]
