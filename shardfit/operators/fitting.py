@@ -122,8 +122,8 @@ def gradient_descent_groups(rows_for_step, problems: dict[int, Problem], step: f
                             ) -> dict[int, Fit]:
     """Decaying-step gradient descent on the mean loss plus ``reg/2 ||b||^2``.
 
-    ``rows_for_step(t)`` returns the rows of step ``t`` (all rows for full
-    batches, a keyed subset for mini-batches).  For ``t = 1, 2, ...``:
+    ``rows_for_step(t, groups)`` returns the rows of step ``t`` of the groups
+    still going (all rows for full batches, a keyed subset for mini-batches).  For ``t = 1, 2, ...``:
     ``h = step / sqrt(t)``, ``b <- (1 - h reg) b - h g`` with ``g`` the mean
     gradient over the step's rows; from ``t = 2`` the run stops once the
     change is below ``tol * max(||b||, 1)``.  An empty batch leaves ``b``
@@ -137,7 +137,7 @@ def gradient_descent_groups(rows_for_step, problems: dict[int, Problem], step: f
     t = 0
     while active and t < max_iter:
         t += 1
-        mom = logistic_moments(rows_for_step(t), {g: (beta[g], 0.0) for g in active}, hessian=False,
+        mom = logistic_moments(rows_for_step(t, sorted(active)), {g: (beta[g], 0.0) for g in active}, hessian=False,
                                partitions=partitions)
         h = step / np.sqrt(t)
         for g in list(active):
@@ -167,7 +167,7 @@ def gradient_descent_groups(rows_for_step, problems: dict[int, Problem], step: f
 
 
 # Bytes of cached rows per partition for the iterative passes.
-PARTITION_BYTES = 128 * 1024 * 1024
+PARTITION_BYTES = 32 * 1024 * 1024
 
 
 @dataclass
@@ -310,11 +310,21 @@ def descend_groups(gr: GroupedRows, step: float = 0.1, reg: float = 1.0, max_ite
                                bool(fin["converged"]), history=hist)
     if large:
         if batch_share is None:
-            def rows_for(t):
-                return gr.rows
+            # The same rows serve every step, so they are turned into blocks of numbers once.
+            blocks = persist(gr.rows.filter(F.col("gid").isin(list(large))).select("gid", "label", "features")
+                             .mapInArrow(kernels.row_blocks, kernels.BLOCK_SCHEMA))
+
+            def rows_for(t, groups):
+                return blocks.filter(F.col("gid").isin(groups))
         else:
-            def rows_for(t):
-                return gr.rows.filter(keyed_uniform(batch_seed + t, id_col) < F.lit(batch_share))
-        fits.update(gradient_descent_groups(rows_for, large, step=step, reg=reg, max_iter=max_iter, tol=tol,
-                                            partitions=gr.partitions))
+            blocks = None
+
+            def rows_for(t, groups):
+                return gr.rows.filter(F.col("gid").isin(groups)).filter(keyed_uniform(batch_seed + t, id_col) < F.lit(batch_share))
+        try:
+            fits.update(gradient_descent_groups(rows_for, large, step=step, reg=reg, max_iter=max_iter, tol=tol,
+                                                partitions=gr.partitions))
+        finally:
+            if blocks is not None:
+                blocks.unpersist()
     return fits

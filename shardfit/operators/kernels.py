@@ -37,8 +37,35 @@ def _matrix(feats, idx, p):
     return flat.reshape(len(idx), p)
 
 
-def logistic_partials(params: dict, hessian: bool, gid_col: str = "gid", label_col: str = "label",
-                      features_col: str = "features", members: dict | None = None):
+BLOCK_SCHEMA = "gid int, label binary, features binary"
+
+
+def row_blocks(batches):
+    """Kernel packing the rows of each group in a batch into one row: their labels, and their features row by row, as doubles."""
+    for b in batches:
+        if b.num_rows == 0:
+            continue
+        y, feats = b.column("label").to_numpy(zero_copy_only=False).astype(np.float64), b.column("features")
+        blocks = [(g, y[idx].tobytes(), feats.take(pa.array(idx)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).tobytes())
+                  for g, idx in _group_slices(b.column("gid").to_numpy(zero_copy_only=False))]
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in blocks], t) for k, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
+                                         names=["gid", "label", "features"])
+
+
+def _grouped(b, labels, features):
+    """Each group of a batch of rows or of blocks, with functions that give its features as a matrix and its labels."""
+    gids = b.column("gid").to_numpy(zero_copy_only=False)
+    if pa.types.is_binary(features.type):
+        for i, g in enumerate(gids):
+            yield (int(g), lambda p: np.frombuffer(features[i].as_buffer(), np.float64).reshape(-1, p),
+                   lambda: np.frombuffer(labels[i].as_buffer(), np.float64))
+        return
+    y = labels.to_numpy(zero_copy_only=False).astype(np.float64)
+    for g, idx in _group_slices(gids):
+        yield g, lambda p: _matrix(features, idx, p), lambda: y[idx]
+
+
+def logistic_partials(params: dict, hessian: bool, members: dict | None = None):
     """Kernel computing, per model, row count, summed log-loss, gradient and Hessian.
 
     ``params[model] = (beta, offset)``.  ``members[gid]`` lists the models that learn from a group's rows; without it
@@ -52,16 +79,12 @@ def logistic_partials(params: dict, hessian: bool, gid_col: str = "gid", label_c
         for b in batches:
             if b.num_rows == 0:
                 continue
-            gids = b.column(gid_col).to_numpy(zero_copy_only=False)
-            y_all = b.column(label_col).to_numpy(zero_copy_only=False).astype(np.float64)
-            feats = b.column(features_col)
-            for g, idx in _group_slices(gids):
+            for g, matrix, labels in _grouped(b, b.column("label"), b.column("features")):
                 models = [k for k in ((g,) if members is None else members.get(g, ())) if k in params]
                 if not models:
                     continue
                 p = params[models[0]][0].shape[0]
-                x = _matrix(feats, idx, p)
-                y = y_all[idx]
+                x, y = matrix(p), labels()
                 for k in models:
                     beta, off = params[k]
                     m = x @ beta + off
@@ -69,7 +92,7 @@ def logistic_partials(params: dict, hessian: bool, gid_col: str = "gid", label_c
                     a = acc.get(k)
                     if a is None:
                         a = acc[k] = [0.0, 0.0, np.zeros(p), np.zeros((p, p)) if hessian else None]
-                    a[0] += len(idx)
+                    a[0] += len(y)
                     a[1] += float(np.sum(np.logaddexp(0.0, m) - y * m))
                     a[2] += x.T @ (s - y)
                     if hessian:

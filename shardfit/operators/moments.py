@@ -48,7 +48,7 @@ def logistic_moments(rows: DataFrame, params: dict[int, tuple[np.ndarray, float]
     if not params:
         return {}
     clean = {int(g): (np.asarray(b, dtype=np.float64), float(o)) for g, (b, o) in params.items()}
-    part = rows.select("gid", "label", "features").mapInArrow(
+    part = rows.select("gid", "label", "features").mapInArrow(  # rows, or blocks of them as ``kernels.row_blocks`` makes
         kernels.logistic_partials(clean, hessian, members=members), kernels.PARTIAL_SCHEMA)
     per_partition = sum(_slots(b.shape[0], hessian) for b, _ in clean.values())
     if partitions is not None and partitions * per_partition <= DRIVER_COMBINE_LIMIT:

@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from shardfit.operators.fitting import Problem, coefficient_frame, fit_groups, group_rows
+from shardfit.operators.fitting import Problem, coefficient_frame, descend_groups, fit_groups, group_rows
 from shardfit.operators.solvers import SingularProblem
 from shardfit.plans import fits
 from shardfit.plans.common import load_clean
@@ -290,6 +290,33 @@ def test_lasso_gives_a_feature_without_values_no_weight(spark):
     assert got[0, 2] == got[1, 2] == got[0, 3] == 0.0 and got[0, 1] > 0.5
 
 
+def test_blocks_of_rows_give_the_same_derivatives():
+    """Packed rows stand for the rows themselves in every pass."""
+    import pyarrow as pa
+    from shardfit.operators import kernels
+
+    rng = np.random.default_rng(4)
+    gid = rng.integers(0, 2, 50)
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(gid, pa.int32()), pa.array(rng.integers(0, 2, 50).astype(float)), pa.array([list(rng.normal(size=2 + g)) for g in gid])],
+        ["gid", "label", "features"])
+    run = kernels.logistic_partials({0: (np.ones(2), 0.0), 1: (np.ones(3), 0.5)}, hessian=True)
+    (plain,), (packed,) = run([rows]), run(kernels.row_blocks([rows]))
+    assert plain["gid"] == packed["gid"] and plain["slot"] == packed["slot"]
+    assert np.allclose(plain["value"], packed["value"], rtol=1e-13)
+
+
+@pytest.mark.parametrize("share", [None, 0.5])
+def test_descent_agrees_in_tasks_and_in_passes(spark, share):
+    rng = np.random.default_rng(5)
+    rows = [(i, i % 2, float(rng.random() < 0.5), [float(v) for v in rng.normal(size=2 + i % 2)]) for i in range(200)]
+    gr = group_rows(spark.createDataFrame(rows, "obs_id long, dataset_id long, label double, features array<double>"), ["dataset_id"], keep=("obs_id",))
+    one, other = (descend_groups(gr, max_iter=12, batch_share=share, in_task_values=n) for n in (10**6, 0))
+    gr.unpersist()
+    for g in (0, 1):
+        assert np.allclose(one[g].coef, other[g].coef, atol=1e-12) and np.allclose(one[g].history, other[g].history, atol=1e-12)
+
+
 def test_rows_of_a_task_become_a_matrix_without_objects():
     import pyarrow as pa
     from shardfit.operators.newton import columns_of
