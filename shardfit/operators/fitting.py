@@ -292,7 +292,7 @@ def descend_groups(gr: GroupedRows, step: float = 0.1, reg: float = 1.0, max_ite
     ``applyInPandas`` task; the others iterate with distributed passes.
     Both apply the same rule, so the split does not change results.
     """
-    from shardfit.functions.columns import keyed_uniform
+    from shardfit.functions.columns import keyed_below
 
     small = [g for g in range(len(gr.groups)) if gr.sizes[g] * gr.widths[g] <= in_task_values]
     large = {g: Problem(p=gr.widths[g], n=gr.sizes[g]) for g in range(len(gr.groups)) if g not in set(small)}
@@ -320,7 +320,7 @@ def descend_groups(gr: GroupedRows, step: float = 0.1, reg: float = 1.0, max_ite
             blocks = None
 
             def rows_for(t, groups):
-                return gr.rows.filter(F.col("gid").isin(groups)).filter(keyed_uniform(batch_seed + t, id_col) < F.lit(batch_share))
+                return gr.rows.filter(F.col("gid").isin(groups)).filter(keyed_below(batch_seed + t, id_col, batch_share))
         try:
             fits.update(gradient_descent_groups(rows_for, large, step=step, reg=reg, max_iter=max_iter, tol=tol,
                                                 partitions=gr.partitions))

@@ -112,3 +112,11 @@ def test_contiguous_shard_sizes(spark):
 def test_libsvm_shape_uses_declared_width(spark, sf001):
     s = exports.libsvm_shape(spark, sf001).toPandas()
     assert (s.max_index <= s.declared_width).all() and (s.n_train + s.n_test == s.n_rows).all()
+
+
+def test_keyed_draws_below_a_share(spark):
+    from shardfit.functions.columns import keyed_below, keyed_uniform
+
+    ids = spark.range(3000)
+    for share in (0.0, 0.1, 0.25, 1.0):
+        assert ids.where(keyed_below(7, "id", share) != (keyed_uniform(7, "id") < share)).count() == 0
