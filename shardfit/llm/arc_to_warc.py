@@ -14,6 +14,7 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,12 +26,13 @@ FIELDS = {1: 5, 2: 10}
 _HEADER = {1: re.compile(rb"\S.* \S+ \d{8,14} \S+ \d+ *"),
            2: re.compile(rb"\S.* \S+ \d{8,14} \S+ \S+ \S+ \S+ \d+ \S+ \d+ *")}
 RECORDS = ("archive string, offset long, url string, ip string, date string, http boolean, "
-           "head binary, payload binary, digest string, record_id string, truncated boolean")
+           "head binary, payload binary, digest string, record_id string, truncated boolean, payload_bytes long")
 _RECORD_TYPES = pa.schema([
     ("archive", pa.string()), ("offset", pa.int64()), ("url", pa.string()), ("ip", pa.string()), ("date", pa.string()),
     ("http", pa.bool_()), ("head", pa.binary()), ("payload", pa.binary()), ("digest", pa.string()),
-    ("record_id", pa.string()), ("truncated", pa.bool_())])
+    ("record_id", pa.string()), ("truncated", pa.bool_()), ("payload_bytes", pa.int64())])
 BATCH_BYTES = 8 << 20
+READ_BYTES = 1 << 14
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -68,24 +70,28 @@ def arc_records(archive: str, content: bytes) -> Iterator[dict]:
             key = f"{archive}#{at}"
             yield {"archive": archive, "offset": at, "url": fields[0], "ip": fields[1], "date": iso_time(fields[2]),
                    "http": http, "head": block[:cut], "payload": block[cut:], "digest": sha1_base32(block[cut:]),
-                   "record_id": f"<{uuid.uuid5(uuid.NAMESPACE_URL, key).urn}>", "truncated": len(block) < length}
+                   "record_id": f"<{uuid.uuid5(uuid.NAMESPACE_URL, key).urn}>", "truncated": len(block) < length,
+                   "payload_bytes": len(block) - cut}
         else:
             length = 0
         at = start + length
 
 
-def read_arc(archives: DataFrame) -> DataFrame:
+def read_arc(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """Records of ARC files given as ``archive`` (name) and ``content`` (bytes; null counts as empty).
 
-    Several rows of equal name must be the same file, whose records then repeat.
+    Several rows of equal name must be the same file, whose records then repeat.  Without ``payloads`` these are null, for
+    callers that only need what is known about them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
             for name, content in zip(batch["archive"], batch["content"]):
                 for record in arc_records(name.as_py() or "", content.as_py() or b""):
+                    if not payloads:
+                        record["payload"] = None
                     rows.append(record)
-                    size += len(record["payload"]) + 200
+                    size += len(record["payload"] or b"") + 200
                     if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _RECORD_TYPES)
                         rows, size = [], 0
@@ -102,13 +108,14 @@ def to_warc(archives: DataFrame, min_revisit_bytes: int = 0, first_by: Column |
     the block is an HTTP message, else resources.  ``first_by`` may name something else of a record that decides which of
     equal ones is written in full (the least; ties as above).
     """
-    records = read_arc(archives).withColumn("first_by", F.lit(0) if first_by is None else first_by)
+    rank = F.lit(0) if first_by is None else first_by
     order = ["first_by", "date", "url", "archive", "offset"]
-    first = (records.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
+    first = (read_arc(archives, payloads=False).withColumn("first_by", rank)
+             .where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("digest")
              .agg(F.min(F.struct(*order, "record_id")).alias("first")))
-    rows = records.join(first.hint("shuffle_hash"), "digest", "left")
+    rows = read_arc(archives).join(first.hint("shuffle_hash"), "digest", "left")
     again = F.col("first").isNotNull() & (F.col("first.record_id") != F.col("record_id")) & (
-        F.length("payload") >= min_revisit_bytes)
+        F.col("payload_bytes") >= min_revisit_bytes)
     kind = F.when(again, "revisit").when(F.col("http"), "response").otherwise("resource")
     block = F.when(again, F.col("head")).otherwise(F.concat("head", "payload"))
 
@@ -169,6 +176,29 @@ def warc_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, stream.read(int(fields["content-length"]))
 
 
+def packed_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """As ``warc_records``, of a gzip file.
+
+    Members are unpacked one by one, which takes much less time than one stream over many small ones.  From a
+    member on that is long or doesn't end with a record, the rest is read as a stream.
+    """
+    data, at = memoryview(content), 0
+    while at < len(data):
+        if data[at] == 0:  # padding
+            at += 1
+            continue
+        member, block, to = zlib.decompressobj(31), bytearray(), at
+        while to < len(data) and not (member.eof or member.unconsumed_tail or len(block) > BATCH_BYTES):
+            block += member.decompress(data[to:to + READ_BYTES], BATCH_BYTES)
+            to = min(to + READ_BYTES, len(data))
+        records = list(warc_records(io.BytesIO(block))) if member.eof and block.endswith(b"\r\n\r\n") else []
+        if not member.eof or block and not (records and all(len(b) == int(f["content-length"]) for f, b in records)):
+            yield from warc_records(gzip.GzipFile(fileobj=io.BytesIO(data[at:])))
+            return
+        yield from records
+        at = to - len(member.unused_data)
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """What the records of gzip WARC files below ``path`` hold, with payload length and digest taken from the payload.
 
@@ -178,7 +208,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for fields, block in warc_records(gzip.GzipFile(fileobj=io.BytesIO(content.as_py()))):
+                for fields, block in packed_records(content.as_py()):
                     head, found, payload = block.partition(b"\r\n\r\n")
                     if not fields["content-type"].startswith("application/http") or not found:
                         head, payload = b"", block

@@ -7,7 +7,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from shardfit.llm.arc_to_warc import read_warc, sha1_base32, to_warc, warc_records, with_originals, write_warc
+from shardfit.llm.arc_to_warc import packed_records, read_warc, sha1_base32, to_warc, warc_records, with_originals, write_warc
 
 V1 = b"filedesc://a.arc 0.0.0.0 20000101000000 text/plain 8\n1 0 test"
 V2 = b"filedesc://b.arc 0.0.0.0 20000101000000 text/plain 200 - - 0 b.arc 8\n2 0 test"
@@ -77,6 +77,20 @@ def test_each_record_is_a_gzip_member(spark, out_dir):
     assert sorted(found) == ["http://x/", "http://x/2", "http://x/long"]
 
 
+def test_members_need_not_hold_one_record_each():
+    def record(n):
+        return b"WARC/1.1\r\nWARC-Target-URI: http://x/%d\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (n, 4 * n, b"\r\n\r\n" * n)
+
+    records = [record(n) for n in range(1, 6)]
+    whole = b"".join(records)
+    want = list(warc_records(io.BytesIO(whole)))
+    assert len(want) == 5
+    cuts = len(records[0]) + len(records[1]) - 8  # within a block, behind an empty line
+    for members in (records, [whole], [*records[:2], b"", b"".join(records[2:])], [whole[:cuts], whole[cuts:]], [whole[:20], whole[20:]]):
+        assert list(packed_records(b"".join(map(gzip.compress, members)))) == want
+        assert list(packed_records(b"\0\0".join(map(gzip.compress, members)) + b"\0")) == want
+
+
 def test_another_order_of_originals(spark, out_dir):
     rows = [("a", V1 + b"".join(_v1(b"http://x/%d" % i, b"2001010100000%d" % i, _page(b"ab")) for i in range(3)), None)]
     got = _convert(spark, [*rows, rows[0]], out_dir + "/w", first_by=-F.substring("url", -1, 1).cast("int"))
