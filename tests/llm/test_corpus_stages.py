@@ -1,7 +1,9 @@
 """Stages that keep some of the documents, on made-up texts."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shardfit.llm.queries import keep_one_of_each_class
 
 
@@ -25,3 +27,15 @@ def test_repeated_ids_keep_one_row(spark):
     again = docs.where("doc_id < 3").withColumn("text", F.concat("text", F.lit(" again")))
     kept = keep_one_of_each_class(spark, docs.unionByName(again), "")
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == list(range(30))
+
+
+def test_stages_get_texts_in_small_batches(spark, out_dir, monkeypatch):
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"])
+
+    spark.range(400).select(F.repeat(F.lit("word "), 10_000).alias("text")).coalesce(1).write.parquet(out_dir + "/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, _: docs.mapInArrow(sizes, "size long"))])
+    found = [r.size for r in corpus_pipeline.run(spark, out_dir).collect()]
+    assert sum(found) >= 400 * 50_000 and max(found) < 2 * corpus_pipeline.BATCH_BYTES
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
