@@ -29,13 +29,23 @@ def test_repeated_ids_keep_one_row(spark):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == list(range(30))
 
 
-def test_stages_get_texts_in_small_batches(spark, out_dir, monkeypatch):
-    def sizes(batches):
-        for b in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"])
+def sizes(batches):
+    for b in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"])
+
 
+def test_stages_get_texts_in_small_batches(spark, out_dir, monkeypatch):
     spark.range(400).select(F.repeat(F.lit("word "), 10_000).alias("text")).coalesce(1).write.parquet(out_dir + "/documents.parquet")
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, _: docs.mapInArrow(sizes, "size long"))])
     found = [r.size for r in corpus_pipeline.run(spark, out_dir).collect()]
     assert sum(found) >= 400 * 50_000 and max(found) < 2 * corpus_pipeline.BATCH_BYTES
     assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
+
+
+def test_a_stage_on_its_own_gets_texts_in_small_batches(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 10_000).alias("text"), F.lit("web").alias("source")).coalesce(1)
+    try:
+        mixed = dict(corpus_pipeline.STAGES)["mixing"](spark, docs, "")
+        assert max(r.size for r in mixed.select("text").mapInArrow(sizes, "size long").collect()) < 2 * corpus_pipeline.BATCH_BYTES
+    finally:
+        spark.conf.unset(corpus_pipeline.BATCH_SETTING)
