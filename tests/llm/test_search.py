@@ -4,6 +4,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
+from shardfit.llm import search
 from shardfit.llm.search import search_documents
 
 
@@ -35,3 +39,23 @@ def test_matches_scoring_of_all_documents(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert search_documents(none, none.withColumnRenamed("doc_id", "query_id")).count() == 0
+
+
+def test_few_documents_are_scored_in_full():
+    """Frequent words alone make no candidates, and of many copies only those of smallest id are looked at."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join([f"often{j}" for j in rng.choice(300, 60)] + [f"rare{j}" for j in rng.choice(5_000, 30)]) for _ in range(3_000)]
+    texts += [texts[0]] * 1_000
+    docs = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    index = list(search._index(iter([docs])))
+    number, term, _, _ = search._terms(docs["text"].slice(0, 100))
+    vocabulary, at = np.unique(term, return_inverse=True)
+    terms = np.split(at, np.searchsorted(number, np.arange(1, 100)))
+    run = lambda least: list(search._search(terms, np.arange(100), least, np.ones(len(vocabulary)), vocabulary, 90.0, 10)(iter(index)))[0].to_pandas()
+    best = run(np.zeros(100))
+    assert best[best["query_id"] == 0]["doc_id"].tolist() == [0, *range(3_000, 3_009)]
+    least = best.groupby("query_id")["score"].min().to_numpy()
+    assert run(least).equals(best)
+    shard = search._Shard(pa.concat_batches(index), np.ones(len(vocabulary)), vocabulary, 90.0, 10)
+    pairs, _ = shard.reached(np.repeat(np.arange(100), [len(t) for t in terms]), np.concatenate(terms), least, 10)
+    assert 1_000 <= len(pairs) < 1_200  # ten for each query, and ties
