@@ -76,20 +76,26 @@ def finish_unconverged(st: dict) -> None:
     st.update(done=True, converged=False, result=st["acc"] if st["acc"] is not None else st["cand"])
 
 
-def local_derivatives(x: np.ndarray, y: np.ndarray, beta: np.ndarray):
-    m = x @ beta
-    s = np.exp(-np.logaddexp(0.0, -m))
-    loss = float(np.sum(np.logaddexp(0.0, m) - y * m))
-    w = s * (1.0 - s)
-    return loss, x.T @ (s - y), x.T @ (x * w[:, None])
-
-
-def fit_local(x: np.ndarray, y: np.ndarray, spec: dict, max_iter: int, tol: float, start=None) -> dict:
-    """The whole fit of one group whose rows are in memory."""
-    st = new_state(x.shape[1], start)
+def local_derivatives(parts: list[tuple[np.ndarray, np.ndarray]], beta: np.ndarray):
+    """Loss, gradient and Hessian over rows given in parts, so that only one part's intermediate results are held."""
+    loss, grad, hess = 0.0, 0.0, 0.0
+    for x, y in parts:
+        m = x @ beta
+        s = np.exp(-np.logaddexp(0.0, -m))
+        loss += float(np.sum(np.logaddexp(0.0, m) - y * m))
+        w = s * (1.0 - s)
+        grad = grad + x.T @ (s - y)
+        hess = hess + x.T @ (x * w[:, None])
+    return loss, grad, hess
+
+
+def fit_local(parts: list[tuple[np.ndarray, np.ndarray]], spec: dict, max_iter: int, tol: float, start=None) -> dict:
+    """The whole fit of one group whose rows are in memory, as features and labels of each part."""
+    st = new_state(parts[0][0].shape[1], start)
+    n = sum(len(y) for _, y in parts)
     while not st["done"] and st["it"] < max_iter:
-        loss, grad, hess = local_derivatives(x, y, st["cand"])
-        advance(st, spec, len(y), loss, grad, hess, tol)
+        loss, grad, hess = local_derivatives(parts, st["cand"])
+        advance(st, spec, n, loss, grad, hess, tol)
     if not st["done"]:
         finish_unconverged(st)
     return st
@@ -100,10 +106,16 @@ NEWTON_RESULT_SCHEMA = "gid int, coef array<double>, iterations int, converged b
 
 def columns_of(table) -> tuple[np.ndarray, np.ndarray]:
     """The features of an Arrow table as a matrix, and its labels, without an object for each row."""
-    x = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table["features"].chunks]).astype(np.float64, copy=False)
+    flat = [c.flatten().to_numpy(zero_copy_only=False) for c in table["features"].chunks]
+    x = (flat[0] if len(flat) == 1 else np.concatenate(flat)).astype(np.float64, copy=False)
     return x.reshape(len(table), -1), table["label"].to_numpy().astype(np.float64, copy=False)
 
 
+def _parts(table) -> list:
+    """The batches of an Arrow table that have rows, as tables.  Their columns can be read without a copy."""
+    return [part for b in table.to_batches() if len(part := table.from_batches([b]))]
+
+
 def _result_table(fits: list[tuple[int, dict]]):
     import pyarrow as pa
 
@@ -116,14 +128,12 @@ def _result_table(fits: list[tuple[int, dict]]):
 def models_in_task(cells: dict, specs: dict, max_iter: int, tol: float | tuple[float, float]):
     """``applyInArrow`` function fitting all models of one small block of cells; ``cells[block]`` lists ``(model, gids)``."""
     def run(table):
-        x, y = columns_of(table)
-        gid = table["gid"].to_numpy()
+        parts = [(*columns_of(part), part["gid"].to_numpy()) for part in _parts(table)]
         fits = []
         for model, gids in cells[table["block"][0].as_py()]:
-            mine = np.isin(gid, gids)
-            whole = mine.all()
-            fits.append((model, fit_local(x if whole else x[mine], y if whole else y[mine], specs[model], max_iter, tol,
-                                          specs[model]["start"])))
+            mine = [(x, y, np.isin(gid, gids)) for x, y, gid in parts]
+            rows = [(x, y) if of.all() else (x[of], y[of]) for x, y, of in mine if of.any()]
+            fits.append((model, fit_local(rows, specs[model], max_iter, tol, specs[model]["start"])))
         return _result_table(fits)
 
     return run
@@ -133,7 +143,6 @@ def newton_in_task(specs: dict, max_iter: int, tol: float):
     """``applyInArrow`` function fitting one small group entirely inside its task."""
     def run(table):
         g = table["gid"][0].as_py()
-        x, y = columns_of(table)
-        return _result_table([(g, fit_local(x, y, specs[g], max_iter, tol, specs[g].get("start")))])
+        return _result_table([(g, fit_local([*map(columns_of, _parts(table))], specs[g], max_iter, tol, specs[g].get("start")))])
 
     return run

@@ -324,3 +324,23 @@ def test_rows_of_a_task_become_a_matrix_without_objects():
     part = pa.table({"label": [0.0, 1.0], "features": [[1.0, 2.0], [3.0, 4.0]]})
     x, y = columns_of(pa.concat_tables([part, part.slice(1)]))
     assert x.tolist() == [[1, 2], [3, 4], [3, 4]] and y.tolist() == [0, 1, 1]
+
+
+def test_fit_in_a_task_takes_little_memory_beside_the_rows():
+    import tracemalloc
+
+    import pyarrow as pa
+    from shardfit.operators.newton import newton_in_task
+
+    rng = np.random.default_rng(8)
+    features = pa.ListArray.from_arrays(np.arange(0, 1_000_001, 10, dtype=np.int32), rng.normal(size=1_000_000))
+    rows = pa.table({"gid": np.zeros(100_000, np.int32), "label": np.round(rng.random(100_000)), "features": features})
+    fit = newton_in_task({0: dict(l2=1.0, l1=0.0, mean_loss=False, center=None, start=None)}, 100, 1e-10)
+    whole = fit(rows)
+    tracemalloc.start()
+    try:
+        cut = fit(pa.Table.from_batches(rows.to_batches(max_chunksize=5_000)))
+        assert tracemalloc.get_traced_memory()[1] < rows.nbytes / 4
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(cut["coef"][0].as_py(), whole["coef"][0].as_py(), rtol=1e-9)
